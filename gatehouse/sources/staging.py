@@ -72,14 +72,22 @@ def values_at(values: Column, positions: Column) -> Column:
 
 
 class Staging:
-    """Staged rows, headers and per-file row counts of a set of deliveries."""
+    """Staged rows, headers and per-file row counts of a set of deliveries.
 
-    def __init__(self, landing: Landing):
+    By default one file is staged per load and source (``chosen_files``);
+    with ``every_file=True`` every delivered file is read, as the scans and
+    file fingerprints need.
+    """
+
+    def __init__(self, landing: Landing, every_file: bool = False):
         self.landing = landing
         self.contracts: Contracts = landing.contracts
+        self.every_file = every_file
 
     @cached_property
     def files(self) -> DataFrame:
+        if self.every_file:
+            return self.landing.files()
         return chosen_files(self.landing)
 
     def _files_of(self, kinds: tuple[str, ...], formats: tuple[str, ...] | None = None) -> DataFrame:
@@ -256,6 +264,41 @@ class Staging:
             out = out.unionByName(p)
         return out.withColumnRenamed("count", "staged_rows")
 
+    def content_digests(self) -> DataFrame:
+        """One SHA-256 per staged row of every file: ``file_id, digest``.
+
+        Workbooks hash ``(tab, row_idx, cells)`` over all tabs; other files
+        hash ``(row_idx, values)``, the values being the record's fields, the
+        line, or the catalog record's fields.
+        """
+        from gatehouse.operators.ingest import row_digest
+        from gatehouse.sources.workbook import cells_array
+
+        spec = self.catalog_spec()
+        blank = F.lit("")
+        parts = [
+            self.workbook_rows.select("file_id", row_digest(F.col("tab"), F.col("row_idx"), cells_array(F.col("w"), F.col("m"))).alias("digest")),
+            self.csv_records.select("file_id", row_digest(blank, F.col("row_idx"), F.col("values")).alias("digest")),
+            self._drifting[1].select("file_id", row_digest(blank, F.col("row_idx"), F.col("values")).alias("digest")),
+            self.claims_lines.select("file_id", row_digest(blank, F.col("row_idx"), F.array("line")).alias("digest")),
+            self.catalog_records().select(
+                "file_id", row_digest(blank, F.col("row_idx"), F.array(*[F.col(c) for c in spec.expected_columns])).alias("digest")
+            ),
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def content_fingerprint(self) -> DataFrame:
+        """``file_id, content_hash`` for every staged file (files without rows included)."""
+        from gatehouse.operators.ingest import empty_fingerprint, fingerprint
+
+        fp = fingerprint(self.content_digests())
+        return self.files.select("file_id").distinct().join(fp, "file_id", "left").select(
+            "file_id", F.coalesce(F.col("content_hash"), empty_fingerprint()).alias("content_hash")
+        )
+
     def load_scan(self) -> DataFrame:
         """Per load and contract source: the file staged, its format, and its row count."""
         grid = loads(self.landing).select(
