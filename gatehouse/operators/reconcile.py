@@ -81,7 +81,8 @@ def compare_totals(sheet: DataFrame, sor: DataFrame, contracts: Contracts, how:
     j = sheet.join(sor, ["load_id", "source", "plant"], how)
     diff = F.abs(F.col("total_dec") - F.col("sor_dec"))
     nonzero = F.col("sor_dec") != 0
-    pct = F.when(nonzero, F.lit(100).cast("decimal(3,0)") * diff / F.abs(F.col("sor_dec")))
+    sheet_d, sor_d = F.col("total_dec").cast("double"), F.col("sor_dec").cast("double")
+    pct = F.when(nonzero, F.lit(100.0) * F.abs(sheet_d - sor_d) / F.abs(sor_d))
     return j.select(
         "load_id", "source", "plant",
         F.col("total_dec").cast("double").alias("sheet_total"),

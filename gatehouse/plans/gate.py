@@ -52,10 +52,10 @@ def violation_detail() -> F.Column:
 class Gate:
     """Gate plan over the deliveries of a ``Landing`` (or any manifest it carries)."""
 
-    def __init__(self, landing: Landing, staged: DataFrame | None = None):
+    def __init__(self, landing: Landing, staged: DataFrame | None = None, materialize: bool = True):
         self.landing = landing
         self.contracts = landing.contracts
-        self.staging = Staging(landing)
+        self.staging = Staging(landing, materialize=materialize)
         self._staged = staged
 
     @property
@@ -185,7 +185,7 @@ class Gate:
 
     def violations(self) -> DataFrame:
         """Every violation behind the decision, with a readable detail."""
-        sv = self.source_violations()
+        sv = self.staging._keep(self.source_violations())
         recon = self.reconcile_totals(self.reconcile_eligible(sv))
         recon_v = C.violations(
             recon, tab=F.col("plant"), check=C.RECONCILIATION_MISMATCH,

@@ -77,18 +77,29 @@ class Staging:
     By default one file is staged per load and source (``chosen_files``);
     with ``every_file=True`` every delivered file is read, as the scans and
     file fingerprints need.
+
+    With ``materialize=True`` each building block (files, tabs, rows, lines,
+    pulls) is written once with a reliable ``checkpoint()`` into the session's
+    checkpoint folder when first used. Jobs that combine many checks over
+    the same staged rows then plan and run against those tables instead of
+    re-deriving (and re-planning) the readers in every branch, and a lost
+    executor never forces the readers to run again.
     """
 
-    def __init__(self, landing: Landing, every_file: bool = False):
+    def __init__(self, landing: Landing, every_file: bool = False, materialize: bool = False):
         self.landing = landing
         self.contracts: Contracts = landing.contracts
         self.every_file = every_file
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     @cached_property
     def files(self) -> DataFrame:
         if self.every_file:
-            return self.landing.files()
-        return chosen_files(self.landing)
+            return self._keep(self.landing.files())
+        return self._keep(chosen_files(self.landing))
 
     def _files_of(self, kinds: tuple[str, ...], formats: tuple[str, ...] | None = None) -> DataFrame:
         srcs = [s.source for s in self.contracts.of_kind(*kinds)]
@@ -106,18 +117,18 @@ class Staging:
         c = self.contracts
         tabs = Workbooks(self.landing, self._files_of((WORKBOOK,))).tabs()
         exp = expected_columns(c, (WORKBOOK,))
-        return tabs.select(
+        return self._keep(tabs.select(
             *tabs.columns,
             expected_tab(c).alias("expected"),
             F.coalesce(F.col("header") == exp, F.lit(False)).alias("header_ok"),
             positions_by_name(F.col("header"), field_names(c, (WORKBOOK,))).alias("positions"),
-        )
+        ))
 
     @cached_property
     def workbook_rows(self) -> DataFrame:
         """Kept data rows of all tabs (expected or not) of the staged workbooks."""
         wb = Workbooks(self.landing, self._files_of((WORKBOOK,)))
-        return wb.rows(self.workbook_tabs)
+        return self._keep(wb.rows(self.workbook_tabs))
 
     def workbook_staged(self) -> DataFrame:
         r = self.workbook_rows.filter("expected")
@@ -132,7 +143,8 @@ class Staging:
 
     @cached_property
     def _csv(self) -> tuple[DataFrame, DataFrame]:
-        return csv_headers_and_records(self.landing, self._files_of((CSV,)))
+        h, r = csv_headers_and_records(self.landing, self._files_of((CSV,)))
+        return self._keep(h), self._keep(r)
 
     @property
     def csv_headers(self) -> DataFrame:
@@ -159,7 +171,8 @@ class Staging:
 
     @cached_property
     def _drifting(self) -> tuple[DataFrame, DataFrame]:
-        return drifting_headers_and_records(self.landing, self._files_of((DRIFTING_CSV,)))
+        h, r = drifting_headers_and_records(self.landing, self._files_of((DRIFTING_CSV,)))
+        return self._keep(h), self._keep(r)
 
     def drifting_spec(self) -> SourceSpec:
         return self.contracts.of_kind(DRIFTING_CSV)[0]
@@ -193,7 +206,7 @@ class Staging:
 
     @cached_property
     def claims_lines(self) -> DataFrame:
-        return landing_lines(self.landing, self._files_of((FIXED_WIDTH,)))
+        return self._keep(landing_lines(self.landing, self._files_of((FIXED_WIDTH,))))
 
     def claims_staged(self) -> DataFrame:
         out = None
@@ -219,18 +232,23 @@ class Staging:
 
     @cached_property
     def rest_pulls(self) -> DataFrame:
-        return self.rest.pulls()
+        return self._keep(self.rest.pulls())
 
     @cached_property
     def _json(self) -> tuple[DataFrame, DataFrame]:
-        return json_records(self.landing, self.catalog_spec(), self._files_of((REST_API,), ("json",)))
+        r, bad = json_records(self.landing, self.catalog_spec(), self._files_of((REST_API,), ("json",)))
+        return self._keep(r), self._keep(bad)
 
     @property
     def json_unreadable(self) -> DataFrame:
         return self._json[1]
 
+    @cached_property
+    def rest_records(self) -> DataFrame:
+        return self._keep(self.rest.records(self.rest_pulls))
+
     def catalog_records(self) -> DataFrame:
-        return self.rest.records(self.rest_pulls).unionByName(self._json[0])
+        return self.rest_records.unionByName(self._json[0])
 
     def catalog_staged(self) -> DataFrame:
         spec = self.catalog_spec()
