@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.functions.values import is_integral, is_missing, is_plain_number, to_double
+from gatehouse.functions.values import PLAIN_NUMBER, is_missing, strip_space
 from gatehouse.plans.contracts import FIXED_WIDTH, WORKBOOK, Contracts, SourceSpec
 
 VIOLATION_COLS = ("load_id", "source", "tab", "row_idx", "field", "check_name", "value")
@@ -76,8 +76,37 @@ def unit_factor(spec: SourceSpec) -> Column:
     return F.try_element_at(m, _v(spec.index(spec.unit_field)))
 
 
-def source_row_checks(spec: SourceSpec, *, unit_check: bool | None = None, only: tuple[str, ...] | None = None) -> Column:
-    """Array of violation structs for one staged row of ``spec``.
+def _derived(df: DataFrame, spec: SourceSpec, keys: list[str]) -> DataFrame:
+    """Per-field columns computed once, in small steps, for the row checks of ``spec``.
+
+    ``_v{i}`` value, ``_p{i}`` present, ``_m{i}`` missing, ``_t{i}`` stripped
+    text, ``_n{i}`` plain number, ``_d{i}`` its value, ``_f`` unit factor.
+    Separate projections keep every expression small and let each derived
+    value be computed once per row instead of once per rule that reads it.
+    """
+    n = len(spec.fields)
+    base = df.select(
+        *keys,
+        *[_v(i).alias(f"_v{i}") for i in range(n)],
+        *[_present(i).alias(f"_p{i}") for i in range(n)],
+    )
+    numeric = [i for i, r in enumerate(spec.fields) if r.numeric]
+    step = base.select(
+        "*",
+        *[is_missing(F.col(f"_v{i}")).alias(f"_m{i}") for i in range(n)],
+        *[strip_space(F.col(f"_v{i}")).alias(f"_t{i}") for i in numeric],
+    )
+    step = step.select("*", *[F.coalesce(F.col(f"_t{i}").rlike(PLAIN_NUMBER), F.lit(False)).alias(f"_n{i}") for i in numeric])
+    step = step.select("*", *[F.when(F.col(f"_n{i}"), F.col(f"_t{i}").try_cast("double")).alias(f"_d{i}") for i in numeric])
+    if spec.unit_field and spec.units:
+        m = F.create_map(*[x for u, f in sorted(spec.units.items()) for x in (F.lit(u), F.lit(f))])
+        step = step.select("*", F.try_element_at(m, F.col(f"_v{spec.index(spec.unit_field)}")).alias("_f"))
+    return step
+
+
+def source_row_items(spec: SourceSpec, *, has_factor: bool = False, unit_check: bool | None = None,
+                     only: tuple[str, ...] | None = None) -> Column:
+    """Array of violation structs for one row of ``_derived`` columns of ``spec``.
 
     Null check on non-nullable fields; type check on present numeric values
     (not for fixed-width sources, whose unparsable numbers are already null);
@@ -90,23 +119,22 @@ def source_row_checks(spec: SourceSpec, *, unit_check: bool | None = None, only:
     type_check = spec.kind != FIXED_WIDTH
     want = set(only or (NULL_REQUIRED, TYPE_MISMATCH, OUT_OF_RANGE, UNEXPECTED_UNIT))
     items: list[Column] = []
-    factor = unit_factor(spec)
     for i, r in enumerate(spec.fields):
-        v, pres = _v(i), _present(i)
-        miss = is_missing(v)
+        v, pres, miss = F.col(f"_v{i}"), F.col(f"_p{i}"), F.col(f"_m{i}")
         if not r.nullable and NULL_REQUIRED in want:
             items.append(F.when(pres & miss, _item(r.name, NULL_REQUIRED, None)))
         if not r.numeric:
             continue
-        bad_type = ~is_plain_number(v)
+        d = F.col(f"_d{i}")
+        bad_type = ~F.col(f"_n{i}")
         if r.dtype == "int":
-            bad_type = bad_type | ~is_integral(v)
+            bad_type = bad_type | ~F.coalesce(d == F.floor(d), F.lit(False))
         if type_check and TYPE_MISMATCH in want:
             items.append(F.when(pres & ~miss & bad_type, _item(r.name, TYPE_MISMATCH, v)))
         if (r.min_value is not None or r.max_value is not None) and OUT_OF_RANGE in want:
-            x = to_double(v)
-            if r.name == spec.value_field:
-                x = x * F.coalesce(factor, F.lit(1.0))
+            x = d
+            if r.name == spec.value_field and has_factor:
+                x = x * F.coalesce(F.col("_f"), F.lit(1.0))
             out = F.lit(False)
             if r.min_value is not None:
                 out = out | (x < F.lit(r.min_value))
@@ -114,7 +142,7 @@ def source_row_checks(spec: SourceSpec, *, unit_check: bool | None = None, only:
                 out = out | (x > F.lit(r.max_value))
             items.append(F.when(pres & ~miss & ~bad_type & F.coalesce(out, F.lit(False)), _item(r.name, OUT_OF_RANGE, v)))
     if unit_check and UNEXPECTED_UNIT in want and spec.unit_field:
-        u = _v(spec.index(spec.unit_field))
+        u = F.col(f"_v{spec.index(spec.unit_field)}")
         ok = F.coalesce(u.isin(*sorted(spec.units)), F.lit(False)) if spec.units else F.lit(False)
         items.append(F.when(~ok, _item(spec.unit_field, UNEXPECTED_UNIT, u)))
     if not items:
@@ -124,15 +152,22 @@ def source_row_checks(spec: SourceSpec, *, unit_check: bool | None = None, only:
 
 def row_checks(staged: DataFrame, contracts: Contracts, specs: list[SourceSpec] | None = None,
                only: tuple[str, ...] | None = None) -> DataFrame:
-    """Null, type, range and unit violations of the checked staged rows, all sources in one pass."""
+    """Null, type, range and unit violations of the checked staged rows.
+
+    Each source is checked in its own straight-line projection (rows of a
+    source are selected by a filter that prunes the staged table's source
+    partitions), and the results are stacked.
+    """
     specs = specs if specs is not None else [contracts[s] for s in contracts.sources]
-    expr = F.lit(None).cast(f"array<{_ITEM}>")
+    keys = ["load_id", "source", "tab", "row_idx"]
+    out = None
     for spec in specs:
-        expr = F.when(F.col("source") == spec.source, source_row_checks(spec, only=only)).otherwise(expr)
-    rows = staged.filter(F.col("checked") & F.col("source").isin(*[s.source for s in specs]))
-    return rows.select("load_id", "source", "tab", "row_idx", F.inline(F.coalesce(expr, F.array().cast(f"array<{_ITEM}>")))).select(
-        *VIOLATION_COLS
-    )
+        rows = staged.filter(F.col("checked") & (F.col("source") == spec.source))
+        d = _derived(rows, spec, keys)
+        items = source_row_items(spec, has_factor="_f" in d.columns, only=only)
+        v = d.select(*keys, F.inline(items)).select(*VIOLATION_COLS)
+        out = v if out is None else out.unionByName(v)
+    return out
 
 
 def key_of(contracts: Contracts, specs: list[SourceSpec]) -> Column:

@@ -77,7 +77,9 @@ class Gate:
         return self.contracts.of_kind(*kinds)
 
     def _staged_of(self, *kinds) -> DataFrame:
-        return self.staged.filter(F.col("source").isin(*[s.source for s in self._specs(*kinds)]))
+        if self._staged is None:
+            return self.staging.staged(kinds)
+        return self._staged.filter(F.col("source").isin(*[s.source for s in self._specs(*kinds)]))
 
     # --- per-format validators -----------------------------------------------------------
 

@@ -37,3 +37,13 @@ def warehouse_dir(spark: SparkSession, tables_dir: str, explicit: str | None = N
         )
     key = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{base.rstrip('/')}/gatehouse/{key}"
+
+
+def scratch_table_dir(spark: SparkSession) -> str:
+    """A fresh folder for intermediate tables of one job, under the shared checkpoint folder."""
+    import uuid
+
+    base = spark.conf.get(WAREHOUSE_CONF, None) or checkpoint_dir(spark)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir (or gatehouse.warehouse.dir) to a shared folder")
+    return f"{base.rstrip('/')}/gatehouse-stage/{uuid.uuid4().hex}"

@@ -26,7 +26,7 @@ from gatehouse.sources.text import (
     FILE_COLS,
     csv_headers_and_records,
     drifting_headers_and_records,
-    fixed_width_values,
+    fixed_width_fields,
     json_records,
     landing_lines,
 )
@@ -92,8 +92,25 @@ class Staging:
         self.every_file = every_file
         self.materialize = materialize
 
+    @cached_property
+    def _scratch(self) -> str:
+        from gatehouse.plans.warehouse import scratch_table_dir
+
+        return scratch_table_dir(self.landing.spark)
+
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+        """Write ``df`` once as Parquet under the shared scratch folder and read it back.
+
+        This computes the block exactly once, cuts its lineage (a lost
+        executor re-reads the table instead of re-running the readers) and
+        keeps later plans small.
+        """
+        if not self.materialize:
+            return df
+        self._n_kept = getattr(self, "_n_kept", 0) + 1
+        path = f"{self._scratch}/block_{self._n_kept:03d}"
+        df.write.mode("overwrite").parquet(path)
+        return self.landing.spark.read.parquet(path)
 
     @cached_property
     def files(self) -> DataFrame:
@@ -212,9 +229,10 @@ class Staging:
         out = None
         for spec in self.contracts.of_kind(FIXED_WIDTH):
             lines = self.claims_lines.filter(F.col("source") == spec.source)
-            df = lines.select(
+            fields = fixed_width_fields(lines, spec, [*FILE_COLS, "row_idx"], numbers_as_double=False)
+            df = fields.select(
                 *FILE_COLS, F.lit("").alias("tab"), "row_idx",
-                F.array(*fixed_width_values(spec, numbers_as_double=False)).alias("vals"),
+                F.array(*[F.col(f"`{r.name}`") for r in spec.fields]).alias("vals"),
                 F.lit(None).cast("array<boolean>").alias("present"),
                 F.lit(True).alias("checked"),
             )
@@ -261,9 +279,17 @@ class Staging:
 
     # --- all sources -----------------------------------------------------------------------
 
-    def staged(self) -> DataFrame:
-        """Staged rows of all sources (workbooks: expected tabs only)."""
-        parts = [self.workbook_staged(), self.csv_staged(), self.drifting_staged(), self.claims_staged(), self.catalog_staged()]
+    def staged(self, kinds: tuple[str, ...] | None = None) -> DataFrame:
+        """Staged rows of all sources, or of the given kinds only (workbooks: expected tabs only).
+
+        Only the readers of the requested kinds run.
+        """
+        makers = {
+            WORKBOOK: self.workbook_staged, CSV: self.csv_staged, DRIFTING_CSV: self.drifting_staged,
+            FIXED_WIDTH: self.claims_staged, REST_API: self.catalog_staged,
+        }
+        wanted = kinds or tuple(makers)
+        parts = [makers[k]() for k in makers if k in wanted and self.contracts.of_kind(k)]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.indexing import dense_index
-from gatehouse.functions.values import CSV_NULL_TOKENS, split_csv, strip_bom, strip_cr, strip_space, to_double
+from gatehouse.functions.values import CSV_NULL_TOKENS, PLAIN_NUMBER, split_csv, strip_bom, strip_cr, strip_space
 from gatehouse.plans.contracts import CSV, DRIFTING_CSV, Contracts, SourceSpec
 from gatehouse.sources.tables import Landing
 
@@ -30,17 +30,25 @@ def files_of_kind(landing: Landing, *kinds: str) -> DataFrame:
     return landing.files_of_sources(sources)
 
 
-def cleaned_lines(landing: Landing, drop_bom: bool) -> DataFrame:
-    """``file_id, line_no, line`` with one trailing CR removed (and the BOM of line 0)."""
+def cleaned_lines(landing: Landing, drop_bom: bool, files: DataFrame | None = None) -> DataFrame:
+    """``file_id, line_no, line`` with one trailing CR removed (and the BOM of line 0).
+
+    With ``files``, only lines of those files are kept, first thing: the semi
+    join hashes lines by ``file_id``, which also clusters them for every later
+    per-file step, so no second shuffle of the lines is needed.
+    """
+    lines = landing.landed_lines
+    if files is not None:
+        lines = lines.join(files.select("file_id"), "file_id", "left_semi")
     line = strip_cr(F.col("line"))
     if drop_bom:
         line = F.when(F.col("line_no") == 0, strip_bom(line)).otherwise(line)
-    return landing.landed_lines.select("file_id", "line_no", line.alias("line"))
+    return lines.select("file_id", "line_no", line.alias("line"))
 
 
 def _header_and_records(landing: Landing, files: DataFrame, null_tokens: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """Per-file headers (header-only files included) and records with ``row_idx``."""
-    lines = cleaned_lines(landing, drop_bom=True).filter(F.col("line") != "")
+    lines = cleaned_lines(landing, drop_bom=True, files=files).filter(F.col("line") != "")
     headers = (
         lines.groupBy("file_id")
         .agg(F.min_by("line", "line_no").alias("_hline"))
@@ -82,7 +90,7 @@ def drifting_csv_scan(landing: Landing) -> DataFrame:
 def landing_lines(landing: Landing, files: DataFrame | None = None) -> DataFrame:
     """Fixed-width lines: CR dropped, empty lines skipped, space-only lines and BOMs kept."""
     files = files if files is not None else landing.files("fixed_width")
-    lines = cleaned_lines(landing, drop_bom=False).filter(F.col("line") != "")
+    lines = cleaned_lines(landing, drop_bom=False, files=files).filter(F.col("line") != "")
     return dense_index(lines, ["file_id"], "line_no", info=_file_info(files)).select(
         *FILE_COLS, "row_idx", "line"
     )
@@ -101,22 +109,26 @@ def fixed_width_slice(spec: SourceSpec, name: str):
     return F.substring(F.col("line"), r.start_pos + 1, r.width)
 
 
-def fixed_width_values(spec: SourceSpec, numbers_as_double: bool):
-    """Stripped slices of every field; numeric fields parsed (null when not a plain number)."""
+def fixed_width_fields(lines: DataFrame, spec: SourceSpec, keep: list[str], numbers_as_double: bool) -> DataFrame:
+    """``keep`` columns plus one column per field: the stripped slice, and for
+    numeric fields the slice read as a plain number (null when it is not one;
+    as text when ``numbers_as_double`` is false)."""
+    stripped = lines.select(*keep, *[strip_space(fixed_width_slice(spec, r.name)).alias(r.name) for r in spec.fields])
     out = []
     for r in spec.fields:
-        s = strip_space(fixed_width_slice(spec, r.name))
+        c = F.col(f"`{r.name}`")
         if r.numeric:
-            s = to_double(s) if numbers_as_double else F.when(to_double(s).isNotNull(), s)
-        out.append(s.alias(r.name))
-    return out
+            d = F.when(c.rlike(PLAIN_NUMBER), c.try_cast("double"))
+            c = d if numbers_as_double else F.when(d.isNotNull(), c)
+        out.append(c.alias(r.name))
+    return stripped.select(*keep, *out)
 
 
 def fixed_width_parse(landing: Landing) -> DataFrame:
     contracts = landing.contracts
     spec = next(s for s in contracts.of_kind("fixed_width"))
     lines = landing_lines(landing, landing.files_of_sources([spec.source]))
-    return lines.select("file_id", "load_id", "row_idx", *fixed_width_values(spec, numbers_as_double=True))
+    return fixed_width_fields(lines, spec, ["file_id", "load_id", "row_idx"], numbers_as_double=True)
 
 
 # --- JSON arrays ---------------------------------------------------------------------------
@@ -129,8 +141,8 @@ def record_schema(spec: SourceSpec) -> str:
 
 def json_documents(landing: Landing, files: DataFrame) -> DataFrame:
     """One row per JSON file: its lines joined in order into one document."""
-    lines = cleaned_lines(landing, drop_bom=True)
-    docs = lines.join(files.select("file_id"), "file_id", "left_semi").groupBy("file_id").agg(
+    lines = cleaned_lines(landing, drop_bom=True, files=files)
+    docs = lines.groupBy("file_id").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
             "\n",
