@@ -133,3 +133,34 @@ class LandingBuilder:
         for name in CONTRACT_TABLES:
             pq.write_table(pq.read_table(f"{self.data_dir}/sf0.001/{name}.parquet"), f"{folder}/{name}.parquet")
         return folder
+
+
+def clean_load(b: LandingBuilder, load_id: int, period: int = 0, unit: str = "BU000100", bad_quantity: str | None = None,
+               day: int = 0) -> None:
+    """All nine sources of one made-up load whose totals reconcile; ``bad_quantity`` spoils one cell."""
+    at = T0 + dt.timedelta(days=day)
+    tabs = ("IT", "NL", "SG")
+    fid = b.deliver(load_id, "shipment_log", period, unit, at)
+    for t in tabs:
+        q = bad_quantity if (bad_quantity and t == "IT") else "10"
+        b.workbook(fid, t, [[f"S-{t}-1", t, period, q, "kg"], [f"S-{t}-2", t, period, "4", "lb"]], unit=unit)
+    fid = b.deliver(load_id, "returns_register", period, unit, at)
+    for t in tabs:
+        b.workbook(fid, t, [[f"R-{t}-1", t, period, "2", "L"], [f"R-{t}-2", t, period, "500", "mL"]], unit=unit, source="returns_register")
+    fid = b.deliver(load_id, "downtime_log", period, unit, at)
+    for t in tabs:
+        b.workbook(fid, t, [[f"E-{t}-1", t, period, "90", "minutes"]], unit=unit, source="downtime_log")
+    fid = b.deliver(load_id, "complaint_tracker", period, unit, at)
+    for t in tabs:
+        b.workbook(fid, t, [[f"C-{t}-1", t, period, "Late, damaged", "High"]], unit=unit, source="complaint_tracker")
+    fid = b.deliver(load_id, "wms_shipment_extract", period, unit, at)
+    b.lines(fid, ["﻿plant,month,shipped_kg_total\r"] + [f"{t},{period},11.814368\r" for t in tabs])
+    fid = b.deliver(load_id, "erp_order_extract", period, unit, at)
+    b.lines(fid, ["plant,month,return_volume_l_total", ""] + [f"{t},{period},2.5" for t in tabs])
+    fid = b.deliver(load_id, "vendor_directory_feed", period, unit, at)
+    b.lines(fid, ["vendor_name,vendor_id,tin,cycle,status", f'"Acme, ""Big"" Inc.",VND-1,TX1,{period},ACTIVE'])
+    fid = b.deliver(load_id, "vendor_claims_extract", period, unit, at)
+    b.lines(fid, [f"CLM-000001V00001IT0000012345AP{period:04d}", f"CLM-000002V00002NL0000000100RJ{period:04d}"])
+    fid = b.deliver(load_id, "vendor_rate_catalog", period, unit, at)
+    b.json_file(fid, [{"rate_id": "RT-1", "vendor_code": "V1", "labor_category": "Welding", "hourly_rate_usd": 50.5,
+                       "cycle": period, "updated_at": "2010-01-01T00:00:00", "extra": 1}])
