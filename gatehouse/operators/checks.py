@@ -241,3 +241,16 @@ def field_patterns(lines: DataFrame, spec: SourceSpec) -> DataFrame:
     return right.select(
         "load_id", "source", F.lit("").alias("tab"), "row_idx", F.inline(F.array_compact(F.array(*items)))
     ).select(*VIOLATION_COLS)
+
+
+# DuckDB SQL over the same tables stating what check_record_length returns.
+WRONG_LENGTH_LINES_SQL = """
+WITH f AS (SELECT DISTINCT d.file_id, d.load_id, d.source FROM deliveries d JOIN source_specs s USING (source)
+           WHERE d.file_format = 'fixed_width' AND s.kind = 'fixed_width'),
+l AS (SELECT file_id, line_no, regexp_replace(line, '\r$', '') AS line FROM landed_lines),
+k AS (SELECT f.load_id, f.source, row_number() OVER (PARTITION BY l.file_id ORDER BY l.line_no) - 1 AS row_idx, l.line
+      FROM l JOIN f USING (file_id) WHERE l.line <> '')
+SELECT k.load_id, k.source, k.row_idx, k.line AS value, 'fixed_width_field_misaligned' AS check_name
+FROM k JOIN source_specs s USING (source)
+WHERE length(k.line) <> s.record_length
+"""

@@ -108,3 +108,13 @@ def fingerprint(rows: DataFrame) -> DataFrame:
 
 def empty_fingerprint() -> Column:
     return F.sha2(F.concat_ws(":", *[F.lit("0")] * (_SLICES + 1)), 256)
+
+
+# DuckDB SQL over the same tables stating what watermark_state returns.
+CURRENT_MARKS_SQL = """
+SELECT unit_code, source, watermark AS mark, row_count, content_hash, result, recorded_at AS updated_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY unit_code, source ORDER BY recorded_at DESC, watermark DESC NULLS LAST) AS rn
+  FROM mark_log)
+WHERE rn = 1
+"""

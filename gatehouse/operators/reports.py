@@ -209,3 +209,32 @@ def gate_scorecard(decisions: DataFrame, violations: DataFrame) -> DataFrame:
     ).select(F.lit("").alias("check_name"), F.lit(None).cast("bigint").alias("loads_held_naming"),
              F.lit(None).cast("bigint").alias("loads_held_only_for"), "loads_published", "loads_held")
     return by_check.unionByName(totals)
+
+
+# DuckDB SQL over the same tables stating what delivery_completeness returns.
+DELIVERY_COMPLETENESS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM deliveries),
+l AS (
+  SELECT load_id, min(unit_code) AS unit_code, min(period) AS period, count(DISTINCT source) AS n_delivered,
+         min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+  FROM d GROUP BY load_id),
+m AS (
+  SELECT l.load_id, s.source FROM l, source_specs s
+  WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.load_id = l.load_id AND d.source = s.source))
+SELECT l.load_id, l.unit_code, l.period, l.n_delivered,
+       coalesce((SELECT list(m.source ORDER BY m.source) FROM m WHERE m.load_id = l.load_id), []::VARCHAR[]) AS missing_sources,
+       l.first_arrival, l.last_arrival
+FROM l
+"""
+
+# DuckDB SQL over the same tables stating what late_arrival_report returns.
+LATE_ARRIVALS_SQL = """
+WITH d AS (SELECT DISTINCT file_id, load_id, unit_code, source, period, arrived_at FROM deliveries),
+x AS (
+  SELECT d.*, make_timestamp(CAST(2010 + (period + 1) // 12 AS BIGINT), CAST((period + 1) % 12 + 1 AS BIGINT), 1, 0, 0, 0)
+              + to_hours(CAST(s.late_window_hours AS BIGINT)) AS due
+  FROM d JOIN source_specs s USING (source))
+SELECT file_id, load_id, unit_code, source, period, arrived_at,
+       (epoch_us(arrived_at) - epoch_us(due)) / 3600000000.0 AS hours_late
+FROM x WHERE arrived_at > due
+"""

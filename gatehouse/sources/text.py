@@ -172,3 +172,13 @@ def json_scan(landing: Landing) -> DataFrame:
 
 def catalog_spec(contracts: Contracts) -> SourceSpec:
     return next(s for s in contracts.of_kind("rest_api"))
+
+
+# DuckDB SQL over the same tables stating what landing_scan returns.
+FIXED_WIDTH_LINES_SQL = """
+WITH f AS (SELECT DISTINCT file_id, load_id FROM deliveries WHERE file_format = 'fixed_width'),
+l AS (SELECT file_id, line_no, regexp_replace(line, '\r$', '') AS line FROM landed_lines)
+SELECT f.file_id, f.load_id, row_number() OVER (PARTITION BY l.file_id ORDER BY l.line_no) - 1 AS row_idx, l.line
+FROM l JOIN f USING (file_id)
+WHERE l.line <> ''
+"""
