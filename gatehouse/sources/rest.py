@@ -25,14 +25,24 @@ MAX_DELAY_S = 2.0
 
 
 class RestPulls:
-    def __init__(self, landing: Landing, spec: SourceSpec | None = None, files: DataFrame | None = None):
+    """Replays the recorded pulls of ``files``; ``keep`` may materialise the parsed pages once."""
+
+    def __init__(self, landing: Landing, spec: SourceSpec | None = None, files: DataFrame | None = None, keep=None):
         self.landing = landing
         self.spec = spec or catalog_spec(landing.contracts)
         files = files if files is not None else landing.files("rest_page")
         self.files = files.filter(F.col("source") == self.spec.source).select(*FILE_COLS)
+        self._keep = keep
+        self._pages = None
 
     def pages(self) -> DataFrame:
-        """Every recorded request with its running state and parsed body."""
+        """Every recorded request with its running state and parsed body (computed once)."""
+        if self._pages is None:
+            p = self._walk()
+            self._pages = self._keep(p) if self._keep else p
+        return self._pages
+
+    def _walk(self) -> DataFrame:
         schema = f"struct<records:array<{record_schema(self.spec)}>,next_cursor:bigint>"
         p = self.landing.api_pages.join(self.files.select("file_id"), "file_id", "left_semi")
         run = Window.partitionBy("file_id").orderBy("request_no").rowsBetween(Window.unboundedPreceding, 0)

@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from gatehouse.plans.contracts import CSV, DRIFTING_CSV, FIXED_WIDTH, REST_API, WORKBOOK, Contracts, SourceSpec
 from gatehouse.sources.rest import RestPulls
 from gatehouse.sources.tables import Landing
+from gatehouse.functions.values import CSV_NULL_TOKENS
 from gatehouse.sources.text import (
     FILE_COLS,
-    csv_headers_and_records,
-    drifting_headers_and_records,
     fixed_width_fields,
-    json_records,
-    landing_lines,
+    header_and_records,
+    json_records_of,
+    parsed_json,
+    text_lines,
 )
 from gatehouse.sources.workbook import Workbooks, expected_columns, expected_tab, field_names, positions_by_name
 
@@ -158,10 +159,19 @@ class Staging:
 
     # --- system-of-record CSV ---------------------------------------------------------------
 
+    @cached_property
+    def text_lines(self) -> DataFrame:
+        """Numbered non-empty lines of every staged text file (CSV, fixed width, JSON), read in one pass."""
+        srcs = [x.source for x in self.contracts.of_kind(CSV, DRIFTING_CSV, FIXED_WIDTH, REST_API)]
+        files = self.files.filter(F.col("source").isin(*srcs) & (F.col("file_format") != "rest_page"))
+        return self._keep(text_lines(self.landing, files))
+
+    def _lines_of(self, *kinds: str) -> DataFrame:
+        return self.text_lines.filter(F.col("source").isin(*[x.source for x in self.contracts.of_kind(*kinds)]))
+
     @cached_property
     def _csv(self) -> tuple[DataFrame, DataFrame]:
-        h, r = csv_headers_and_records(self.landing, self._files_of((CSV,)))
-        return self._keep(h), self._keep(r)
+        return header_and_records(self._lines_of(CSV), CSV_NULL_TOKENS)
 
     @property
     def csv_headers(self) -> DataFrame:
@@ -188,8 +198,7 @@ class Staging:
 
     @cached_property
     def _drifting(self) -> tuple[DataFrame, DataFrame]:
-        h, r = drifting_headers_and_records(self.landing, self._files_of((DRIFTING_CSV,)))
-        return self._keep(h), self._keep(r)
+        return header_and_records(self._lines_of(DRIFTING_CSV), ("",))
 
     def drifting_spec(self) -> SourceSpec:
         return self.contracts.of_kind(DRIFTING_CSV)[0]
@@ -223,7 +232,7 @@ class Staging:
 
     @cached_property
     def claims_lines(self) -> DataFrame:
-        return self._keep(landing_lines(self.landing, self._files_of((FIXED_WIDTH,))))
+        return self._lines_of(FIXED_WIDTH).select(*FILE_COLS, "row_idx", "line")
 
     def claims_staged(self) -> DataFrame:
         out = None
@@ -246,16 +255,18 @@ class Staging:
 
     @cached_property
     def rest(self) -> RestPulls:
-        return RestPulls(self.landing, self.catalog_spec(), self._files_of((REST_API,), ("rest_page",)))
+        return RestPulls(self.landing, self.catalog_spec(), self._files_of((REST_API,), ("rest_page",)),
+                         keep=self._keep if self.materialize else None)
 
     @cached_property
     def rest_pulls(self) -> DataFrame:
-        return self._keep(self.rest.pulls())
+        return self.rest.pulls()
 
     @cached_property
     def _json(self) -> tuple[DataFrame, DataFrame]:
-        r, bad = json_records(self.landing, self.catalog_spec(), self._files_of((REST_API,), ("json",)))
-        return self._keep(r), self._keep(bad)
+        spec = self.catalog_spec()
+        lines = self._lines_of(REST_API).filter(F.col("file_format") == "json")
+        return json_records_of(self._keep(parsed_json(lines, spec)), spec)
 
     @property
     def json_unreadable(self) -> DataFrame:
@@ -263,7 +274,7 @@ class Staging:
 
     @cached_property
     def rest_records(self) -> DataFrame:
-        return self._keep(self.rest.records(self.rest_pulls))
+        return self.rest.records(self.rest_pulls)
 
     def catalog_records(self) -> DataFrame:
         return self.rest_records.unionByName(self._json[0])

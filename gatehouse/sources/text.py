@@ -30,51 +30,60 @@ def files_of_kind(landing: Landing, *kinds: str) -> DataFrame:
     return landing.files_of_sources(sources)
 
 
-def cleaned_lines(landing: Landing, drop_bom: bool, files: DataFrame | None = None) -> DataFrame:
-    """``file_id, line_no, line`` with one trailing CR removed (and the BOM of line 0).
-
-    With ``files``, only lines of those files are kept, first thing: the semi
-    join hashes lines by ``file_id``, which also clusters them for every later
-    per-file step, so no second shuffle of the lines is needed.
+def text_lines(landing: Landing, files: DataFrame) -> DataFrame:
+    """The non-empty lines of the given text files, numbered per file.
+
+    ``files`` carries ``FILE_COLS`` and ``file_format``. One trailing carriage
+    return is dropped from every line, and a leading U+FEFF from line 0 except
+    in fixed-width files (where it counts as a character); lines then empty
+    are skipped. ``row_idx`` is the 0-based rank of the kept line by
+    ``line_no``. Every text reader derives from this one pass, so the lines
+    table is shuffled once (on ``file_id``, which also clusters each file's
+    blocks for the numbering) whatever the number of formats.
     """
-    lines = landing.landed_lines
-    if files is not None:
-        lines = lines.join(files.select("file_id"), "file_id", "left_semi")
+    lines = landing.landed_lines.join(files.select("file_id", "file_format"), "file_id")
     line = strip_cr(F.col("line"))
-    if drop_bom:
-        line = F.when(F.col("line_no") == 0, strip_bom(line)).otherwise(line)
-    return lines.select("file_id", "line_no", line.alias("line"))
-
-
-def _header_and_records(landing: Landing, files: DataFrame, null_tokens: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """Per-file headers (header-only files included) and records with ``row_idx``."""
-    lines = cleaned_lines(landing, drop_bom=True, files=files).filter(F.col("line") != "")
-    headers = (
-        lines.groupBy("file_id")
-        .agg(F.min_by("line", "line_no").alias("_hline"))
-        .join(_file_info(files), "file_id")
-        .select(*FILE_COLS, split_csv(F.col("_hline")).alias("header"))
+    line = F.when((F.col("line_no") == 0) & (F.col("file_format") != "fixed_width"), strip_bom(line)).otherwise(line)
+    kept = lines.select("file_id", "line_no", line.alias("line")).filter(F.col("line") != "")
+    return dense_index(kept, ["file_id"], "line_no", info=files.select(*FILE_COLS, "file_format")).select(
+        *FILE_COLS, "file_format", "row_idx", "line"
     )
-    numbered = dense_index(lines, ["file_id"], "line_no", info=headers)
+
+
+def header_and_records(lines: DataFrame, null_tokens: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """Per-file headers (header-only files included) and records, from numbered lines.
+
+    The header is each file's first kept line; records follow it, renumbered
+    from 0 and split as CSV under their own file's header.
+    """
+    headers = lines.filter(F.col("row_idx") == 0).select(*FILE_COLS, split_csv(F.col("line")).alias("header"))
     values = split_csv(F.col("line"))
     if null_tokens:
         values = F.transform(values, lambda v: F.when(~v.isin(*null_tokens), v))
-    records = numbered.filter(F.col("row_idx") > 0).select(
-        *FILE_COLS, (F.col("row_idx") - 1).alias("row_idx"), "header", values.alias("values")
+    records = (
+        lines.filter(F.col("row_idx") > 0)
+        .join(headers.select("file_id", "header"), "file_id")
+        .select(*FILE_COLS, (F.col("row_idx") - 1).alias("row_idx"), "header", values.alias("values"))
     )
     return headers, records
 
 
+def _lines_of(landing: Landing, files: DataFrame | None, kinds: tuple[str, ...], formats: tuple[str, ...] | None = None) -> DataFrame:
+    if files is None:
+        files = files_of_kind(landing, *kinds)
+        if formats:
+            files = files.filter(F.col("file_format").isin(*formats))
+    return text_lines(landing, files)
+
+
 def csv_headers_and_records(landing: Landing, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """System-of-record CSV extracts: the usual null tokens become null."""
-    files = files if files is not None else files_of_kind(landing, CSV)
-    return _header_and_records(landing, files, CSV_NULL_TOKENS)
+    return header_and_records(_lines_of(landing, files, (CSV,)), CSV_NULL_TOKENS)
 
 
 def drifting_headers_and_records(landing: Landing, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Vendor directory CSVs: only an empty field is null."""
-    files = files if files is not None else files_of_kind(landing, DRIFTING_CSV)
-    return _header_and_records(landing, files, ("",))
+    return header_and_records(_lines_of(landing, files, (DRIFTING_CSV,)), ("",))
 
 
 def csv_scan(landing: Landing) -> DataFrame:
@@ -90,10 +99,7 @@ def drifting_csv_scan(landing: Landing) -> DataFrame:
 def landing_lines(landing: Landing, files: DataFrame | None = None) -> DataFrame:
     """Fixed-width lines: CR dropped, empty lines skipped, space-only lines and BOMs kept."""
     files = files if files is not None else landing.files("fixed_width")
-    lines = cleaned_lines(landing, drop_bom=False, files=files).filter(F.col("line") != "")
-    return dense_index(lines, ["file_id"], "line_no", info=_file_info(files)).select(
-        *FILE_COLS, "row_idx", "line"
-    )
+    return text_lines(landing, files).select(*FILE_COLS, "row_idx", "line")
 
 
 def landing_scan(landing: Landing) -> DataFrame:
@@ -139,31 +145,40 @@ def record_schema(spec: SourceSpec) -> str:
     return "struct<" + ",".join(f"`{c}`:string" for c in spec.expected_columns) + ">"
 
 
-def json_documents(landing: Landing, files: DataFrame) -> DataFrame:
-    """One row per JSON file: its lines joined in order into one document."""
-    lines = cleaned_lines(landing, drop_bom=True, files=files)
-    docs = lines.groupBy("file_id").agg(
+def json_documents(lines: DataFrame) -> DataFrame:
+    """One row per JSON file: its kept lines joined in order into one document.
+
+    A JSON array is one document, so each file is parsed in one task; blank
+    lines are insignificant white space in JSON and are not needed.
+    """
+    return lines.groupBy(*FILE_COLS).agg(
         F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
+            F.transform(F.array_sort(F.collect_list(F.struct("row_idx", "line"))), lambda x: x["line"]),
             "\n",
         ).alias("doc")
     )
-    return docs.join(_file_info(files), "file_id")
 
 
-def json_records(landing: Landing, spec: SourceSpec, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Elements of each JSON array file, and the files that do not parse as one."""
-    files = files if files is not None else landing.files("json").filter(F.col("source") == spec.source)
-    docs = json_documents(landing, files).withColumn(
-        "_arr", F.from_json("doc", f"array<{record_schema(spec)}>")
-    )
-    unreadable = docs.filter(F.col("_arr").isNull()).select(*FILE_COLS)
-    records = docs.select(*FILE_COLS, F.posexplode("_arr").alias("row_idx", "_r")).select(
+def parsed_json(lines: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Each JSON file with its parsed array of records (null when the file is not one JSON array)."""
+    return json_documents(lines).select(*FILE_COLS, F.from_json("doc", f"array<{record_schema(spec)}>").alias("_arr"))
+
+
+def json_records_of(parsed: DataFrame, spec: SourceSpec) -> tuple[DataFrame, DataFrame]:
+    """Elements of each parsed JSON array, and the files that did not parse."""
+    unreadable = parsed.filter(F.col("_arr").isNull()).select(*FILE_COLS)
+    records = parsed.select(*FILE_COLS, F.posexplode("_arr").alias("row_idx", "_r")).select(
         *FILE_COLS, F.col("row_idx").cast("bigint"), *[F.col("_r")[c].alias(c) for c in spec.expected_columns]
     )
     return records, unreadable
 
 
+def json_records(landing: Landing, spec: SourceSpec, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Elements of each JSON array file, and the files that do not parse as one."""
+    files = files if files is not None else landing.files("json").filter(F.col("source") == spec.source)
+    return json_records_of(parsed_json(text_lines(landing, files), spec), spec)
+
+
 def json_scan(landing: Landing) -> DataFrame:
     spec = catalog_spec(landing.contracts)
     records, _ = json_records(landing, spec)
