@@ -125,3 +125,39 @@ def rest_scan(landing: Landing) -> DataFrame:
     return RestPulls(landing).pulls().select(
         "file_id", "load_id", "requests", "retries_429", "total_sleep_s", "n_records", "failed"
     )
+
+
+# DuckDB SQL over the same tables stating what rest_scan returns.
+REST_PULLS_SQL = """
+WITH f AS (SELECT DISTINCT file_id, load_id FROM deliveries WHERE file_format = 'rest_page' AND source = 'vendor_rate_catalog'),
+p AS (
+  SELECT a.file_id, a.request_no, a.http_status, a.retry_after_s,
+         CASE WHEN a.http_status = 200 THEN json_valid(a.body) END AS ok_body,
+         CASE WHEN a.http_status = 200 AND json_valid(a.body) THEN json_array_length(json_extract(a.body, '$.records')) END AS n_rec,
+         CASE WHEN a.http_status = 200 AND json_valid(a.body) THEN json_extract(a.body, '$.next_cursor') END AS nxt,
+         sum(CASE WHEN a.http_status = 429 THEN 1 ELSE 0 END) OVER w AS c429
+  FROM api_pages a JOIN f USING (file_id)
+  WINDOW w AS (PARTITION BY a.file_id ORDER BY a.request_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+q AS (
+  SELECT p.*, c429 - coalesce(max(CASE WHEN http_status = 200 THEN c429 END) OVER (PARTITION BY file_id ORDER BY request_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS n
+  FROM p),
+e AS (
+  SELECT file_id,
+         min(CASE WHEN http_status = 200 AND ok_body AND n_rec IS NOT NULL AND (nxt IS NULL OR json_type(nxt) = 'NULL') THEN request_no END) AS end_req,
+         min(CASE WHEN (http_status NOT IN (200, 429)) OR (http_status = 429 AND n > 10) OR (http_status = 200 AND (NOT ok_body OR n_rec IS NULL)) THEN request_no END) AS fail_req
+  FROM q GROUP BY file_id),
+s AS (
+  SELECT q.file_id, e.end_req, e.fail_req,
+         count(*) AS requests,
+         count(*) FILTER (WHERE http_status = 429) AS retries_429,
+         coalesce(sum(CASE WHEN http_status = 429 AND n <= 10 THEN greatest(coalesce(retry_after_s, 0.0), least(2.0, 0.01 * pow(2, n - 1))) END), 0.0) AS total_sleep_s,
+         coalesce(sum(CASE WHEN http_status = 200 THEN n_rec END), 0) AS n_rec
+  FROM q JOIN e USING (file_id)
+  WHERE least(e.end_req, e.fail_req) IS NULL OR q.request_no <= least(e.end_req, e.fail_req)
+  GROUP BY q.file_id, e.end_req, e.fail_req)
+SELECT f.file_id, f.load_id, coalesce(s.requests, 0) AS requests, coalesce(s.retries_429, 0) AS retries_429,
+       coalesce(s.total_sleep_s, 0.0) AS total_sleep_s,
+       CASE WHEN s.end_req IS NULL OR (s.fail_req IS NOT NULL AND s.fail_req < s.end_req) THEN 0 ELSE s.n_rec END AS n_records,
+       coalesce(s.end_req IS NULL OR (s.fail_req IS NOT NULL AND s.fail_req < s.end_req), true) AS failed
+FROM f LEFT JOIN s USING (file_id)
+"""

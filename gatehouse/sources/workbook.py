@@ -166,3 +166,19 @@ def positions_by_name(header: Column, names: Column) -> Column:
 def take_positions(m: Column, positions: Column) -> Column:
     """Cell values at the given column numbers; null where the position is 0."""
     return F.transform(positions, lambda p: F.when(p > 0, F.try_element_at(m, p)))
+
+
+# DuckDB SQL over the same tables stating what workbook_scan returns.
+WORKBOOK_ROWS_SQL = """
+WITH f AS (SELECT DISTINCT file_id, load_id, source FROM deliveries WHERE file_format = 'xlsx'),
+w AS (SELECT file_id, tab, max(col_num) AS w FROM sheet_cells GROUP BY file_id, tab),
+r AS (
+  SELECT file_id, tab, row_num, map_from_entries(list(struct_pack(k := col_num, v := value))) AS m
+  FROM sheet_cells WHERE row_num >= 3
+  GROUP BY file_id, tab, row_num
+  HAVING bool_or(value IS NOT NULL AND value <> ''))
+SELECT r.file_id, f.load_id, f.source, r.tab, r.row_num AS sheet_row,
+       row_number() OVER (PARTITION BY r.file_id, r.tab ORDER BY r.row_num) - 1 AS row_idx,
+       list_transform(range(1, w.w + 1), lambda i: r.m[i]) AS cells
+FROM r JOIN w USING (file_id, tab) JOIN f USING (file_id)
+"""

@@ -10,7 +10,9 @@ from gatehouse.operators.checks import WRONG_LENGTH_LINES_SQL
 from gatehouse.operators.ingest import CURRENT_MARKS_SQL
 from gatehouse.operators.reports import DELIVERY_COMPLETENESS_SQL, LATE_ARRIVALS_SQL
 from gatehouse.plans import queries as q
+from gatehouse.sources.rest import REST_PULLS_SQL
 from gatehouse.sources.text import FIXED_WIDTH_LINES_SQL
+from gatehouse.sources.workbook import WORKBOOK_ROWS_SQL
 
 TABLES = ("deliveries", "sheet_cells", "sheet_merges", "landed_lines", "api_pages", "mark_log",
           "source_specs", "field_rules", "unit_factors")
@@ -21,6 +23,8 @@ CASES = [
     (q.watermark_state, CURRENT_MARKS_SQL),
     (q.landing_scan, FIXED_WIDTH_LINES_SQL),
     (q.check_record_length, WRONG_LENGTH_LINES_SQL),
+    (q.workbook_scan, WORKBOOK_ROWS_SQL),
+    (q.rest_scan, REST_PULLS_SQL),
 ]
 
 
