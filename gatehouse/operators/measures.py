@@ -163,3 +163,48 @@ def distinct_orders_approx(staged: DataFrame, contracts: Contracts, rsd: float =
     return staged.filter(F.col("source") == spec.source).groupBy("unit_code", F.col("tab").alias("plant")).agg(
         F.approx_count_distinct(key, rsd).cast("double").alias("estimate")
     )
+
+
+# DuckDB SQL stating the per-tab measures, built from the workbook row and header
+# statements: rows of a source's expected tabs present, fields found by header name.
+_MEASURE_BASE_SQL = """
+WITH wrows AS ({rows}),
+hdr AS ({header}),
+s AS (SELECT source, expected_tabs, value_field, unit_field, natural_key FROM source_specs WHERE source = '{source}'),
+tabs AS (SELECT h.* FROM hdr h JOIN s USING (source) WHERE list_contains(s.expected_tabs, h.tab)),
+vals AS (
+  SELECT t.load_id, t.tab, r.row_idx,
+         r.cells[list_position(t.header, s.value_field)] AS v,
+         r.cells[list_position(t.header, s.unit_field)] AS u,
+         r.cells[list_position(t.header, s.natural_key[1])] AS k
+  FROM tabs t JOIN wrows r USING (file_id, tab) CROSS JOIN s),
+num AS (
+  SELECT *, CASE WHEN regexp_full_match(tv, '[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(tv AS DOUBLE) END AS d
+  FROM (SELECT *, regexp_replace(v, '^[\\s\\p{{Z}}\\x{{85}}\\x{{0B}}]+|[\\s\\p{{Z}}\\x{{85}}\\x{{0B}}]+$', '', 'g') AS tv FROM vals)),
+conv AS (
+  SELECT n.*, n.d * uf.factor AS cv
+  FROM num n LEFT JOIN (SELECT DISTINCT unit, factor FROM unit_factors WHERE source = '{source}') uf ON uf.unit = n.u)
+SELECT t.load_id, t.tab AS plant, {value} AS value
+FROM tabs t LEFT JOIN conv c ON c.load_id = t.load_id AND c.tab = t.tab
+GROUP BY t.load_id, t.tab
+"""
+
+
+def _measure_sql(source: str, value: str) -> str:
+    from gatehouse.sources.workbook import MERGED_HEADER_SQL, WORKBOOK_ROWS_SQL
+
+    return _MEASURE_BASE_SQL.format(rows=WORKBOOK_ROWS_SQL, header=MERGED_HEADER_SQL, source=source, value=value)
+
+
+_SUM = "coalesce(CAST(sum(CAST(c.cv AS DECIMAL(38,9))) AS DOUBLE), 0.0)"
+_ROWS = "count(c.row_idx)"
+_DISTINCT = "count(DISTINCT c.k)"
+
+SHIPPED_KG_TOTAL_SQL = _measure_sql("shipment_log", _SUM)
+SHIPMENT_COUNT_ROWS_SQL = _measure_sql("shipment_log", _ROWS)
+SHIPMENT_COUNT_DISTINCT_SQL = _measure_sql("shipment_log", _DISTINCT)
+RETURNS_VOLUME_L_TOTAL_SQL = _measure_sql("returns_register", _SUM)
+RETURN_COUNT_ROWS_SQL = _measure_sql("returns_register", _ROWS)
+DOWNTIME_HOURS_TOTAL_SQL = _measure_sql("downtime_log", _SUM)
+DOWNTIME_COUNT_ROWS_SQL = _measure_sql("downtime_log", _ROWS)
+COMPLAINT_COUNT_ROWS_SQL = _measure_sql("complaint_tracker", _ROWS)

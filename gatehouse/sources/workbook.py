@@ -182,3 +182,30 @@ SELECT r.file_id, f.load_id, f.source, r.tab, r.row_num AS sheet_row,
        list_transform(range(1, w.w + 1), lambda i: r.m[i]) AS cells
 FROM r JOIN w USING (file_id, tab) JOIN f USING (file_id)
 """
+
+
+# DuckDB SQL over the same tables stating what merged_header returns.
+MERGED_HEADER_SQL = """
+WITH f AS (SELECT DISTINCT file_id, load_id, source FROM deliveries WHERE file_format = 'xlsx'),
+t AS (
+  SELECT file_id, tab, max(col_num) AS w,
+         map_from_entries(list(struct_pack(k := col_num, v := value)) FILTER (WHERE row_num = 1)) AS r1,
+         map_from_entries(list(struct_pack(k := col_num, v := value)) FILTER (WHERE row_num = 2)) AS r2
+  FROM sheet_cells GROUP BY file_id, tab),
+m AS (
+  SELECT file_id, tab, list(struct_pack(fr := first_row, fc := first_col, lr := last_row, lc := last_col)) AS merges
+  FROM sheet_merges GROUP BY file_id, tab),
+c AS (
+  SELECT t.file_id, t.tab, g.c,
+         t.r1[g.c] AS v1, t.r2[g.c] AS v2,
+         (SELECT x.v FROM (SELECT k2 AS k, t.r1[k2] AS v FROM range(1, g.c + 1) r(k2)) x WHERE x.v IS NOT NULL ORDER BY x.k DESC LIMIT 1) AS f,
+         coalesce(len(list_filter(coalesce(m.merges, []), lambda z: z.fr = 1 AND z.lr >= 2 AND z.fc = g.c AND z.lc = g.c)) > 0, false) AS vertical,
+         coalesce(len(list_filter(coalesce(m.merges, []), lambda z: z.fr = 1 AND z.lc > z.fc AND z.fc <= g.c AND z.lc >= g.c)) > 0, false) AS horizontal
+  FROM t LEFT JOIN m USING (file_id, tab), range(1, t.w + 1) g(c))
+SELECT c.file_id, f.load_id, f.source, c.tab,
+       list(CASE WHEN vertical THEN f
+                 WHEN horizontal THEN coalesce(f, 'None') || ': ' || coalesce(v2, 'None')
+                 ELSE coalesce(v2, f) END ORDER BY c.c) AS header
+FROM c JOIN f USING (file_id)
+GROUP BY c.file_id, f.load_id, f.source, c.tab
+"""

@@ -6,13 +6,14 @@ import os
 import duckdb
 import pytest
 
+from gatehouse.operators import measures as m
 from gatehouse.operators.checks import WRONG_LENGTH_LINES_SQL
 from gatehouse.operators.ingest import CURRENT_MARKS_SQL
 from gatehouse.operators.reports import DELIVERY_COMPLETENESS_SQL, LATE_ARRIVALS_SQL
 from gatehouse.plans import queries as q
 from gatehouse.sources.rest import REST_PULLS_SQL
 from gatehouse.sources.text import FIXED_WIDTH_LINES_SQL
-from gatehouse.sources.workbook import WORKBOOK_ROWS_SQL
+from gatehouse.sources.workbook import MERGED_HEADER_SQL, WORKBOOK_ROWS_SQL
 
 TABLES = ("deliveries", "sheet_cells", "sheet_merges", "landed_lines", "api_pages", "mark_log",
           "source_specs", "field_rules", "unit_factors")
@@ -25,6 +26,15 @@ CASES = [
     (q.check_record_length, WRONG_LENGTH_LINES_SQL),
     (q.workbook_scan, WORKBOOK_ROWS_SQL),
     (q.rest_scan, REST_PULLS_SQL),
+    (q.merged_header, MERGED_HEADER_SQL),
+    (q.shipped_kg_total, m.SHIPPED_KG_TOTAL_SQL),
+    (q.shipment_count_rows, m.SHIPMENT_COUNT_ROWS_SQL),
+    (q.shipment_count_distinct, m.SHIPMENT_COUNT_DISTINCT_SQL),
+    (q.returns_volume_l_total, m.RETURNS_VOLUME_L_TOTAL_SQL),
+    (q.return_count_rows, m.RETURN_COUNT_ROWS_SQL),
+    (q.downtime_hours_total, m.DOWNTIME_HOURS_TOTAL_SQL),
+    (q.downtime_count_rows, m.DOWNTIME_COUNT_ROWS_SQL),
+    (q.complaint_count_rows, m.COMPLAINT_COUNT_ROWS_SQL),
 ]
 
 
