@@ -7,7 +7,8 @@ and a rerun a no-op:
    written to one Parquet table per source, partitioned by ``period`` and
    ``load_id`` with dynamic partition overwrite, so a write replaces exactly
    the partitions it writes (a retried or rerun write of the same load
-   replaces itself; other periods and loads are untouched);
+   replaces itself; other periods and loads are untouched); a load's rows are
+   cut into bounded chunks so that no single task writes a huge load alone;
 2. only then are ledger rows appended for loads not yet ledgered (the first
    write per load wins).
 
@@ -26,6 +27,9 @@ from gatehouse.functions.values import to_double
 from gatehouse.plans.contracts import Contracts, SourceSpec
 
 PUBLISHED_LEDGER = "published_loads"
+# Rows of one load are spread over writer tasks in chunks of this many rows, so a
+# very large load is written in parallel (one file per chunk in its partition).
+ROWS_PER_FILE = 1_000_000
 QUARANTINE_LEDGER = "quarantined_loads"
 
 
@@ -108,7 +112,7 @@ class Publisher:
             spec = self.contracts[source]
             (
                 typed_rows(rows, spec)
-                .repartition("period", "load_id")
+                .repartition("period", "load_id", F.floor(F.col("row_idx") / F.lit(ROWS_PER_FILE)))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("period", "load_id")
