@@ -2,9 +2,10 @@
 
 Jobs write to a shared folder: the one given explicitly, else the session
 setting ``gatehouse.warehouse.dir``, else a folder under the session's
-``spark.checkpoint.dir`` (which on a cluster names shared storage). The
-folder is keyed by the input folder, so reruns over the same input find the
-tables and ledgers of earlier runs.
+``spark.checkpoint.dir`` (which on a cluster names shared storage), else
+under ``spark.sql.warehouse.dir``, Spark's own location for managed tables.
+The folder is keyed by the input folder, so reruns over the same input find
+the tables and ledgers of earlier runs.
 """
 
 from __future__ import annotations
@@ -26,15 +27,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
+def shared_base(spark: SparkSession) -> str:
+    base = spark.conf.get(WAREHOUSE_CONF, None) or checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    if not base:
+        raise RuntimeError("no place to write tables: set gatehouse.warehouse.dir or spark.checkpoint.dir to a shared folder")
+    return base
+
+
 def warehouse_dir(spark: SparkSession, tables_dir: str, explicit: str | None = None) -> str:
     if explicit:
         return explicit.rstrip("/")
-    conf = spark.conf.get(WAREHOUSE_CONF, None)
-    base = conf or checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "no place to write tables: set gatehouse.warehouse.dir or spark.checkpoint.dir to a shared folder"
-        )
+    base = shared_base(spark)
     key = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{base.rstrip('/')}/gatehouse/{key}"
 
@@ -43,7 +46,4 @@ def scratch_table_dir(spark: SparkSession) -> str:
     """A fresh folder for intermediate tables of one job, under the shared checkpoint folder."""
     import uuid
 
-    base = spark.conf.get(WAREHOUSE_CONF, None) or checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir (or gatehouse.warehouse.dir) to a shared folder")
-    return f"{base.rstrip('/')}/gatehouse-stage/{uuid.uuid4().hex}"
+    return f"{shared_base(spark).rstrip('/')}/gatehouse-stage/{uuid.uuid4().hex}"
