@@ -197,3 +197,24 @@ SELECT f.file_id, f.load_id, row_number() OVER (PARTITION BY l.file_id ORDER BY
 FROM l JOIN f USING (file_id)
 WHERE l.line <> ''
 """
+
+
+# DuckDB SQL over the same tables stating what json_scan returns.
+JSON_RECORDS_SQL = """
+WITH f AS (SELECT DISTINCT file_id, load_id FROM deliveries WHERE file_format = 'json' AND source = 'vendor_rate_catalog'),
+l AS (
+  SELECT file_id, line_no,
+         CASE WHEN line_no = 0 THEN regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{FEFF}', '') ELSE regexp_replace(line, '\\r$', '') END AS line
+  FROM landed_lines),
+d AS (
+  SELECT f.file_id, f.load_id, string_agg(l.line, chr(10) ORDER BY l.line_no) AS doc
+  FROM l JOIN f USING (file_id) GROUP BY f.file_id, f.load_id),
+e AS (
+  SELECT file_id, load_id, unnest(json_extract(doc, '$[*]')) AS el, generate_subscripts(json_extract(doc, '$[*]'), 1) - 1 AS row_idx
+  FROM d WHERE json_valid(doc) AND json_type(doc) = 'ARRAY')
+SELECT file_id, load_id, CAST(row_idx AS BIGINT) AS row_idx,
+       json_extract_string(el, '$.rate_id') AS rate_id, json_extract_string(el, '$.vendor_code') AS vendor_code,
+       json_extract_string(el, '$.labor_category') AS labor_category, json_extract_string(el, '$.hourly_rate_usd') AS hourly_rate_usd,
+       json_extract_string(el, '$.cycle') AS cycle, json_extract_string(el, '$.updated_at') AS updated_at
+FROM e
+"""
