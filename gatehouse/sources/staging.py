@@ -368,3 +368,39 @@ class Staging:
                 F.coalesce(F.col("staged_rows"), F.lit(0)).cast("bigint").alias("staged_rows"),
             )
         )
+
+
+# DuckDB SQL over the same tables stating what load_scan returns; row counts per
+# file come from the workbook, JSON and REST statements and from counts of kept lines.
+def _load_scan_sql() -> str:
+    from gatehouse.sources.rest import REST_PULLS_SQL
+    from gatehouse.sources.text import JSON_RECORDS_SQL
+    from gatehouse.sources.workbook import WORKBOOK_ROWS_SQL
+
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM deliveries),
+grid AS (SELECT l.load_id, s.source, s.kind FROM (SELECT DISTINCT load_id FROM d) l, source_specs s),
+chosen AS (
+  SELECT load_id, source, file_id, file_format FROM (
+    SELECT *, row_number() OVER (PARTITION BY load_id, source ORDER BY arrived_at DESC, file_id DESC) AS rn FROM d)
+  WHERE rn = 1),
+kept AS (
+  SELECT x.file_id, s.kind
+  FROM (SELECT file_id, line_no, regexp_replace(line, '\\r$', '') AS line FROM landed_lines) x
+  JOIN (SELECT DISTINCT file_id, source, file_format FROM d) f USING (file_id)
+  JOIN source_specs s USING (source)
+  WHERE s.kind IN ('csv', 'drifting_csv', 'fixed_width')
+    AND CASE WHEN x.line_no = 0 AND s.kind <> 'fixed_width' THEN regexp_replace(x.line, '^\\x{{FEFF}}', '') ELSE x.line END <> ''),
+counts AS (
+  SELECT file_id, count(*) AS n FROM ({WORKBOOK_ROWS_SQL}) GROUP BY file_id
+  UNION ALL SELECT file_id, count(*) - 1 FROM kept WHERE kind IN ('csv', 'drifting_csv') GROUP BY file_id
+  UNION ALL SELECT file_id, count(*) FROM kept WHERE kind = 'fixed_width' GROUP BY file_id
+  UNION ALL SELECT file_id, count(*) FROM ({JSON_RECORDS_SQL}) GROUP BY file_id
+  UNION ALL SELECT file_id, n_records FROM ({REST_PULLS_SQL}))
+SELECT g.load_id, g.source, c.file_id, c.file_format, c.file_id IS NOT NULL AS delivered,
+       CAST(coalesce(n.n, 0) AS BIGINT) AS staged_rows
+FROM grid g LEFT JOIN chosen c USING (load_id, source) LEFT JOIN counts n ON n.file_id = c.file_id
+"""
+
+
+LOAD_SCAN_SQL = _load_scan_sql()

@@ -12,6 +12,7 @@ from gatehouse.operators.ingest import CURRENT_MARKS_SQL
 from gatehouse.operators.reports import DELIVERY_COMPLETENESS_SQL, LATE_ARRIVALS_SQL
 from gatehouse.plans import queries as q
 from gatehouse.sources.rest import REST_PULLS_SQL
+from gatehouse.sources.staging import LOAD_SCAN_SQL
 from gatehouse.sources.text import FIXED_WIDTH_LINES_SQL, JSON_RECORDS_SQL
 from gatehouse.sources.workbook import MERGED_HEADER_SQL, WORKBOOK_ROWS_SQL
 
@@ -28,6 +29,7 @@ CASES = [
     (q.rest_scan, REST_PULLS_SQL),
     (q.merged_header, MERGED_HEADER_SQL),
     (q.json_scan, JSON_RECORDS_SQL),
+    (q.load_scan, LOAD_SCAN_SQL),
     (q.shipped_kg_total, m.SHIPPED_KG_TOTAL_SQL),
     (q.shipment_count_rows, m.SHIPMENT_COUNT_ROWS_SQL),
     (q.shipment_count_distinct, m.SHIPMENT_COUNT_DISTINCT_SQL),
