@@ -254,3 +254,46 @@ SELECT k.load_id, k.source, k.row_idx, k.line AS value, 'fixed_width_field_misal
 FROM k JOIN source_specs s USING (source)
 WHERE length(k.line) <> s.record_length
 """
+
+
+# DuckDB SQL over the same tables stating what check_missing_tab returns.
+MISSING_TABS_SQL = """
+WITH f AS (
+  SELECT DISTINCT d.file_id, d.load_id, d.source FROM deliveries d JOIN source_specs s USING (source)
+  WHERE s.kind = 'workbook' AND d.file_format = 'xlsx'),
+w AS (SELECT f.file_id, f.load_id, f.source, unnest(s.expected_tabs) AS tab FROM f JOIN source_specs s USING (source))
+SELECT w.load_id, w.source, w.tab, 'missing_required_tab' AS check_name
+FROM w WHERE NOT EXISTS (SELECT 1 FROM sheet_cells c WHERE c.file_id = w.file_id AND c.tab = w.tab)
+"""
+
+
+def _bad_headers_sql() -> str:
+    from gatehouse.sources.text import FILE_HEADERS_SQL
+    from gatehouse.sources.workbook import MERGED_HEADER_SQL
+
+    return f"""
+WITH mh AS ({MERGED_HEADER_SQL}),
+hl AS ({FILE_HEADERS_SQL})
+SELECT mh.load_id, mh.source, mh.tab, mh.header, 'merged_header_misaligned' AS check_name
+FROM mh JOIN source_specs s USING (source)
+WHERE list_contains(s.expected_tabs, mh.tab)
+  AND (mh.header IS DISTINCT FROM s.expected_columns OR list_contains(list_transform(mh.header, lambda x: x IS NULL), true))
+UNION ALL
+SELECT hl.load_id, hl.source, '' AS tab, hl.header, 'merged_header_misaligned'
+FROM hl JOIN source_specs s USING (source)
+WHERE hl.kind = 'csv' AND hl.header IS DISTINCT FROM s.expected_columns
+"""
+
+
+def _header_drift_sql() -> str:
+    from gatehouse.sources.staging import ALIAS_MAPPING_SQL
+
+    return f"""
+SELECT a.load_id, 'vendor_directory_feed' AS source, a.field, 'csv_header_drift' AS check_name
+FROM ({ALIAS_MAPPING_SQL}) a WHERE a.missing
+"""
+
+
+# DuckDB SQL over the same tables stating what check_header and check_header_drift return.
+BAD_HEADERS_SQL = _bad_headers_sql()
+HEADER_DRIFT_SQL = _header_drift_sql()

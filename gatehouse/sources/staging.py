@@ -404,3 +404,22 @@ FROM grid g LEFT JOIN chosen c USING (load_id, source) LEFT JOIN counts n ON n.f
 
 
 LOAD_SCAN_SQL = _load_scan_sql()
+
+
+# DuckDB SQL over the same tables stating what alias_mapping returns.
+def _alias_mapping_sql() -> str:
+    from gatehouse.sources.text import FILE_HEADERS_SQL
+
+    return """
+WITH hl AS ({headers}),
+fr AS (SELECT DISTINCT source, field, required, list_prepend(field, aliases) AS names FROM field_rules)
+SELECT hl.file_id, hl.load_id, fr.field,
+       CAST(list_min(list_filter(list_transform(fr.names, lambda n: list_position(hl.header, n)), lambda p: p IS NOT NULL AND p > 0)) AS INTEGER) AS position,
+       fr.required,
+       fr.required AND list_min(list_filter(list_transform(fr.names, lambda n: list_position(hl.header, n)), lambda p: p IS NOT NULL AND p > 0)) IS NULL AS missing
+FROM hl JOIN fr USING (source)
+WHERE hl.kind = 'drifting_csv'
+""".format(headers=FILE_HEADERS_SQL)
+
+
+ALIAS_MAPPING_SQL = _alias_mapping_sql()

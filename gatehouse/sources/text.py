@@ -218,3 +218,19 @@ SELECT file_id, load_id, CAST(row_idx AS BIGINT) AS row_idx,
        json_extract_string(el, '$.cycle') AS cycle, json_extract_string(el, '$.updated_at') AS updated_at
 FROM e
 """
+
+
+# DuckDB SQL over the same tables: the header line of every CSV and vendor directory
+# file as the readers take it (first kept line, split at commas; header lines carry no quotes).
+FILE_HEADERS_SQL = """
+SELECT f.file_id, f.load_id, f.source, s.kind, string_split(h.line, ',') AS header
+FROM (SELECT DISTINCT d.file_id, d.load_id, d.source FROM deliveries d) f
+JOIN source_specs s USING (source)
+JOIN (
+  SELECT file_id, arg_min(line, line_no) AS line FROM (
+    SELECT file_id, line_no,
+           CASE WHEN line_no = 0 THEN regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{FEFF}', '') ELSE regexp_replace(line, '\\r$', '') END AS line
+    FROM landed_lines)
+  WHERE line <> '' GROUP BY file_id) h USING (file_id)
+WHERE s.kind IN ('csv', 'drifting_csv')
+"""

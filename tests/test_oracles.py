@@ -7,12 +7,12 @@ import duckdb
 import pytest
 
 from gatehouse.operators import measures as m
-from gatehouse.operators.checks import WRONG_LENGTH_LINES_SQL
+from gatehouse.operators.checks import BAD_HEADERS_SQL, HEADER_DRIFT_SQL, MISSING_TABS_SQL, WRONG_LENGTH_LINES_SQL
 from gatehouse.operators.ingest import CURRENT_MARKS_SQL
 from gatehouse.operators.reports import DELIVERY_COMPLETENESS_SQL, LATE_ARRIVALS_SQL
 from gatehouse.plans import queries as q
 from gatehouse.sources.rest import REST_PULLS_SQL
-from gatehouse.sources.staging import LOAD_SCAN_SQL
+from gatehouse.sources.staging import ALIAS_MAPPING_SQL, LOAD_SCAN_SQL
 from gatehouse.sources.text import FIXED_WIDTH_LINES_SQL, JSON_RECORDS_SQL
 from gatehouse.sources.workbook import MERGED_HEADER_SQL, WORKBOOK_ROWS_SQL
 
@@ -30,6 +30,10 @@ CASES = [
     (q.merged_header, MERGED_HEADER_SQL),
     (q.json_scan, JSON_RECORDS_SQL),
     (q.load_scan, LOAD_SCAN_SQL),
+    (q.check_missing_tab, MISSING_TABS_SQL),
+    (q.check_header, BAD_HEADERS_SQL),
+    (q.alias_mapping, ALIAS_MAPPING_SQL),
+    (q.check_header_drift, HEADER_DRIFT_SQL),
     (q.shipped_kg_total, m.SHIPPED_KG_TOTAL_SQL),
     (q.shipment_count_rows, m.SHIPMENT_COUNT_ROWS_SQL),
     (q.shipment_count_distinct, m.SHIPMENT_COUNT_DISTINCT_SQL),
