@@ -233,7 +233,7 @@ def field_patterns(lines: DataFrame, spec: SourceSpec) -> DataFrame:
     """On lines of the right length, each unstripped slice not matching its whole pattern."""
     items = []
     for r in spec.fields:
-        if not r.pattern:
+        if not r.pattern or r.start_pos is None or r.width is None:
             continue
         sl = F.substring(F.col("line"), r.start_pos + 1, r.width)
         items.append(F.when(~sl.rlike(r"\A(?:" + r.pattern + r")\z"), _item(r.name, FIELD_MISALIGNED, sl)))

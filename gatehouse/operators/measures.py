@@ -208,3 +208,10 @@ RETURN_COUNT_ROWS_SQL = _measure_sql("returns_register", _ROWS)
 DOWNTIME_HOURS_TOTAL_SQL = _measure_sql("downtime_log", _SUM)
 DOWNTIME_COUNT_ROWS_SQL = _measure_sql("downtime_log", _ROWS)
 COMPLAINT_COUNT_ROWS_SQL = _measure_sql("complaint_tracker", _ROWS)
+
+# DuckDB SQL stating return_rate_pct from the two counts it divides.
+RETURN_RATE_PCT_SQL = f"""
+WITH r AS ({RETURN_COUNT_ROWS_SQL}), s AS ({SHIPMENT_COUNT_DISTINCT_SQL})
+SELECT r.load_id, r.plant, coalesce(100.0 * r.value / nullif(s.value, 0), 0.0) AS value
+FROM r LEFT JOIN s ON s.load_id = r.load_id AND s.plant = r.plant
+"""

@@ -8,7 +8,7 @@ rules run inside whole-stage codegen rather than as joins per value.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -121,6 +121,22 @@ def _opt_float(v):
     return None if v != v else v
 
 
+def _fill_offsets(by_pos: dict[int, FieldRule]) -> dict[int, FieldRule]:
+    """Fixed-width fields tile the record: a field without a start begins where the
+    previous field ends (the first field at 0)."""
+    if not any(f.width is not None for f in by_pos.values()):
+        return by_pos
+    out: dict[int, FieldRule] = {}
+    end = 0
+    for pos in sorted(by_pos):
+        f = by_pos[pos]
+        if f.start_pos is None and f.width is not None and end is not None:
+            f = replace(f, start_pos=end)
+        out[pos] = f
+        end = f.start_pos + f.width if f.start_pos is not None and f.width is not None else None
+    return out
+
+
 def load_contracts(source_specs: DataFrame, field_rules: DataFrame, unit_factors: DataFrame) -> Contracts:
     """Read the contract tables into ``Contracts``; exact copies of a row count once."""
     rules: dict[str, dict[int, FieldRule]] = {}
@@ -145,6 +161,8 @@ def load_contracts(source_specs: DataFrame, field_rules: DataFrame, unit_factors
     for r in _bounded_rows(unit_factors):
         units.setdefault(r["source"], {})[r["unit"]] = float(r["factor"])
         canonical[r["source"]] = r["canonical_unit"]
+    for src, by_pos in rules.items():
+        rules[src] = _fill_offsets(by_pos)
     specs = {}
     for r in _bounded_rows(source_specs):
         src = r["source"]

@@ -32,7 +32,7 @@ def fixed_width_field(value: Column, name: str, dtype: str, width: int) -> Colum
 
 def fixed_width_lines(typed: DataFrame, spec: SourceSpec) -> DataFrame:
     """``load_id, row_idx, line`` with every field placed at its offset."""
-    placed = sorted(spec.fields, key=lambda r: r.start_pos)
+    placed = sorted((r for r in spec.fields if r.start_pos is not None and r.width is not None), key=lambda r: r.start_pos)
     pieces = []
     at = 0
     for r in placed:

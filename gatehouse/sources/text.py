@@ -112,6 +112,8 @@ def landing_scan(landing: Landing) -> DataFrame:
 def fixed_width_slice(spec: SourceSpec, name: str):
     """The unstripped slice of a field; shorter or empty where the line ends first."""
     r = spec.rule(name)
+    if r.start_pos is None or r.width is None:
+        return F.lit(None).cast("string")
     return F.substring(F.col("line"), r.start_pos + 1, r.width)
 
 
@@ -234,3 +236,55 @@ JOIN (
   WHERE line <> '' GROUP BY file_id) h USING (file_id)
 WHERE s.kind IN ('csv', 'drifting_csv')
 """
+
+
+# DuckDB SQL over the same tables stating what csv_scan returns.
+CSV_RECORDS_SQL = """
+WITH k AS (SELECT * FROM (
+SELECT f.file_id, f.load_id, f.source, s.kind, x.line_no,
+       CASE WHEN x.line_no = 0 THEN regexp_replace(regexp_replace(x.line, '\\r$', ''), '^\\x{FEFF}', '') ELSE regexp_replace(x.line, '\\r$', '') END AS line
+FROM landed_lines x JOIN (SELECT DISTINCT file_id, load_id, source FROM deliveries) f USING (file_id) JOIN source_specs s USING (source)
+) WHERE kind = 'csv' AND line <> ''),
+n AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY line_no) - 1 AS i FROM k),
+h AS (SELECT file_id, list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1), lambda v: CASE WHEN length(v) >= 2 AND starts_with(v, '"') AND ends_with(v, '"') THEN replace(v[2:-2], '""', '"') ELSE v END) AS header FROM n WHERE i = 0)
+SELECT n.file_id, n.load_id, n.source, n.i - 1 AS row_idx, h.header,
+       list_transform(list_transform(regexp_extract_all(n.line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1), lambda v: CASE WHEN length(v) >= 2 AND starts_with(v, '"') AND ends_with(v, '"') THEN replace(v[2:-2], '""', '"') ELSE v END), lambda v: CASE WHEN v IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE v END) AS values
+FROM n JOIN h USING (file_id) WHERE n.i > 0
+"""
+
+# DuckDB SQL over the same tables stating what drifting_csv_scan returns.
+DRIFTING_RECORDS_SQL = """
+WITH k AS (SELECT * FROM (
+SELECT f.file_id, f.load_id, f.source, s.kind, x.line_no,
+       CASE WHEN x.line_no = 0 THEN regexp_replace(regexp_replace(x.line, '\\r$', ''), '^\\x{FEFF}', '') ELSE regexp_replace(x.line, '\\r$', '') END AS line
+FROM landed_lines x JOIN (SELECT DISTINCT file_id, load_id, source FROM deliveries) f USING (file_id) JOIN source_specs s USING (source)
+) WHERE kind = 'drifting_csv' AND line <> ''),
+n AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY line_no) - 1 AS i FROM k),
+h AS (SELECT file_id, list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1), lambda v: CASE WHEN length(v) >= 2 AND starts_with(v, '"') AND ends_with(v, '"') THEN replace(v[2:-2], '""', '"') ELSE v END) AS header FROM n WHERE i = 0)
+SELECT n.file_id, n.load_id, n.i - 1 AS row_idx, h.header,
+       list_transform(list_transform(regexp_extract_all(n.line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1), lambda v: CASE WHEN length(v) >= 2 AND starts_with(v, '"') AND ends_with(v, '"') THEN replace(v[2:-2], '""', '"') ELSE v END), lambda v: CASE WHEN v = '' THEN NULL ELSE v END) AS values
+FROM n JOIN h USING (file_id) WHERE n.i > 0
+"""
+
+# DuckDB SQL over the same tables stating what fixed_width_parse returns (offsets from field_rules;
+# a missing start is where the previous field ends).
+FIXED_WIDTH_FIELDS_SQL = """
+WITH fr AS (SELECT DISTINCT position, field, dtype, start_pos, width FROM field_rules WHERE source = 'vendor_claims_extract'),
+o AS (SELECT field, dtype, width, coalesce(start_pos, lag(start_pos + width) OVER (ORDER BY position), 0) AS start FROM fr),
+f AS (SELECT DISTINCT file_id, load_id FROM deliveries WHERE file_format = 'fixed_width' AND source = 'vendor_claims_extract'),
+l AS (SELECT file_id, line_no, regexp_replace(line, '\\r$', '') AS line FROM landed_lines),
+k AS (SELECT f.file_id, f.load_id, row_number() OVER (PARTITION BY l.file_id ORDER BY l.line_no) - 1 AS row_idx, l.line
+      FROM l JOIN f USING (file_id) WHERE l.line <> ''),
+v AS (SELECT k.file_id, k.load_id, k.row_idx, o.field,
+             regexp_replace(substring(k.line, o.start + 1, o.width), '^[\\s\\p{Z}\\x{85}\\x{0B}]+|[\\s\\p{Z}\\x{85}\\x{0B}]+$', '', 'g') AS t
+      FROM k, o),
+n AS (SELECT *, CASE WHEN regexp_full_match(t, '[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t AS DOUBLE) END AS d FROM v)
+SELECT file_id, load_id, row_idx,
+       max(t) FILTER (WHERE field = 'claim_ref') AS claim_ref,
+       max(t) FILTER (WHERE field = 'vendor_code') AS vendor_code,
+       max(t) FILTER (WHERE field = 'plant') AS plant,
+       max(d) FILTER (WHERE field = 'amount_cents') AS amount_cents,
+       max(t) FILTER (WHERE field = 'status_code') AS status_code,
+       max(d) FILTER (WHERE field = 'cycle') AS cycle
+FROM n GROUP BY file_id, load_id, row_idx
+"""

@@ -13,7 +13,9 @@ from gatehouse.operators.reports import DELIVERY_COMPLETENESS_SQL, LATE_ARRIVALS
 from gatehouse.plans import queries as q
 from gatehouse.sources.rest import REST_PULLS_SQL
 from gatehouse.sources.staging import ALIAS_MAPPING_SQL, LOAD_SCAN_SQL
-from gatehouse.sources.text import FIXED_WIDTH_LINES_SQL, JSON_RECORDS_SQL
+from gatehouse.sources.text import (
+    CSV_RECORDS_SQL, DRIFTING_RECORDS_SQL, FIXED_WIDTH_FIELDS_SQL, FIXED_WIDTH_LINES_SQL, JSON_RECORDS_SQL,
+)
 from gatehouse.sources.workbook import MERGED_HEADER_SQL, WORKBOOK_ROWS_SQL
 
 TABLES = ("deliveries", "sheet_cells", "sheet_merges", "landed_lines", "api_pages", "mark_log",
@@ -34,6 +36,10 @@ CASES = [
     (q.check_header, BAD_HEADERS_SQL),
     (q.alias_mapping, ALIAS_MAPPING_SQL),
     (q.check_header_drift, HEADER_DRIFT_SQL),
+    (q.csv_scan, CSV_RECORDS_SQL),
+    (q.drifting_csv_scan, DRIFTING_RECORDS_SQL),
+    (q.fixed_width_parse, FIXED_WIDTH_FIELDS_SQL),
+    (q.return_rate_pct, m.RETURN_RATE_PCT_SQL),
     (q.shipped_kg_total, m.SHIPPED_KG_TOTAL_SQL),
     (q.shipment_count_rows, m.SHIPMENT_COUNT_ROWS_SQL),
     (q.shipment_count_distinct, m.SHIPMENT_COUNT_DISTINCT_SQL),
