@@ -7,10 +7,14 @@ scratch folder and hands it to the next stage.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gatehouse.llm.bpe import RANKS_FILE
 from gatehouse.llm.exact_dedup import drop_duplicates
 from gatehouse.llm.near_dedup import drop_near_duplicates
+from gatehouse.llm.packing import pack_documents
 from gatehouse.llm.quality_rules import drop_poor_documents
 from gatehouse.llm.secret_scan import redact_secrets
 from gatehouse.llm.storage import written
@@ -36,7 +40,15 @@ def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return redact_secrets(docs)
 
 
-STAGES = [("quality rules", quality), ("exact dedup", exact_copies), ("near dedup", near_copies), ("secret scan", secrets)]
+def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Places every document's tokens in sequences of 1024, with the vocabulary in the folder TOKENIZER_DIR."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+
+
+STAGES = [
+    ("quality rules", quality), ("exact dedup", exact_copies), ("near dedup", near_copies), ("secret scan", secrets),
+    ("best-fit packing", packing),
+]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
