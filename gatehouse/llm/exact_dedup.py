@@ -104,6 +104,14 @@ def repeated_cells(hashes: DataFrame, bits: int) -> np.ndarray:
     return out
 
 
+def holds_repeated(found: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Whether the filter ``found`` says that a hash may occur more than once."""
+    repeated = np.ones(len(hashes), bool)
+    for cells in _cells(hashes, bits):
+        repeated &= (found[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8)) & 1 == 1
+    return repeated
+
+
 def possibly_repeated(digests: DataFrame) -> DataFrame:
     """Add ``repeated``: false only if no other row has the same ``hash``."""
     spark = digests.sparkSession
@@ -113,10 +121,7 @@ def possibly_repeated(digests: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def probe(hashes: pd.Series) -> pd.Series:
-        found = np.ones(len(hashes), bool)
-        for cells in _cells(hashes.to_numpy(), bits):
-            found &= (shared.value[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8)) & 1 == 1
-        return pd.Series(found)
+        return pd.Series(holds_repeated(shared.value, hashes.to_numpy(), bits))
 
     return digests.withColumn("repeated", probe("hash"))
 
