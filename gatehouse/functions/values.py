@@ -51,7 +51,7 @@ def to_double(c: Column) -> Column:
 def is_integral(c: Column) -> Column:
     """True when a plain-number text holds a whole value ('3.0' yes, '3.5' no)."""
     d = to_double(c)
-    return F.coalesce(d == F.floor(d), F.lit(False))
+    return F.coalesce(d == F.rint(d), F.lit(False))
 
 
 def strip_cr(c: Column) -> Column:
@@ -64,8 +64,9 @@ def strip_bom(c: Column) -> Column:
     return F.regexp_replace(c, "^" + BOM, "")
 
 
-# One RFC 4180 field: a quoted field with doubled-quote escapes, or unquoted text.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A comma and one RFC 4180 field: a quoted field with doubled-quote escapes, or unquoted text. The possessive
+# quantifiers never backtrack, so a long quoted field needs no more stack than a short one.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def split_csv(line: Column) -> Column:
@@ -74,7 +75,7 @@ def split_csv(line: Column) -> Column:
     Quoted fields lose their quotes and have doubled quotes undone; unquoted
     text is kept exactly as delivered.
     """
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

@@ -128,7 +128,7 @@ def source_row_items(spec: SourceSpec, *, has_factor: bool = False, unit_check:
         d = F.col(f"_d{i}")
         bad_type = ~F.col(f"_n{i}")
         if r.dtype == "int":
-            bad_type = bad_type | ~F.coalesce(d == F.floor(d), F.lit(False))
+            bad_type = bad_type | ~F.coalesce(d == F.rint(d), F.lit(False))
         if type_check and TYPE_MISMATCH in want:
             items.append(F.when(pres & ~miss & bad_type, _item(r.name, TYPE_MISMATCH, v)))
         if (r.min_value is not None or r.max_value is not None) and OUT_OF_RANGE in want:

@@ -67,11 +67,14 @@ def _reducer(m: Measure, contracts: Contracts) -> Column:
     if m.reducer == "count_distinct":
         return F.count_distinct(F.try_element_at("vals", F.lit(spec.index(m.key_field) + 1)))
     value = to_double(F.try_element_at("vals", F.lit(spec.index(spec.value_field) + 1))) * unit_factor(spec)
-    return F.sum(value.cast(SUM_TYPE))
+    # Exact as a decimal; values too large for one are added as doubles.
+    exact = value.try_cast(SUM_TYPE)
+    exact_sum = F.coalesce(F.try_sum(exact).cast("double"), F.sum(exact.cast("double")), F.lit(0.0))
+    return exact_sum + F.coalesce(F.sum(F.when(exact.isNull(), value)), F.lit(0.0))
 
 
 def _zero(m: Measure) -> Column:
-    return F.lit(0).cast(SUM_TYPE) if m.reducer == "sum_canonical" else F.lit(0).cast("bigint")
+    return F.lit(0.0) if m.reducer == "sum_canonical" else F.lit(0).cast("bigint")
 
 
 def source_measures(staged: DataFrame, tabs: DataFrame, contracts: Contracts, source: str) -> DataFrame:

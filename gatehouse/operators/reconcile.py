@@ -45,7 +45,7 @@ def canonical_totals(staged: DataFrame, tabs: DataFrame, contracts: Contracts) -
     names = [s.source for s in specs]
     norm = unit_normalize(staged.filter(F.col("source").isin(*names)), contracts)
     sums = norm.groupBy("load_id", "source", F.col("tab").alias("plant")).agg(
-        F.sum(F.col("canonical_value").cast(SUM_TYPE)).alias("_total"),
+        F.try_sum(F.col("canonical_value").try_cast(SUM_TYPE)).alias("_total"),
         F.count("canonical_value").alias("n_summed"),
     )
     present = tabs.filter(F.col("expected") & F.col("source").isin(*names)).select(
@@ -67,7 +67,7 @@ def sor_totals(csv_staged: DataFrame, contracts: Contracts) -> DataFrame:
         val_i = sor.index(s.sor_value_field)
         df = csv_staged.filter(F.col("source") == s.sor_source).groupBy(
             "load_id", F.try_element_at("vals", F.lit(plant_i + 1)).alias("plant")
-        ).agg(F.sum(to_double(F.try_element_at("vals", F.lit(val_i + 1))).cast(SUM_TYPE)).alias("sor_dec"))
+        ).agg(F.try_sum(to_double(F.try_element_at("vals", F.lit(val_i + 1))).try_cast(SUM_TYPE)).alias("sor_dec"))
         df = df.select("load_id", F.lit(s.source).alias("source"), "plant", "sor_dec")
         out = df if out is None else out.unionByName(df)
     return out

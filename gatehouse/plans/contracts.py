@@ -12,9 +12,6 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-# Contract tables are configuration; refuse anything implausibly large.
-MAX_CONTRACT_ROWS = 10_000
-
 WORKBOOK = "workbook"
 CSV = "csv"
 REST_API = "rest_api"
@@ -103,11 +100,9 @@ class Contracts:
         return [s for s in self.of_kind(WORKBOOK) if s.sor_source]
 
 
-def _bounded_rows(df: DataFrame) -> list:
-    rows = df.distinct().limit(MAX_CONTRACT_ROWS + 1).collect()
-    if len(rows) > MAX_CONTRACT_ROWS:
-        raise ValueError("a contract table holds more rows than configuration should")
-    return rows
+def _contract_rows(df: DataFrame) -> list:
+    """All rows of a contract table; these are configuration and do not grow with the data."""
+    return df.distinct().collect()
 
 
 def _opt_int(v):
@@ -140,7 +135,7 @@ def _fill_offsets(by_pos: dict[int, FieldRule]) -> dict[int, FieldRule]:
 def load_contracts(source_specs: DataFrame, field_rules: DataFrame, unit_factors: DataFrame) -> Contracts:
     """Read the contract tables into ``Contracts``; exact copies of a row count once."""
     rules: dict[str, dict[int, FieldRule]] = {}
-    for r in _bounded_rows(field_rules):
+    for r in _contract_rows(field_rules):
         fr = FieldRule(
             source=r["source"],
             position=int(r["position"]),
@@ -158,13 +153,13 @@ def load_contracts(source_specs: DataFrame, field_rules: DataFrame, unit_factors
         rules.setdefault(fr.source, {})[fr.position] = fr
     units: dict[str, dict[str, float]] = {}
     canonical: dict[str, str] = {}
-    for r in _bounded_rows(unit_factors):
+    for r in _contract_rows(unit_factors):
         units.setdefault(r["source"], {})[r["unit"]] = float(r["factor"])
         canonical[r["source"]] = r["canonical_unit"]
     for src, by_pos in rules.items():
         rules[src] = _fill_offsets(by_pos)
     specs = {}
-    for r in _bounded_rows(source_specs):
+    for r in _contract_rows(source_specs):
         src = r["source"]
         specs[src] = SourceSpec(
             source=src,

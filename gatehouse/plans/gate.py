@@ -26,8 +26,6 @@ from gatehouse.plans.contracts import CSV, DRIFTING_CSV, FIXED_WIDTH, REST_API,
 from gatehouse.sources.staging import STAGED_COLS, Staging, loads
 from gatehouse.sources.tables import Landing
 
-DETAIL_VALUE_CHARS = 120
-
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
@@ -39,13 +37,12 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def violation_detail() -> F.Column:
     """Human-readable location of a violation: tab, row, field and value where they apply."""
     v = F.col("value")
-    short = F.when(F.length(v) > DETAIL_VALUE_CHARS, F.concat(F.substring(v, 1, DETAIL_VALUE_CHARS), F.lit("...")))
     return F.concat_ws(
         " ",
         F.when(F.col("tab") != "", F.concat(F.lit("tab="), F.col("tab"))),
         F.when(F.col("row_idx").isNotNull(), F.concat(F.lit("row="), F.col("row_idx").cast("string"))),
         F.when(F.col("field").isNotNull(), F.concat(F.lit("field="), F.col("field"))),
-        F.when(v.isNotNull(), F.concat(F.lit("value="), F.coalesce(short, v))),
+        F.when(v.isNotNull(), F.concat(F.lit("value="), v)),
     )
 
 
