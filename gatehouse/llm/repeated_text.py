@@ -1,17 +1,19 @@
 """Removes passages that occur more than once anywhere in a corpus, by merged Burrows-Wheeler transforms.
 
-Every window of 200 bytes is filed under the smallest hash of the 32-byte
+Every window of 200 bytes is filed under the smallest hash of the 128-byte
 strings in it. Equal windows have equal keys, so only stretches whose key
 occurs at least twice are looked at, and each set of keys on its own. There the
 stretches are cut into shards, the suffixes of every shard are sorted, and the
-shards' transforms are merged: starting from one shard after the other, each
-round of refinement interleaves them by one more character, without comparing
-suffixes again. Suffixes that are together after 200 rounds share 200 bytes.
+shards' transforms are merged: each round of refinement interleaves all shards
+by eight more characters, without comparing suffixes again, and lets go of
+those that have no equal left. The suffixes that remain after 200 characters
+are the repeated windows.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +25,7 @@ from gatehouse.llm.exact_dedup import CELLS_PER_ROW, MAX_CELL_BITS, SEGMENT_BITS
 from gatehouse.llm.storage import written
 
 WINDOW = 200
-ANCHOR_STEPS = 5  # anchors have 2**5 bytes
+ANCHOR_STEPS = 7  # anchors have 2**7 bytes
 SHARD_BYTES = 500_000
 BUCKET_BYTES = 1_000_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -51,25 +53,28 @@ def _stretches(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _anchors(text: bytes) -> np.ndarray:
-    """The key of every stretch, as often as its anchor occurs there: a text may repeat itself within a stretch."""
+    """The key of every stretch, twice if its anchor occurs again: a text may repeat itself within a stretch."""
     every, smallest = window_keys(np.frombuffer(text, np.uint8))
-    keys, starts, ends = _stretches(smallest)
-    reach = WINDOW - (1 << ANCHOR_STEPS)
-    times = [np.count_nonzero(every[a:b + reach] == k) for k, a, b in zip(keys.view(np.uint64), starts, ends)]
-    return np.repeat(keys, times) if times else keys
+    keys, _, _ = _stretches(smallest)
+    every = np.sort(every)
+    again = every[1:][every[1:] == every[:-1]]
+    return np.r_[keys, keys[np.isin(keys, again.view(np.int64))]] if len(again) else keys
 
 
-def sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """The suffix array of ``symbols``, whose terminators all differ, by doubling the compared length."""
-    rank, step, n = symbols.astype(np.int64), 1, len(symbols)
+def sorted_suffixes(codes: np.ndarray, length: int) -> np.ndarray:
+    """The suffixes of ``codes`` in order of their first ``length`` characters or more, by doubling the compared length."""
+    n, padded = len(codes), np.r_[codes, np.zeros(8, np.uint8)]
+    key = np.lib.stride_tricks.sliding_window_view(padded, 8)[:n].copy().view(">u8").ravel().astype(np.uint64)
+    step = 8
     while True:
-        pair = rank * (n + 512) + np.r_[rank[step:], np.zeros(min(step, n), np.int64)][:n]
-        order = np.argsort(pair, kind="stable")
-        fresh = np.r_[False, pair[order][1:] != pair[order][:-1]]
+        order = np.argsort(key)
+        ordered = key[order]
         rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(fresh)
-        if rank[order[-1]] == n - 1:
+        rank[order] = np.cumsum(np.r_[True, ordered[1:] != ordered[:-1]])
+        if step >= length or rank[order[-1]] == n:
             return order
+        key = rank * (n + 1)
+        key[:-step] += rank[step:]
         step *= 2
 
 
@@ -82,35 +87,45 @@ def repeated_windows(stretches: list[bytes], window: int = WINDOW, shard_bytes:
             size = 0
         shards[-1].append(i)
         size += len(s) + 1
-    transforms, places, ends = [], [], []
+    step = math.gcd(window, 8)
+    transforms, links, places = [], [], []
     base = 0
     for members in shards:
         # UTF-8 has no bytes above 0xF4, so adding one leaves 0 for the terminators.
         codes = np.concatenate([np.r_[np.frombuffer(stretches[i], np.uint8) + np.uint8(1), np.uint8(0)] for i in members]) if members else np.empty(0, np.uint8)
-        last = np.flatnonzero(codes == 0)
-        symbols = codes.astype(np.int64) + len(last)
-        symbols[last] = np.arange(len(last))
-        order = sorted_suffixes(symbols)
-        transforms.append(codes[order - 1])  # before a stretch lies the terminator of another one
+        order = sorted_suffixes(codes, window)
+        row_of = np.empty(len(codes), np.int64)
+        row_of[order] = np.arange(len(codes))
+        # The transform has the ``step`` characters before each suffix as one letter; 0 stands for any with a terminator.
+        letter, whole = np.zeros(len(codes), np.uint64), np.ones(len(codes), bool)
+        for back in range(1, step + 1):
+            before = codes[order - back]
+            letter |= before.astype(np.uint64) << np.uint64(8 * (step - back))
+            whole &= before > 0
+        transforms.append(np.where(whole, letter, np.uint64(0)))
+        links.append(row_of[order - step] + base)
         places.append(order + base)
-        ends.append(last + base)
         base += len(codes)
-    transform, place, n_ends = np.concatenate(transforms), np.concatenate(places), sum(map(len, ends))
-    kind = np.uint8 if len(shards) < 256 else np.uint16
-    source = np.repeat(np.arange(len(shards), dtype=kind), [len(t) for t in transforms])
-    first_sources = np.repeat(np.arange(len(shards), dtype=kind), [len(e) for e in ends])
-    block = np.zeros(len(source), np.int32)
-    for _ in range(window):
-        before = np.empty_like(transform)
-        before[np.argsort(source, kind="stable")] = transform
-        order = np.argsort(before, kind="stable")[n_ends:]
-        letters, blocks = before[order], block[order]
-        fresh = np.r_[True, (letters[1:] != letters[:-1]) | (blocks[1:] != blocks[:-1])]
-        source = np.concatenate([first_sources, source[order]])
-        block = np.concatenate([np.arange(n_ends, dtype=np.int32), n_ends - 1 + np.cumsum(fresh, dtype=np.int32)])
-    at = np.empty_like(place)
-    at[np.argsort(source, kind="stable")] = place
-    found = np.sort(at[np.bincount(block)[block] > 1])
+    letters, transform = np.unique(np.concatenate([*transforms, np.zeros(1, np.uint64)]), return_inverse=True)
+    link, place = np.concatenate(links), np.concatenate(places)
+
+    # Round n holds, interleaved in order, the suffixes whose first n letters occur twice. A suffix that differs from
+    # its neighbours by then leaves with all that lie before it, as their common prefixes are no longer than n.
+    row, block = np.arange(len(link)), np.zeros(len(link), np.int64)
+    for _ in range(window // step):
+        letter = transform[row]
+        row, letter, block = (x[letter > 0] for x in (row, letter, block))
+        if not len(row):
+            break
+        rank = letter * (block[-1] + 1) + block
+        order = np.argsort(rank)
+        rank = rank[order]
+        fresh = np.ones(len(order) + 1, bool)
+        fresh[1:-1] = rank[1:] != rank[:-1]
+        shared = ~(fresh[:-1] & fresh[1:])
+        row = link[row[order[shared]]]
+        block = np.cumsum(fresh[:-1][shared])
+    found = np.sort(place[row])
     starts = np.cumsum([0] + [len(s) + 1 for s in stretches])
     cuts = np.searchsorted(found, starts)
     return [found[a:b] - s for a, b, s in zip(cuts, cuts[1:], starts)]
