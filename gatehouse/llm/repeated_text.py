@@ -163,17 +163,37 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for row, t in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist()):
                 found, starts, ends = _stretches(window_keys(np.frombuffer(t, np.uint8))[1])
                 again = holds_repeated(cells.value, found, bits)
-                parts = [t[a:b + WINDOW - 1] for a, b in zip(starts[again], ends[again])]
+                starts, ends = starts[again], ends[again] + WINDOW - 1
+                digests = [hashlib.md5(t[a:b]).digest() for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row] * len(parts), pa.int64()), pa.array(found[again]), pa.array(starts[again], pa.int64()),
-                     pa.array([hashlib.md5(p).digest() for p in parts], pa.binary()), pa.array(parts, pa.binary())],
-                    ["row", "key", "start", "digest", "part"],
+                    [pa.array(np.full(len(starts), row)), pa.array(found[again]), pa.array(starts), pa.array(ends), pa.array(digests, pa.binary())],
+                    ["row", "key", "start", "end", "digest"],
                 )
 
-    parts = written(texts.select("row", "text").mapInArrow(cut, "row long, key long, start long, digest binary, part binary"))
+    parts = written(texts.select("row", "text").mapInArrow(cut, "row long, key long, start long, end long, digest binary"))
     # Equal stretches are compared once; a stretch with a copy is repeated as a whole.
-    distinct = written(parts.groupBy("key", "digest").agg(F.first("part").alias("part"), F.count("*").alias("copies")))
-    size = distinct.agg(F.sum(F.length("part"))).first()[0] or 0
+    distinct = written(
+        parts.groupBy("key", "digest")
+        .agg(F.min("row").alias("row"), F.min_by("start", "row").alias("start"), F.max(F.col("end") - F.col("start")).alias("length"), F.count("*").alias("copies"))
+    )
+    # A key whose stretches are all equal needs no comparison, so the bytes of the others only are looked up.
+    settled = written(distinct.groupBy("key").agg(F.count("*").alias("n"), F.max("copies").alias("copies")).where("n = 1 and copies > 1").select("key"))
+    compared = written(distinct.join(settled, "key", "left_anti").select("row", "key", "start", "length", "digest"))
+    buckets = (compared.agg(F.sum("length")).first()[0] or 0) // BUCKET_BYTES + 1
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for t, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([w["bucket"] for w in wanted], pa.int64()), pa.array([w["digest"] for w in wanted], pa.binary()),
+                     pa.array([t[w["start"]:w["start"] + w["length"]] for w in wanted], pa.binary())],
+                    ["bucket", "digest", "part"],
+                )
+
+    wanted = compared.groupBy("row").agg(
+        F.collect_list(F.struct(F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"), "start", "length", "digest")).alias("wanted")
+    )
+    stretches = texts.select("row", "text").join(wanted, "row").select("text", "wanted").mapInArrow(look_up, "bucket long, digest binary, part binary")
 
     def merge(table: pa.Table) -> pa.Table:
         stretches, digests, firsts, lasts = table.column("part").to_pylist(), [], [], []
@@ -185,11 +205,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 lasts += b.tolist()
         return pa.table({"digest": pa.array(digests, pa.binary()), "first": pa.array(firsts, pa.int64()), "last": pa.array(lasts, pa.int64())})
 
-    merged = (
-        distinct.select(F.pmod(F.xxhash64("key"), F.lit(size // BUCKET_BYTES + 1)).alias("bucket"), "digest", "part")
-        .groupBy("bucket").applyInArrow(merge, "digest binary, first long, last long")
-    )
-    copied = distinct.where("copies > 1").select("digest", F.lit(0).cast("long").alias("first"), (F.length("part") - WINDOW).cast("long").alias("last"))
+    merged = stretches.groupBy("bucket").applyInArrow(merge, "digest binary, first long, last long")
+    copied = distinct.where("copies > 1").select("digest", F.lit(0).cast("long").alias("first"), (F.col("length") - WINDOW).alias("last"))
     windows = written(merged.union(copied))
     spans = parts.select("row", "start", "digest").join(windows, "digest").groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + WINDOW).alias("end")))).alias("spans")
