@@ -2,9 +2,9 @@
 
 ``IngestLog`` keeps an append-only mark log under the warehouse folder: one
 state row per decided delivery, carrying the delivery's ``file_id``. A run
-decides only deliveries not yet in the log, starting from the latest state
-of each stream (the input mark log plus the rows appended so far), and
-appends their rows. A rerun, or a restarted stream, therefore finds every
+decides only deliveries not yet in the log, starting from the mark that each
+stream has reached in this log, or else in the input mark log, and appends
+their rows. A rerun, or a restarted stream, therefore finds every
 delivery already decided and changes nothing; results are read back from the
 log.
 """
@@ -36,8 +36,14 @@ class IngestLog:
         return read_or_empty(self.spark, self.path, LOG_SCHEMA)
 
     def state(self) -> DataFrame:
-        base = Landing(self.spark, self.tables_dir).mark_log.select(*I.MARK_COLS)
-        return I.watermark_state(base.unionByName(self.log().select(*I.MARK_COLS)))
+        """The mark of every stream: the highest one this log has reached, else that of the input mark log.
+
+        Recording times are not compared between the two logs, as an input log may hold later ones.
+        """
+        stream = ["unit_code", "source"]
+        own = self.log().groupBy(*stream).agg(F.max("watermark").alias("mark"))
+        given = I.watermark_state(Landing(self.spark, self.tables_dir).mark_log).select(*stream, "mark")
+        return own.unionByName(given.join(own, stream, "left_anti"))
 
     def process(self, deliveries: DataFrame) -> None:
         """Decide and log every delivery in ``deliveries`` that the log does not hold yet."""

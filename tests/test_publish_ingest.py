@@ -62,3 +62,24 @@ def test_ingest_marks_follow_arrival_order(spark, data_dir, scratch_dir):
         assert len(set(hashes.values())) == 5 and all(len(h) == 64 for h in hashes.values())
     finally:
         spark.conf.unset("gatehouse.warehouse.dir")
+
+
+def test_later_times_in_the_given_mark_log_do_not_bring_back_old_marks(spark, data_dir, scratch_dir):
+    import datetime as dt
+
+    from gatehouse.sources.tables import Landing
+    from gatehouse.streaming.ingest import IngestLog
+
+    b = LandingBuilder(data_dir)
+    for i, cycle in enumerate([7, 5]):
+        fid = b.deliver(100 + i, "vendor_claims_extract", period=cycle, arrived=dt.datetime(2010, 6, 1 + i))
+        b.lines(fid, [f"CLM-00000{i}V00001IT0000012345AP{cycle:04d}"])
+    unit = b.rows["deliveries"][0]["unit_code"]
+    b.mark(unit, "vendor_claims_extract", 4.0, dt.datetime(2990, 1, 1))
+    folder = b.write(f"{scratch_dir}/landing")
+    log = IngestLog(spark, folder, f"{scratch_dir}/warehouse")
+    files = Landing(spark, folder).deliveries
+    for cycle in (7, 5):
+        log.process(files.where(f"period = {cycle}"))
+    got = {r.period: (r.result, r.mark_after) for r in log.results(files).collect()}
+    assert got == {7: ("ingested", 7.0), 5: ("no-op", 7.0)}
