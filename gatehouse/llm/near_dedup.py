@@ -4,8 +4,11 @@ Every text becomes the set of its word shingles. MinHash samples of the set
 are cut into bands, and texts that agree in a whole band are candidates. The
 same samples are folded into an odd sketch, a bitmap in which each sample
 flips one bit: the bits in which two sketches differ tell how many samples
-differ, so most false candidates are dropped without their sets. What remains
-is confirmed on the full sets.
+differ, so most false candidates are dropped without their sets. A second odd
+sketch folds the whole set. Its differing bits are never more than the
+shingles in which two sets differ, so it drops no link, and for texts of a few
+hundred words it tells 0.78 from 0.8. What remains is confirmed on the
+full sets.
 
 No group of candidates is expanded into its pairs. The members of a band
 bucket are first compared with the bucket's hub, the member that agrees with
@@ -36,11 +39,12 @@ BANDS, BAND_ROWS = 40, 5
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_WORDS = 8
 SKETCH_BITS = 64 * SKETCH_WORDS
+SET_SKETCH_WORDS = 16
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 WORDS_HELD = 500_000
 BLOCK = 4096
 
-SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
+SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>, set_sketch array<long>"
 
 _random = np.random.default_rng(20)
 MULTIPLIERS = _random.integers(0, 2**63, (SAMPLES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -87,14 +91,20 @@ def _samples(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def _odd_sketch(hashes: np.ndarray, words: int) -> np.ndarray:
+    """A bitmap of ``words`` 64-bit words in which every hash flips one bit."""
+    flips = np.bincount((hashes % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """Per row the size and digest of its shingle set, one hash for each band, and the odd sketch."""
+    """Per row the size and digest of its shingle set, one hash for each band, and both odd sketches."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         order = np.arange(SAMPLES, dtype=np.uint64)
         for batch in batches:
-            sizes, keys, bands, sketches = [], [], [], []
+            sizes, keys, bands, sketches, set_sketches = [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 shingles = shingler(text)
                 sizes.append(len(shingles))
@@ -102,18 +112,20 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                 if not len(shingles):
                     bands.append([])
                     sketches.append([])
+                    set_sketches.append([])
                     continue
                 mixed = _mixed(_samples(shingles) + order)
                 band = np.arange(BANDS, dtype=np.uint64)
                 for column in mixed.reshape(BANDS, BAND_ROWS).T:
                     band = _mixed(band * WORD_FACTORS[0] + column)
-                flips = np.bincount((mixed % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
                 bands.append(band.view(np.int64))
-                sketches.append(np.packbits(flips.astype(np.uint8)).view(np.int64))
+                sketches.append(_odd_sketch(mixed, SKETCH_WORDS))
+                set_sketches.append(_odd_sketch(shingles, SET_SKETCH_WORDS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_key", "bands", "sketch"],
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())),
+                 pa.array(set_sketches, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "bands", "sketch", "set_sketch"],
             )
 
     return docs.mapInArrow(sign, SIGNATURE_SCHEMA)
@@ -142,8 +154,18 @@ def most_differing_bits(percent: int) -> int:
     return math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-4 * differing / SKETCH_BITS)) + 10)
 
 
-def _differing(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+def _differing(column: str, words: int) -> Column:
+    return sum((F.bit_count(F.col(f"a_{column}")[i].bitwiseXOR(F.col(f"b_{column}")[i])) for i in range(words)), F.lit(0))
+
+
+def may_link(percent: int) -> Column:
+    """Whether the sketches and set sizes of ``a`` and ``b`` allow the similarity.
+
+    Sets that share ``percent`` of their union differ in at most
+    ``(100 - percent) / (100 + percent)`` of their summed sizes.
+    """
+    differing = (100 + percent) * _differing("set_sketch", SET_SKETCH_WORDS) <= (100 - percent) * (F.col("a_n_shingles") + F.col("b_n_shingles"))
+    return differing & (_differing("sketch", SKETCH_WORDS) <= most_differing_bits(percent))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -175,7 +197,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     members = distinct.select("doc_id", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = written(members.join(sizes, "bucket"))
-    sketches = written(distinct.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "sketch"))
+    sketches = written(distinct.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch", "set_sketch"))
     weights = written(members.groupBy("doc_id").agg(F.sum("size").alias("weight")))
     hubs = written(
         members.join(weights, "doc_id").groupBy("bucket")
@@ -187,8 +209,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         members.join(hubs, "bucket").groupBy(F.col("doc_id").alias("a")).agg(F.max("hub").alias("hub"))
         .select("a", F.col("hub.doc_id").alias("b")).where("a <> b")
     )
-    close = _differing("a_sketch", "b_sketch") <= most_differing_bits(percent)
-    left, right = (sketches.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"{x}_sketch")) for x in "ab")
+    close = may_link(percent)
+    left, right = (
+        sketches.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in ("n_shingles", "sketch", "set_sketch"))) for x in "ab"
+    )
     first_pairs = written(to_hub.join(left, "a").join(right, "b").where(close).select("a", "b"))
 
     # Members outside their hub's component against the rest of the bucket.
