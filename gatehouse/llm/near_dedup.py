@@ -39,7 +39,7 @@ BANDS, BAND_ROWS = 40, 5
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_WORDS = 8
 SKETCH_BITS = 64 * SKETCH_WORDS
-SET_SKETCH_WORDS = 16
+SET_SKETCH_WORDS = 32
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 WORDS_HELD = 500_000
 BLOCK = 4096
@@ -154,18 +154,19 @@ def most_differing_bits(percent: int) -> int:
     return math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-4 * differing / SKETCH_BITS)) + 10)
 
 
-def _differing(column: str, words: int) -> Column:
-    return sum((F.bit_count(F.col(f"a_{column}")[i].bitwiseXOR(F.col(f"b_{column}")[i])) for i in range(words)), F.lit(0))
-
-
 def may_link(percent: int) -> Column:
     """Whether the sketches and set sizes of ``a`` and ``b`` allow the similarity.
 
     Sets that share ``percent`` of their union differ in at most
     ``(100 - percent) / (100 + percent)`` of their summed sizes.
     """
-    differing = (100 + percent) * _differing("set_sketch", SET_SKETCH_WORDS) <= (100 - percent) * (F.col("a_n_shingles") + F.col("b_n_shingles"))
-    return differing & (_differing("sketch", SKETCH_WORDS) <= most_differing_bits(percent))
+    samples = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    # Written out like the other, this sum makes a method that is too long for the JVM to compile.
+    flips = F.zip_with("a_set_sketch", "b_set_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differing = F.aggregate(flips, F.lit(0), lambda total, n: total + n)
+    return (samples <= most_differing_bits(percent)) & (
+        (100 + percent) * differing <= (100 - percent) * (F.col("a_n_shingles") + F.col("b_n_shingles"))
+    )
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
