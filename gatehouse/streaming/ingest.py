@@ -65,9 +65,13 @@ class IngestLog:
 
 
 def manifest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The delivery manifest read as a file stream (new manifest files are new batches)."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/deliveries.parquet").schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", "deliveries*.parquet").parquet(tables_dir)
+    """The delivery manifest read as a file stream (new manifest files are new batches).
+
+    Every ``deliveries*.parquet`` is read, be it one file or a folder of part files.
+    """
+    folder = tables_dir.rstrip("/")
+    schema = spark.read.parquet(f"{folder}/deliveries.parquet").schema
+    return spark.readStream.schema(schema).parquet(f"{folder}/deliveries*.parquet")
 
 
 def run_ingest_stream(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:

@@ -1,16 +1,43 @@
 """Streams over the delivery manifest: results equal the batch jobs, and a restart repeats nothing."""
 
+import os
+
 from builder import LandingBuilder, clean_load
 
 from gatehouse.plans import queries as q
 from gatehouse.plans.warehouse import warehouse_dir
 from gatehouse.sinks.publish import Publisher
+from gatehouse.streaming.ingest import manifest_stream
 
 
 def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
+def test_manifest_is_a_file_or_a_folder(spark, scratch_dir):
+    manifest = spark.range(10).withColumnRenamed("id", "file_id")
+
+    def streamed(folder):
+        query = (
+            manifest_stream(spark, folder).writeStream.format("parquet").option("path", f"{folder}/seen")
+            .option("checkpointLocation", f"{folder}/_stream").trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+        return sorted(r.file_id for r in spark.read.parquet(f"{folder}/seen").collect())
+
+    parts = f"{scratch_dir}/parts"
+    manifest.repartition(3).write.parquet(f"{parts}/deliveries.parquet")
+    assert streamed(parts) == list(range(10))
+
+    single = f"{scratch_dir}/single"
+    os.mkdir(single)
+    manifest.toPandas().to_parquet(f"{single}/deliveries.parquet")
+    manifest.limit(0).toPandas().to_parquet(f"{single}/deliveries_empty.parquet")
+    assert streamed(single) == list(range(10))
+    spark.createDataFrame([(10,)], "file_id long").write.parquet(f"{single}/deliveries_later.parquet")
+    assert streamed(single) == list(range(11))
+
+
 def test_streams_match_batch_and_restart_cleanly(spark, data_dir, scratch_dir):
     b = LandingBuilder(data_dir)
     clean_load(b, 1, period=0)
