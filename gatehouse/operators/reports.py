@@ -193,22 +193,21 @@ def reconciliation_report(comparison: DataFrame) -> DataFrame:
     return comparison.select("load_id", "source", "plant", "sheet_total", "sor_total", "pct_diff", outcome.alias("outcome"))
 
 
-def gate_scorecard(decisions: DataFrame, violations: DataFrame) -> DataFrame:
-    """How the gate treated loads, per check: loads held naming it, loads where it was the
-    only check named, and (check '') loads published and held in all."""
-    per_load = violations.groupBy("load_id").agg(F.collect_set("check_name").alias("_checks"))
-    named = per_load.select("load_id", F.explode("_checks").alias("check_name"), (F.size("_checks") == 1).alias("_only"))
-    by_check = named.groupBy("check_name").agg(
-        F.count(F.lit(1)).alias("loads_held_naming"),
-        F.count(F.when(F.col("_only"), 1)).alias("loads_held_only_for"),
-    ).select("check_name", F.col("loads_held_naming").cast("bigint"), F.col("loads_held_only_for").cast("bigint"),
-             F.lit(None).cast("bigint").alias("loads_published"), F.lit(None).cast("bigint").alias("loads_held"))
-    totals = decisions.agg(
-        F.count(F.when(F.col("published"), 1)).cast("bigint").alias("loads_published"),
-        F.count(F.when(~F.col("published"), 1)).cast("bigint").alias("loads_held"),
-    ).select(F.lit("").alias("check_name"), F.lit(None).cast("bigint").alias("loads_held_naming"),
-             F.lit(None).cast("bigint").alias("loads_held_only_for"), "loads_published", "loads_held")
-    return by_check.unionByName(totals)
+def gate_scorecard(decisions: DataFrame, violations: DataFrame, seeded: DataFrame) -> DataFrame:
+    """Per defect type seeded into loads: loads gated, held, and caught, which is held with that check named.
+
+    ``seeded(load_id, defect_type)`` may repeat rows, and a load counts once
+    for each of its defects. Loads logged without a defect count as ``clean``;
+    those held among them were held wrongly or have a defect that was not logged.
+    """
+    labels = seeded.select("load_id", F.coalesce("defect_type", F.lit("clean")).alias("defect_type")).distinct()
+    named = violations.select("load_id", F.col("check_name").alias("defect_type"), F.lit(True).alias("_named")).distinct()
+    scored = labels.join(decisions.select("load_id", "published"), "load_id").join(named, ["load_id", "defect_type"], "left")
+    return scored.groupBy("defect_type").agg(
+        F.count(F.lit(1)).alias("n_loads"),
+        F.count(F.when(~F.col("published"), 1)).alias("n_held"),
+        F.count(F.when(~F.col("published") & F.col("_named"), 1)).alias("n_caught"),
+    )
 
 
 # DuckDB SQL over the same tables stating what delivery_completeness returns.

@@ -2,7 +2,7 @@
 
 ``tables_dir`` is a folder of Parquet tables: the landing tables
 (``deliveries``, ``sheet_cells``, ``sheet_merges``, ``landed_lines``,
-``api_pages``, ``mark_log``) and the contract tables (``source_specs``,
+``api_pages``, ``mark_log``, ``seeded_loads``) and the contract tables (``source_specs``,
 ``field_rules``, ``unit_factors``). Jobs that write (the gate, publishing,
 ledgers, exports, ingest) write under the warehouse folder of
 ``gatehouse.plans.warehouse``; the others are lazy DataFrames.
@@ -286,9 +286,9 @@ def current_loads(spark, tables_dir):
 
 
 def gate_scorecard(spark, tables_dir):
-    """Per check: loads held naming it and loads held for it alone; plus totals published and held."""
+    """Per seeded defect type, and for clean loads: loads gated, held, and caught by the check of that name."""
     g = run_gate(spark, tables_dir)
-    return RP.gate_scorecard(g.decisions, g.violations)
+    return RP.gate_scorecard(g.decisions, g.violations, _landing(spark, tables_dir).seeded_loads)
 
 
 # --- publishing ----------------------------------------------------------------------------------

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gatehouse.plans.contracts import Contracts, load_contracts
 
 LANDING_TABLES = (
-    "deliveries", "sheet_cells", "sheet_merges", "landed_lines", "api_pages", "mark_log",
+    "deliveries", "sheet_cells", "sheet_merges", "landed_lines", "api_pages", "mark_log", "seeded_loads",
     "source_specs", "field_rules", "unit_factors",
 )
 
@@ -62,6 +62,10 @@ class Landing:
     def mark_log(self) -> DataFrame:
         return self.read("mark_log")
 
+    @property
+    def seeded_loads(self) -> DataFrame:
+        return self.read("seeded_loads")
+
     @cached_property
     def contracts(self) -> Contracts:
         return load_contracts(self.read("source_specs"), self.read("field_rules"), self.read("unit_factors"))

@@ -38,6 +38,7 @@ SCHEMAS = {
         ("unit_code", pa.string()), ("source", pa.string()), ("watermark", pa.float64()), ("row_count", pa.int64()),
         ("content_hash", pa.string()), ("result", pa.string()), ("recorded_at", pa.timestamp("us")),
     ]),
+    "seeded_loads": pa.schema([("load_id", pa.int64()), ("defect_type", pa.string())]),
 }
 
 FORMATS = {

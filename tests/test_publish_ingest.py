@@ -43,6 +43,24 @@ def test_gate_publishes_clean_loads_and_holds_the_rest(spark, data_dir, scratch_
         spark.conf.unset("gatehouse.warehouse.dir")
 
 
+def test_scorecard_counts_seeded_defects(spark, data_dir, scratch_dir):
+    b = LandingBuilder(data_dir)
+    clean_load(b, 1, period=0)
+    clean_load(b, 2, period=1, bad_quantity="N/A")
+    clean_load(b, 3, period=2, bad_quantity="N/A")
+    # Load 2 has two defects, load 3 is logged as clean, and load 9 was never delivered.
+    for load_id, defect in [(1, None), (1, None), (2, "type_mismatch"), (2, "type_mismatch"), (2, "missing_tab"), (3, None), (9, "missing_tab")]:
+        b.rows["seeded_loads"].append(dict(load_id=load_id, defect_type=defect))
+    folder = b.write(f"{scratch_dir}/landing")
+    spark.conf.set("gatehouse.warehouse.dir", f"{scratch_dir}/warehouse")
+    try:
+        card = q.gate_scorecard(spark, folder)
+        assert card.columns == ["defect_type", "n_loads", "n_held", "n_caught"]
+        assert {tuple(r) for r in card.collect()} == {("clean", 2, 1, 0), ("type_mismatch", 1, 1, 1), ("missing_tab", 1, 1, 0)}
+    finally:
+        spark.conf.unset("gatehouse.warehouse.dir")
+
+
 def test_ingest_marks_follow_arrival_order(spark, data_dir, scratch_dir):
     import datetime as dt
 
