@@ -31,6 +31,7 @@ from gatehouse.llm.storage import written
 
 SEQUENCE_LENGTH = 1024
 END_OF_TEXT = 2
+SPECIAL_TOKEN = "<|endoftext|>"  # its id follows those of the vocabulary
 GROUPS = 1024
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, place long"
@@ -141,12 +142,13 @@ def cut_documents(docs: DataFrame, ranks_path: str, capacity: int, end_id: int)
     tokens = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, ranks_path))  # the vocabulary
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT.pattern, mergeable_ranks={t: i for i, t in enumerate(tokens.value)}, special_tokens={})
+        ranks = {t: i for i, t in enumerate(tokens.value)}
+        encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={SPECIAL_TOKEN: len(ranks)})
         task, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text), end_id], "<u4")
+                ids = np.array([*encoding.encode(text, allowed_special="all"), end_id], "<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):
@@ -169,8 +171,8 @@ def pack_documents(
     A document is its tokens and ``end_id``; a null or empty text is just
     that. Only documents longer than ``capacity`` are cut, into full pieces
     after a first one that may be shorter. Pieces lie in their sequence one
-    after the other from offset 0. Strings that look like special tokens are
-    ordinary text. Repeated rows are packed each; an empty table gives no rows.
+    after the other from offset 0. The string ``<|endoftext|>`` in a text is one
+    special token. Repeated rows are packed each; an empty table gives no rows.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
