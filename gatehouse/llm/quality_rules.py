@@ -1,7 +1,7 @@
 """Line-first cleaning of texts: rules judge single lines, then documents by what their lines lose.
 
-A line fails if it is mostly symbols, reads like navigation, holds a phrase of
-site boilerplate, or is a fragment without closing punctuation. Failing lines
+A line fails if it is mostly symbols, reads like navigation, is dense with
+phrases of site boilerplate, or is a fragment without closing punctuation. Failing lines
 are removed; a document that loses more than half of its words is rejected.
 Everything runs as built-in Spark expressions, one row at a time, so no text
 is shuffled.
@@ -22,6 +22,7 @@ MAX_REPEAT_PERCENT = 50
 MAX_REMOVED_PERCENT = 50
 MAX_SYMBOL_PERCENT = 10
 NAVIGATION_CHARS = 120
+BOILERPLATE_CHARS = 200  # a line fails with a phrase for every so many characters; an article may mention one
 
 CLOSING = r"[.!?:;,\x{2026}\x{3002}\x{FF01}\x{FF1F}][\p{Pe}\p{Pf}\x{22}']*\s*$"
 NAVIGATION = r"(\s[|\x{BB}\x{203A}>\x{B7}\x{2022}]\s.*){2}|(?i)^\s*(home|menu|next|previous|back to top|log ?in|sign ?(in|up)|read more|share this|skip to (main )?content)\b"
@@ -60,7 +61,9 @@ def line_fails(line: Column) -> Column:
         (100 * F.length(F.regexp_replace(line, SYMBOLS, "")) > MAX_SYMBOL_PERCENT * F.length(line))
         | ((F.length(line) <= NAVIGATION_CHARS) & line.rlike(NAVIGATION) & ~line.rlike(CLOSING))
         | (line.rlike(FRAGMENT) & ~line.rlike(CLOSING))
-        | bind(F.lower(line), lambda low: reduce(or_, (F.contains(low, F.lit(p)) for p in BOILERPLATE)))
+        | bind(F.lower(line), lambda low: reduce(or_, (F.contains(low, F.lit(p)) for p in BOILERPLATE)) & (
+            (F.length(low) <= BOILERPLATE_CHARS) | (BOILERPLATE_CHARS * F.regexp_count(low, F.lit("|".join(BOILERPLATE))) >= F.length(low))
+        ))
     )
 
 
