@@ -28,7 +28,7 @@ MAX_CELL_BITS = 29
 SEGMENT_BITS = 8
 FLUSH_ROWS = 4_000_000
 
-DIGEST_SCHEMA = "doc_id long, n_chars long, digest binary, hash long"
+DIGEST_SCHEMA = "doc_id long, n_chars long, text_hash long, digest binary, hash long"
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,16 +36,16 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests = [hashlib.sha256(t.translate(None, WHITE_SPACE)).digest() for t in batch.column("text").to_pylist()]
         hashes = np.frombuffer(b"".join(d[:8] for d in digests), "<i8")
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("n_chars"), pa.array(digests, pa.binary()), pa.array(hashes)],
-            ["doc_id", "n_chars", "digest", "hash"],
+            [*(batch.column(c) for c in ("doc_id", "n_chars", "text_hash")), pa.array(digests, pa.binary()), pa.array(hashes)],
+            ["doc_id", "n_chars", "text_hash", "digest", "hash"],
         )
 
 
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row its id, code points, and the SHA-256 of its text without ASCII white space; null counts as empty."""
+    """Per row its id, code points, a hash of its text, and the SHA-256 of that without ASCII white space; null counts as empty."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.length(text).cast("long").alias("n_chars"), text.cast("binary").alias("text")
+        F.col(id_col).cast("long").alias("doc_id"), F.length(text).cast("long").alias("n_chars"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text")
     ).mapInArrow(_digest, DIGEST_SCHEMA)
 
 
@@ -151,13 +151,22 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row keeps; of rows that repeat an id and a text, one stays."""
-    groups = written(duplicate_groups(docs))
-    repeated = written(groups.where("group_size > 1").select("doc_id", "kept").distinct())
-    alone = docs.join(repeated.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
-    kept = repeated.where("kept").select(F.col("doc_id").alias("_id"))
-    firsts = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["doc_id", "text"])
-    return alone.unionByName(firsts)
+    """``docs`` with one row of each group of equal texts, the one that ``duplicate_groups`` keeps.
+
+    Rows are told apart by id and text together, so a row whose id is null or
+    repeated only goes if its own text stays elsewhere.
+    """
+    rows = written(possibly_repeated(written(text_digests(docs)))).where("repeated")
+    groups = written(
+        rows.groupBy("digest")
+        .agg(F.max(F.struct("n_chars", (-F.col("doc_id")).alias("order"), "text_hash")).alias("best"), F.count("*").alias("group_size")).where("group_size > 1")
+    )
+    stays = F.col("doc_id").eqNullSafe(-F.col("best.order")) & (F.col("text_hash") == F.col("best.text_hash"))
+    repeated = written(rows.join(groups, "digest").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), stays.alias("_stays")).distinct())
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash"))
+    alone = docs.join(repeated, same, "left_anti")
+    firsts = docs.join(repeated.where("_stays"), same, "left_semi")
+    return alone.unionByName(firsts.withColumn("_text", F.coalesce("text", F.lit(""))).dropDuplicates(["doc_id", "_text"]).drop("_text"))
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

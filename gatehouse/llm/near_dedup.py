@@ -250,10 +250,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     )
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` plus ``_key``: the id, or a new one above all ids for each further text of a repeated id."""
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_hash"))
+    shared = written(texts.groupBy("_id").agg(F.min("_hash").alias("first"), F.max("_hash").alias("last")).where("first <> last"))
+    if shared.isEmpty():
+        return docs.withColumn("_key", F.col("doc_id").cast("long"))
+    above = texts.agg(F.max("_id")).first()[0] + 1
+    further = texts.join(shared, "_id").where("_hash <> first").select("_id", "_hash").distinct()
+    further = written(further.withColumn("_new", F.monotonically_increasing_id() + above))
+    keyed = docs.join(further, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    return keyed.withColumn("_key", F.coalesce("_new", F.col("doc_id").cast("long"))).drop("_id", "_hash", "_new")
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, that with the smallest id."""
-    dropped = written(near_duplicates(docs, words, percent).where("not kept").select("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each group of near duplicates, that with the smallest id.
+
+    Different texts under one id are documents of their own.
+    """
+    keyed = _with_keys(docs)
+    dropped = written(near_duplicates(keyed, words, percent, "_key").where("not kept").select(F.col("doc_id").alias("_key")))
+    return keyed.join(dropped, "_key", "left_anti").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
