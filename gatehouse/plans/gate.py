@@ -78,6 +78,9 @@ class Gate:
             return self.staging.staged(kinds)
         return self._staged.filter(F.col("source").isin(*[s.source for s in self._specs(*kinds)]))
 
+    def _unreadable_of(self, *kinds) -> DataFrame:
+        return self.staging.unreadable.filter(F.col("source").isin(*[s.source for s in self._specs(*kinds)]))
+
     # --- per-format validators -----------------------------------------------------------
 
     def validate_workbook(self) -> DataFrame:
@@ -98,7 +101,7 @@ class Gate:
         staged = self._staged_of(CSV, REST_API)
         return _union([
             C.violations(C.bad_headers(st.csv_headers), check=C.HEADER_MISALIGNED, tab=F.lit("")),
-            C.violations(st.json_unreadable, check=C.UNREADABLE_FILE, tab=F.lit("")),
+            C.violations(self._unreadable_of(CSV, REST_API), check=C.UNREADABLE_FILE, tab=F.lit(""), value=F.col("reason")),
             C.row_checks(staged, self.contracts, specs),
             C.duplicate_keys(staged, self.contracts, specs),
         ])
@@ -119,6 +122,7 @@ class Gate:
         specs = self._specs(DRIFTING_CSV)
         staged = self._staged_of(DRIFTING_CSV)
         return _union([
+            C.violations(self._unreadable_of(DRIFTING_CSV), check=C.UNREADABLE_FILE, tab=F.lit(""), value=F.col("reason")),
             C.header_drift(st.drifting_headers, st.drifting_spec()),
             C.row_checks(staged, self.contracts, specs),
             C.duplicate_keys(staged, self.contracts, specs),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "gatehouse.warehouse.dir"
 
@@ -47,3 +47,14 @@ def scratch_table_dir(spark: SparkSession) -> str:
     import uuid
 
     return f"{shared_base(spark).rstrip('/')}/gatehouse-stage/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh intermediate folder and read it back.
+
+    It is computed exactly once, and a lost executor costs no more than
+    reading the table again.
+    """
+    path = scratch_table_dir(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

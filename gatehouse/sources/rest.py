@@ -7,7 +7,8 @@ seconds; the pull fails after more than 10 consecutive 429s, on any other
 status, on a 200 body that does not parse, or when the recorded pages end
 before a page without a next cursor. The walk is expressed with running
 window aggregates over each pull's pages and one aggregate per pull, so every
-pull is replayed in parallel without Python.
+pull is replayed in parallel. Python only reads the bodies, so that numbers
+keep their text.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.plans.contracts import SourceSpec
+from gatehouse.sources.json_text import page_reader
 from gatehouse.sources.tables import Landing
-from gatehouse.sources.text import FILE_COLS, catalog_spec, record_schema
+from gatehouse.sources.text import FILE_COLS, catalog_spec
 
 MAX_RETRIES = 10
 BASE_DELAY_S = 0.01
@@ -43,13 +45,13 @@ class RestPulls:
         return self._pages
 
     def _walk(self) -> DataFrame:
-        schema = f"struct<records:array<{record_schema(self.spec)}>,next_cursor:bigint>"
         p = self.landing.api_pages.join(self.files.select("file_id"), "file_id", "left_semi")
         run = Window.partitionBy("file_id").orderBy("request_no").rowsBetween(Window.unboundedPreceding, 0)
         ok = F.col("http_status") == 200
         throttled = F.col("http_status") == 429
         p = (
-            p.withColumn("_body", F.when(ok, F.from_json("body", schema)))
+            p.withColumn("records", F.when(ok, page_reader(self.spec.expected_columns)("body")))
+            .withColumn("_next", F.when(ok & F.col("records").isNotNull(), F.get_json_object("body", "$.next_cursor")))
             .withColumn("_c429", F.sum(throttled.cast("int")).over(run))
             .withColumn("_c429_at_ok", F.max(F.when(ok, F.col("_c429"))).over(run))
             .withColumn("n", F.when(throttled, F.col("_c429") - F.coalesce(F.col("_c429_at_ok"), F.lit(0))))
@@ -59,9 +61,9 @@ class RestPulls:
             "file_id", "request_no", "http_status", "n",
             F.when(throttled & (F.col("n") <= MAX_RETRIES),
                    F.greatest(F.coalesce(F.col("retry_after_s"), F.lit(0.0)), backoff)).alias("sleep_s"),
-            F.col("_body")["records"].alias("records"),
-            (ok & F.col("_body")["records"].isNotNull() & F.col("_body")["next_cursor"].isNull()).alias("is_last"),
-            ((~ok & ~throttled) | (throttled & (F.col("n") > MAX_RETRIES)) | (ok & F.col("_body")["records"].isNull())).alias("is_fail"),
+            "records",
+            (ok & F.col("records").isNotNull() & F.col("_next").isNull()).alias("is_last"),
+            ((~ok & ~throttled) | (throttled & (F.col("n") > MAX_RETRIES)) | (ok & F.col("records").isNull())).alias("is_fail"),
         )
 
     def pulls(self) -> DataFrame:
@@ -116,7 +118,7 @@ class RestPulls:
             .select(
                 *FILE_COLS,
                 (F.col("_off") + F.col("_pos")).cast("bigint").alias("row_idx"),
-                *[F.col("_r")[c].alias(c) for c in cols],
+                *[F.col("_r")[i].alias(c) for i, c in enumerate(cols)],
             )
         )
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.plans.contracts import CSV, DRIFTING_CSV, FIXED_WIDTH, REST_API, WORKBOOK, Contracts, SourceSpec
+from gatehouse.sources.json_text import JSON, JSON_LINES
 from gatehouse.sources.rest import RestPulls
 from gatehouse.sources.tables import Landing
 from gatehouse.functions.values import CSV_NULL_TOKENS
@@ -27,12 +28,13 @@ from gatehouse.sources.text import (
     FILE_COLS,
     fixed_width_fields,
     header_and_records,
-    json_records_of,
-    parsed_json,
+    json_records,
     text_lines,
 )
 from gatehouse.sources.workbook import Workbooks, expected_columns, expected_tab, field_names, positions_by_name
 
+NO_HEADER = "has no header line"
+
 STAGED_COLS = ("load_id", "unit_code", "period", "file_id", "source", "tab", "row_idx", "vals", "present", "checked")
 
 
@@ -265,12 +267,15 @@ class Staging:
     @cached_property
     def _json(self) -> tuple[DataFrame, DataFrame]:
         spec = self.catalog_spec()
-        lines = self._lines_of(REST_API).filter(F.col("file_format") == "json")
-        return json_records_of(self._keep(parsed_json(lines, spec)), spec)
+        formats = (JSON, JSON_LINES)
+        return json_records(self._lines_of(REST_API).filter(F.col("file_format").isin(*formats)), self._files_of((REST_API,), formats), spec)
 
     @property
-    def json_unreadable(self) -> DataFrame:
-        return self._json[1]
+    def unreadable(self) -> DataFrame:
+        """Delivered text files that can't be read, with a ``reason``: JSON that isn't valid throughout, CSV without a header line."""
+        read = self.csv_headers.select("file_id").unionByName(self._drifting[0].select("file_id"))
+        no_header = self._files_of((CSV, DRIFTING_CSV)).join(read, "file_id", "left_anti")
+        return self._json[1].unionByName(no_header.select(*FILE_COLS, F.lit(NO_HEADER).alias("reason")))
 
     @cached_property
     def rest_records(self) -> DataFrame:

@@ -1,5 +1,5 @@
 """Readers for text files that landed as lines: CSV extracts, drifting vendor
-CSVs, pretty-printed JSON arrays and fixed-width claims files.
+CSVs, JSON files and fixed-width claims files.
 
 Every file is read under its own header: the header is each file's first
 non-empty line, found by a per-file aggregate, and records are split with a
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions.indexing import dense_index
 from gatehouse.functions.values import CSV_NULL_TOKENS, PLAIN_NUMBER, split_csv, strip_bom, strip_cr, strip_space
 from gatehouse.plans.contracts import CSV, DRIFTING_CSV, Contracts, SourceSpec
+from gatehouse.sources.json_text import JSON, JSON_LINES, NO_TEXT, read_elements
 from gatehouse.sources.tables import Landing
 
 FILE_COLS = ("file_id", "load_id", "unit_code", "period", "source")
@@ -139,51 +140,32 @@ def fixed_width_parse(landing: Landing) -> DataFrame:
     return fixed_width_fields(lines, spec, ["file_id", "load_id", "row_idx"], numbers_as_double=True)
 
 
-# --- JSON arrays ---------------------------------------------------------------------------
+# --- JSON ------------------------------------------------------------------------------------
 
 
-def record_schema(spec: SourceSpec) -> str:
-    """A struct of the source's expected columns, all read as text."""
-    return "struct<" + ",".join(f"`{c}`:string" for c in spec.expected_columns) + ">"
+def json_records(lines: DataFrame, files: DataFrame, spec: SourceSpec) -> tuple[DataFrame, DataFrame]:
+    """Records of JSON files on the source's expected columns, and the files that can't be read.
 
-
-def json_documents(lines: DataFrame) -> DataFrame:
-    """One row per JSON file: its kept lines joined in order into one document.
-
-    A JSON array is one document, so each file is parsed in one task; blank
-    lines are insignificant white space in JSON and are not needed.
+    ``lines`` are numbered lines, ``files`` the files they belong to with
+    ``FILE_COLS``; a file without lines can't be read either. The second table
+    is ``FILE_COLS`` and ``reason``.
     """
-    return lines.groupBy(*FILE_COLS).agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("row_idx", "line"))), lambda x: x["line"]),
-            "\n",
-        ).alias("doc")
+    elements, verdicts = read_elements(lines.select("file_id", "file_format", "row_idx", "line"), spec.expected_columns)
+    info = files.select(*FILE_COLS)
+    records = elements.join(info, "file_id").select(
+        *FILE_COLS, "row_idx", *[F.col("values")[i].alias(c) for i, c in enumerate(spec.expected_columns)]
     )
-
-
-def parsed_json(lines: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Each JSON file with its parsed array of records (null when the file is not one JSON array)."""
-    return json_documents(lines).select(*FILE_COLS, F.from_json("doc", f"array<{record_schema(spec)}>").alias("_arr"))
-
-
-def json_records_of(parsed: DataFrame, spec: SourceSpec) -> tuple[DataFrame, DataFrame]:
-    """Elements of each parsed JSON array, and the files that did not parse."""
-    unreadable = parsed.filter(F.col("_arr").isNull()).select(*FILE_COLS)
-    records = parsed.select(*FILE_COLS, F.posexplode("_arr").alias("row_idx", "_r")).select(
-        *FILE_COLS, F.col("row_idx").cast("bigint"), *[F.col("_r")[c].alias(c) for c in spec.expected_columns]
+    readable = verdicts.where("reason is null").select("file_id")
+    unreadable = info.join(readable, "file_id", "left_anti").join(verdicts, "file_id", "left").select(
+        *FILE_COLS, F.coalesce("reason", F.lit(NO_TEXT)).alias("reason")
     )
     return records, unreadable
 
 
-def json_records(landing: Landing, spec: SourceSpec, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Elements of each JSON array file, and the files that do not parse as one."""
-    files = files if files is not None else landing.files("json").filter(F.col("source") == spec.source)
-    return json_records_of(parsed_json(text_lines(landing, files), spec), spec)
-
-
 def json_scan(landing: Landing) -> DataFrame:
     spec = catalog_spec(landing.contracts)
-    records, _ = json_records(landing, spec)
+    files = landing.files(JSON, JSON_LINES).filter(F.col("source") == spec.source)
+    records, _ = json_records(text_lines(landing, files), files, spec)
     return records.select("file_id", "load_id", "row_idx", *spec.expected_columns)
 
 
