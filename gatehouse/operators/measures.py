@@ -9,6 +9,7 @@ the tab list so that a tab with a header and no rows gives 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +47,12 @@ BY_NAME = {m.name: m for m in MEASURES}
 
 RETURN_RATE = "return_rate_pct"
 
+
+def sources_of(name: str) -> list[str]:
+    """The workbook sources that a measure reads."""
+    return ["returns_register", "shipment_log"] if name == RETURN_RATE else [BY_NAME[name].source]
+
+
 # Reports: (report, label in the report, measure) in report order.
 REPORTS = (
     ("shipment_performance", "shipped_kg_total", "shipped_kg_total"),
@@ -155,6 +162,29 @@ def measure_disagreements(staged: DataFrame, tabs: DataFrame, contracts: Contrac
     )
 
 
+EQUAL_WITHIN = 1e-9  # two values closer than this part of the larger one count as equal
+
+
+def compare_measures(reports: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Where two measures of the reports disagree, per load and plant that has both.
+
+    ``reports`` comes from ``render_reports``. Measures are named
+    ``report.measure``, and an unknown name is an error.
+    """
+    names = {f"{report}.{label}" for report, label, _ in REPORTS}
+    if unknown := {m for pair in pairs for m in pair} - names:
+        raise ValueError(f"no such measure: {', '.join(sorted(unknown))}")
+    pair = F.explode(F.array(*[F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b")) for a, b in dict.fromkeys(pairs)]))
+    name = F.concat_ws(".", "report", "measure")
+    values = reports.select("load_id", "plant", name.alias("name"), "value").select("*", pair.alias("p")).select("*", "p.*")
+    both = values.groupBy("load_id", "plant", "measure_a", "measure_b").agg(
+        F.max(F.when(F.col("name") == F.col("measure_a"), F.col("value"))).alias("value_a"),
+        F.max(F.when(F.col("name") == F.col("measure_b"), F.col("value"))).alias("value_b"),
+    )
+    gap = F.col("value_a") - F.col("value_b")
+    return both.filter(F.abs(gap) > EQUAL_WITHIN * F.greatest(F.abs("value_a"), F.abs("value_b"))).withColumn("gap", gap)
+
+
 def distinct_orders_approx(staged: DataFrame, contracts: Contracts, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct Order IDs per business unit and plant over all loads (HyperLogLog++).
 

@@ -62,10 +62,10 @@ def load_arrivals(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def current_loads(decisions: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per unit and period with a published load: the current one (latest arrival, then
-    larger load_id), how many were published and the superseded ones."""
-    pub = decisions.filter("published").select("load_id").join(load_arrivals(deliveries), "load_id")
+def current_loads(published: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per unit and period of the loads in ``published(load_id)``: the current one (latest
+    arrival, then larger load_id), how many were published and the superseded ones."""
+    pub = published.select("load_id").join(load_arrivals(deliveries), "load_id")
     return pub.groupBy("unit_code", "period").agg(
         F.max(F.struct("last_arrival", "load_id")).alias("_cur"),
         F.count(F.lit(1)).alias("n_published"),
@@ -197,17 +197,22 @@ def gate_scorecard(decisions: DataFrame, violations: DataFrame, seeded: DataFram
     """Per defect type seeded into loads: loads gated, held, and caught, which is held with that check named.
 
     ``seeded(load_id, defect_type)`` may repeat rows, and a load counts once
-    for each of its defects. Loads logged without a defect count as ``clean``;
-    those held among them were held wrongly or have a defect that was not logged.
+    for each of its defects. Loads logged only without a defect count as
+    ``clean``, which always has a row; those held among them were held wrongly
+    or have a defect that was not logged.
     """
-    labels = seeded.select("load_id", F.coalesce("defect_type", F.lit("clean")).alias("defect_type")).distinct()
+    labels = seeded.groupBy("load_id").agg(F.array_distinct(F.collect_list("defect_type")).alias("_types")).select(
+        "load_id", F.explode(F.when(F.size("_types") > 0, F.col("_types")).otherwise(F.array(F.lit(None).cast("string")))).alias("defect_type")
+    )
     named = violations.select("load_id", F.col("check_name").alias("defect_type"), F.lit(True).alias("_named")).distinct()
     scored = labels.join(decisions.select("load_id", "published"), "load_id").join(named, ["load_id", "defect_type"], "left")
-    return scored.groupBy("defect_type").agg(
-        F.count(F.lit(1)).alias("n_loads"),
-        F.count(F.when(~F.col("published"), 1)).alias("n_held"),
-        F.count(F.when(~F.col("published") & F.col("_named"), 1)).alias("n_caught"),
-    )
+    counts = [
+        F.count("published").alias("n_loads"), F.count_if(~F.col("published")).alias("n_held"),
+        F.count_if(~F.col("published") & F.col("_named")).alias("n_caught"),
+    ]
+    defects = scored.filter(F.col("defect_type").isNotNull()).groupBy("defect_type").agg(*counts)
+    clean = scored.filter(F.col("defect_type").isNull()).agg(*counts).withColumn("defect_type", F.lit("clean"))
+    return defects.unionByName(clean)
 
 
 # DuckDB SQL over the same tables stating what delivery_completeness returns.

@@ -15,6 +15,8 @@ back, which cuts the lineage for every later step:
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -47,13 +49,14 @@ def violation_detail() -> F.Column:
 
 
 class Gate:
-    """Gate plan over the deliveries of a ``Landing`` (or any manifest it carries)."""
+    """Gate plan over the deliveries of a ``Landing`` (or any manifest it carries), or those of some ``sources``."""
 
-    def __init__(self, landing: Landing, staged: DataFrame | None = None, materialize: bool = True):
+    def __init__(self, landing: Landing, staged: DataFrame | None = None, sources: Sequence[str] | None = None):
         self.landing = landing
         self.contracts = landing.contracts
-        self.staging = Staging(landing, materialize=materialize)
+        self.staging = Staging(landing, materialize=True, sources=sources)
         self._staged = staged
+        self._by_kind: dict[tuple[str, ...], DataFrame] = {}
 
     @property
     def spark(self):
@@ -65,17 +68,19 @@ class Gate:
 
     @property
     def staged(self) -> DataFrame:
-        """Staged rows of every source (lazy unless supplied, e.g. read back from a table)."""
+        """Staged rows of every source, written once unless supplied."""
         if self._staged is None:
-            self._staged = self.staging.staged()
+            self._staged = self.staging._keep(self.staging.staged())
         return self._staged
 
     def _specs(self, *kinds):
         return self.contracts.of_kind(*kinds)
 
-    def _staged_of(self, *kinds) -> DataFrame:
+    def staged_of(self, *kinds) -> DataFrame:
         if self._staged is None:
-            return self.staging.staged(kinds)
+            if kinds not in self._by_kind:
+                self._by_kind[kinds] = self.staging._keep(self.staging.staged(kinds))
+            return self._by_kind[kinds]
         return self._staged.filter(F.col("source").isin(*[s.source for s in self._specs(*kinds)]))
 
     def _unreadable_of(self, *kinds) -> DataFrame:
@@ -87,7 +92,7 @@ class Gate:
         st = self.staging
         specs = self._specs(WORKBOOK)
         tabs = st.workbook_tabs
-        staged = self._staged_of(WORKBOOK)
+        staged = self.staged_of(WORKBOOK)
         return _union([
             C.missing_tabs(st._files_of((WORKBOOK,)), tabs, self.contracts),
             C.violations(C.bad_headers(tabs.filter("expected")), check=C.HEADER_MISALIGNED),
@@ -98,7 +103,7 @@ class Gate:
     def validate_flat(self) -> DataFrame:
         st = self.staging
         specs = self._specs(CSV, REST_API)
-        staged = self._staged_of(CSV, REST_API)
+        staged = self.staged_of(CSV, REST_API)
         return _union([
             C.violations(C.bad_headers(st.csv_headers), check=C.HEADER_MISALIGNED, tab=F.lit("")),
             C.violations(self._unreadable_of(CSV, REST_API), check=C.UNREADABLE_FILE, tab=F.lit(""), value=F.col("reason")),
@@ -112,7 +117,7 @@ class Gate:
         for spec in self._specs(FIXED_WIDTH):
             lines = st.claims_lines.filter(F.col("source") == spec.source)
             parts += [C.record_length(lines, spec), C.field_patterns(lines, spec)]
-        staged = self._staged_of(FIXED_WIDTH)
+        staged = self.staged_of(FIXED_WIDTH)
         specs = self._specs(FIXED_WIDTH)
         parts += [C.row_checks(staged, self.contracts, specs), C.duplicate_keys(staged, self.contracts, specs)]
         return _union(parts)
@@ -120,7 +125,7 @@ class Gate:
     def validate_drifting(self) -> DataFrame:
         st = self.staging
         specs = self._specs(DRIFTING_CSV)
-        staged = self._staged_of(DRIFTING_CSV)
+        staged = self.staged_of(DRIFTING_CSV)
         return _union([
             C.violations(self._unreadable_of(DRIFTING_CSV), check=C.UNREADABLE_FILE, tab=F.lit(""), value=F.col("reason")),
             C.header_drift(st.drifting_headers, st.drifting_spec()),
@@ -169,10 +174,10 @@ class Gate:
         return j.select("load_id", "source", "sor_source", eligible.alias("eligible"))
 
     def canonical_totals(self) -> DataFrame:
-        return R.canonical_totals(self._staged_of(WORKBOOK), self.staging.workbook_tabs, self.contracts)
+        return R.canonical_totals(self.staged_of(WORKBOOK), self.staging.workbook_tabs, self.contracts)
 
     def sor_totals(self) -> DataFrame:
-        return R.sor_totals(self._staged_of(CSV), self.contracts)
+        return R.sor_totals(self.staged_of(CSV), self.contracts)
 
     def reconciliation(self, eligible: DataFrame, how: str = "inner") -> DataFrame:
         ok = eligible.filter("eligible").select("load_id", "source")
@@ -199,41 +204,40 @@ class Gate:
     def decisions(self, violations: DataFrame) -> DataFrame:
         counts = violations.groupBy("load_id").agg(F.count(F.lit(1)).alias("_n"))
         return self.loads.join(counts, "load_id", "left").select(
-            "load_id", "unit_code", "period",
+            "load_id", "unit_code", "period", "n_sources",
             F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n_violations"),
-        ).withColumn("published", F.col("n_violations") == 0).select(
-            "load_id", "unit_code", "period", "published", "n_violations"
-        )
+        ).withColumn("published", F.col("n_violations") == 0)
 
 
 class GateRun:
-    """A gate run that writes ``staged``, ``violations`` and ``decisions`` under ``out_dir``."""
+    """A gate run that writes ``staged``, ``violations`` and ``decisions`` under ``out_dir``, in a folder of its own."""
 
     def __init__(self, landing: Landing, out_dir: str):
         self.landing = landing
-        self.out_dir = out_dir.rstrip("/")
+        self.out_dir = f"{out_dir.rstrip('/')}/{uuid.uuid4().hex}"
         self.spark = landing.spark
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
     def run(self) -> GateRun:
-        spark = self.spark
-        first = Gate(self.landing)
-        first.staged.write.mode("overwrite").partitionBy("source").parquet(self.path("staged"))
-        staged = spark.read.parquet(self.path("staged")).select(*STAGED_COLS)
-        gate = Gate(self.landing, staged=staged)
-        gate.staging = first.staging
-        gate.violations().write.mode("overwrite").parquet(self.path("violations"))
-        violations = spark.read.parquet(self.path("violations"))
-        gate.decisions(violations).write.mode("overwrite").parquet(self.path("decisions"))
-        self.gate = gate
+        staging = Staging(self.landing, materialize=True)
+        staging.staged().write.partitionBy("source").parquet(self.path("staged"))
+        self.gate = Gate(self.landing, staged=self.staged)
+        self.gate.staging = staging
+        self.gate.violations().write.parquet(self.path("violations"))
+        self.gate.decisions(self.violations).write.parquet(self.path("decisions"))
         return self
 
     @property
     def staged(self) -> DataFrame:
         return self.spark.read.parquet(self.path("staged")).select(*STAGED_COLS)
 
+    def published_files(self, source: str) -> DataFrame:
+        """The published loads that delivered a file of ``source``, with rows or without."""
+        files = self.gate.staging.files.filter(F.col("source") == source).select("load_id").distinct()
+        return files.join(self.decisions.filter("published").select("load_id"), "load_id", "left_semi")
+
     @property
     def violations(self) -> DataFrame:
         return self.spark.read.parquet(self.path("violations"))

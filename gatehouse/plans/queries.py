@@ -2,7 +2,7 @@
 
 ``tables_dir`` is a folder of Parquet tables: the landing tables
 (``deliveries``, ``sheet_cells``, ``sheet_merges``, ``landed_lines``,
-``api_pages``, ``mark_log``, ``seeded_loads``) and the contract tables (``source_specs``,
+``api_pages``, ``mark_log``, ``seeded_loads``, ``resent_files``) and the contract tables (``source_specs``,
 ``field_rules``, ``unit_factors``). Jobs that write (the gate, publishing,
 ledgers, exports, ingest) write under the warehouse folder of
 ``gatehouse.plans.warehouse``; the others are lazy DataFrames.
@@ -17,10 +17,15 @@ from gatehouse.operators import checks as C
 from gatehouse.operators import ingest as I
 from gatehouse.operators import measures as M
 from gatehouse.operators import reports as RP
+from gatehouse.operators import unreadable as U
+from gatehouse.operators.profile import field_profile as _field_profile
+from gatehouse.operators.reconcile import unit_normalize as _unit_normalize
+from gatehouse.plans import changes as CH
 from gatehouse.plans.contracts import CSV, DRIFTING_CSV, FIXED_WIDTH, REST_API, WORKBOOK
 from gatehouse.plans.gate import Gate, GateRun
 from gatehouse.plans.warehouse import warehouse_dir
 from gatehouse.sinks import exports as X
+from gatehouse.sinks.history import MeasureHistory
 from gatehouse.sinks.publish import Publisher, failing_check_list as _failing_check_list, route_summary, typed_rows
 from gatehouse.sources import rest as rest_source
 from gatehouse.sources import text as text_source
@@ -39,6 +44,12 @@ def _gate(spark, tables_dir) -> Gate:
     return Gate(_landing(spark, tables_dir))
 
 
+def _staging(spark, tables_dir, *kinds: str) -> Staging:
+    """Every delivered file of the sources of some kinds."""
+    landing = _landing(spark, tables_dir)
+    return Staging(landing, every_file=True, sources=[s.source for s in landing.contracts.of_kind(*kinds)])
+
+
 def run_gate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> GateRun:
     """Run the gate over all loads, writing staged rows, violations and decisions."""
     root = warehouse_dir(spark, tables_dir, out_dir)
@@ -95,7 +106,7 @@ def load_scan(spark, tables_dir):
 
 def alias_mapping(spark, tables_dir):
     """Per vendor directory file and contract field: the matching header position."""
-    st = Staging(_landing(spark, tables_dir), every_file=True)
+    st = _staging(spark, tables_dir, DRIFTING_CSV)
     spec = st.drifting_spec()
     h = st._drifting[0].withColumn("_pos", alias_positions(F.col("header"), spec))
     per_field = F.array(*[
@@ -144,12 +155,12 @@ def check_header(spark, tables_dir):
 
 def check_header_drift(spark, tables_dir):
     """Required vendor directory fields with neither name nor alias in a file's header."""
-    st = Staging(_landing(spark, tables_dir), every_file=True)
+    st = _staging(spark, tables_dir, DRIFTING_CSV)
     return C.header_drift(st.drifting_headers, st.drifting_spec()).select("load_id", "source", "field", "check_name")
 
 
 def _claims(spark, tables_dir):
-    st = Staging(_landing(spark, tables_dir), every_file=True)
+    st = _staging(spark, tables_dir, FIXED_WIDTH)
     spec = st.contracts.of_kind(FIXED_WIDTH)[0]
     return st.claims_lines.filter(F.col("source") == spec.source), spec
 
@@ -166,10 +177,10 @@ def check_field_pattern(spark, tables_dir):
     return C.field_patterns(lines, spec).select("load_id", "source", "row_idx", "field", "value", "check_name")
 
 
-def _row_check(spark, tables_dir, check: str, cols: tuple[str, ...]):
+def _row_check(spark, tables_dir, check: str, cols: tuple[str, ...], *kinds: str):
     g = _gate(spark, tables_dir)
-    specs = [g.contracts[s] for s in g.contracts.sources]
-    return C.row_checks(g.staged, g.contracts, specs, only=(check,)).select(*cols)
+    specs = g.contracts.of_kind(*kinds) if kinds else [g.contracts[s] for s in g.contracts.sources]
+    return C.row_checks(g.staged_of(*kinds) if kinds else g.staged, g.contracts, specs, only=(check,)).select(*cols)
 
 
 def check_null(spark, tables_dir):
@@ -189,7 +200,7 @@ def check_range(spark, tables_dir):
 
 def check_unit(spark, tables_dir):
     """Checked workbook rows whose unit is not one of the source's declared units."""
-    return _row_check(spark, tables_dir, C.UNEXPECTED_UNIT, ("load_id", "source", "tab", "row_idx", "field", "value", "check_name"))
+    return _row_check(spark, tables_dir, C.UNEXPECTED_UNIT, ("load_id", "source", "tab", "row_idx", "field", "value", "check_name"), WORKBOOK)
 
 
 def check_duplicate_key(spark, tables_dir):
@@ -226,16 +237,13 @@ def validate_drifting(spark, tables_dir):
 
 def unit_normalize(spark, tables_dir):
     """Every workbook measurement converted to its source's canonical unit."""
-    from gatehouse.operators.reconcile import unit_normalize as normalize
-
     g = _gate(spark, tables_dir)
-    return normalize(g.staged, g.contracts)
+    return _unit_normalize(g.staged_of(WORKBOOK), g.contracts)
 
 
 def canonical_totals(spark, tables_dir):
     """Converted totals per load, reconciled source and plant tab."""
-    t = _gate(spark, tables_dir).canonical_totals()
-    return t.select("load_id", "source", "plant", F.col("total_dec").cast("double").alias("total"), "n_summed")
+    return _gate(spark, tables_dir).canonical_totals().select("load_id", "source", "plant", "total", "n_summed")
 
 
 def reconcile_eligible(spark, tables_dir):
@@ -282,7 +290,7 @@ def hold_rate_by_unit(spark, tables_dir):
 def current_loads(spark, tables_dir):
     """Per unit and period: the published load readers should see, and the superseded ones."""
     g = run_gate(spark, tables_dir)
-    return RP.current_loads(g.decisions, _landing(spark, tables_dir).deliveries)
+    return RP.current_loads(g.decisions.filter("published"), _landing(spark, tables_dir).deliveries)
 
 
 def gate_scorecard(spark, tables_dir):
@@ -294,12 +302,14 @@ def gate_scorecard(spark, tables_dir):
 # --- publishing ----------------------------------------------------------------------------------
 
 
+def _publisher(spark, tables_dir) -> Publisher:
+    return Publisher(spark, f"{warehouse_dir(spark, tables_dir)}/lake", _landing(spark, tables_dir).contracts)
+
+
 def _publish(spark, tables_dir) -> tuple[GateRun, Publisher]:
     g = run_gate(spark, tables_dir)
-    root = warehouse_dir(spark, tables_dir)
-    pub = Publisher(spark, f"{root}/lake", g.gate.contracts)
-    pub.write_tables(g.staged, g.decisions)
-    pub.append_ledgers(g.decisions, g.violations, g.gate.staging.files)
+    pub = _publisher(spark, tables_dir)
+    pub.publish(g.staged, g.decisions, g.violations)
     return g, pub
 
 
@@ -327,6 +337,38 @@ def quarantine_ledger(spark, tables_dir):
     return pub.quarantine_ledger()
 
 
+def published_rows(spark, tables_dir, sources: list[str] | None = None, periods: list[int] | None = None):
+    """The published rows of every source as readers may see them, current loads marked."""
+    _, pub = _publish(spark, tables_dir)
+    return pub.published_rows(_landing(spark, tables_dir).deliveries, sources, periods)
+
+
+def published_kpi_history(spark, tables_dir):
+    """Plant measures from period to period over all business units, from current published loads."""
+    _, pub = _publish(spark, tables_dir)
+    history = MeasureHistory(pub)
+    history.refresh()
+    return history.measures(_landing(spark, tables_dir).deliveries)
+
+
+def accept_resends(spark, tables_dir):
+    """Loads gated anew with their latest readable re-sent rate catalog, and published if clean then."""
+    pub = _publisher(spark, tables_dir)
+    return CH.accept_resends(run_gate(spark, tables_dir), pub, pub.contracts.of_kind(REST_API)[0])
+
+
+# Looser reconciliation, and a cap on the length of a stop.
+PLANNED_CHANGES = {
+    "source_specs": [({"source": "shipment_log"}, {"tolerance_pct": 25.0}), ({"source": "returns_register"}, {"tolerance_pct": 25.0})],
+    "field_rules": [({"source": "downtime_log", "field": "Downtime: Duration"}, {"max_value": 100.0})],
+}
+
+
+def contract_change_impact(spark, tables_dir, changes: CH.Changes = PLANNED_CHANGES):
+    """Which decisions would flip if the contracts changed; nothing is published."""
+    return CH.change_impact(run_gate(spark, tables_dir), CH.changed_contracts(_landing(spark, tables_dir), changes))
+
+
 def _published_typed(spark, tables_dir, kind: str):
     g = run_gate(spark, tables_dir)
     rows = g.staged.join(g.decisions.filter("published").select("load_id"), "load_id", "left_semi")
@@ -353,7 +395,7 @@ def mapped_csv_export(spark, tables_dir, header: tuple[str, ...] = MAPPED_HEADER
     g, rows, specs = _published_typed(spark, tables_dir, DRIFTING_CSV)
     root = warehouse_dir(spark, tables_dir)
     spec = specs[0]
-    lines = X.mapped_csv_lines(typed_rows(rows, spec), spec, list(header))
+    lines = X.mapped_csv_lines(typed_rows(rows, spec), spec, list(header), g.published_files(spec.source))
     X.write_lines_per_load(lines, f"{root}/exports/{spec.source}_mapped", "line_no")
     return lines
 
@@ -365,25 +407,23 @@ def flat_export(spark, tables_dir):
     root = warehouse_dir(spark, tables_dir)
     parts = []
     for spec in c.of_kind(CSV):
-        lines = X.csv_extract_lines(typed_rows(rows, spec), spec).withColumn("source", F.lit(spec.source))
-        parts.append(lines)
+        parts.append(X.csv_extract_lines(typed_rows(rows, spec), spec, g.published_files(spec.source)).withColumn("source", F.lit(spec.source)))
     for spec in c.of_kind(REST_API):
         parts.append(X.json_lines(typed_rows(rows, spec), spec).withColumn("source", F.lit(spec.source)))
     lines = parts[0]
     for p in parts[1:]:
         lines = lines.unionByName(p)
     X.write_lines_per_load(lines, f"{root}/exports/flat", "line_no", extra_keys=("source",))
-    csv_sources = [s.source for s in c.of_kind(CSV)]
-    data = lines.filter(~(F.col("source").isin(*csv_sources) & (F.col("line_no") == 0)))
-    return data.groupBy("load_id", "source").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    is_header = F.col("source").isin(*[s.source for s in c.of_kind(CSV)]) & (F.col("line_no") == 0)
+    return lines.groupBy("load_id", "source").agg(F.count_if(~is_header).alias("n_rows"))
 
 
 # --- measures ------------------------------------------------------------------------------------
 
 
 def _measure(spark, tables_dir, name):
-    g = _gate(spark, tables_dir)
-    return M.measure(g._staged_of(WORKBOOK), g.staging.workbook_tabs, g.contracts, name)
+    g = Gate(_landing(spark, tables_dir), sources=M.sources_of(name))
+    return M.measure(g.staged_of(WORKBOOK), g.staging.workbook_tabs, g.contracts, name)
 
 
 def shipped_kg_total(spark, tables_dir):
@@ -434,19 +474,32 @@ def complaint_count_rows(spark, tables_dir):
 def render_reports(spark, tables_dir):
     """The four per-plant reports of every load as one long table."""
     g = _gate(spark, tables_dir)
-    return M.render_reports(g._staged_of(WORKBOOK), g.staging.workbook_tabs, g.contracts)
+    return M.render_reports(g.staged_of(WORKBOOK), g.staging.workbook_tabs, g.contracts)
 
 
 def measure_disagreements(spark, tables_dir):
     """Shipment tabs where the row count and the distinct Order ID count disagree."""
-    g = _gate(spark, tables_dir)
-    return M.measure_disagreements(g._staged_of(WORKBOOK), g.staging.workbook_tabs, g.contracts)
+    g = Gate(_landing(spark, tables_dir), sources=M.sources_of("shipment_count_distinct"))
+    return M.measure_disagreements(g.staged_of(WORKBOOK), g.staging.workbook_tabs, g.contracts)
+
+
+# One definition of a figure against another, and events against complaints.
+COMPARED_MEASURES = (
+    ("shipment_performance.shipments_this_period", "returns_and_quality.shipments_this_period"),
+    ("returns_and_quality.returns_this_period", "complaint_summary.complaints_this_period"),
+    ("downtime_and_reliability.downtime_events_this_period", "complaint_summary.complaints_this_period"),
+)
+
+
+def compare_measures(spark, tables_dir, pairs: tuple[tuple[str, str], ...] = COMPARED_MEASURES):
+    """Loads and plants where two measures of the reports disagree."""
+    return M.compare_measures(render_reports(spark, tables_dir), pairs)
 
 
 def distinct_orders_approx(spark, tables_dir):
     """Approximate distinct Order IDs per business unit and plant over all loads."""
-    g = _gate(spark, tables_dir)
-    return M.distinct_orders_approx(g._staged_of(WORKBOOK), g.contracts)
+    g = Gate(_landing(spark, tables_dir), sources=M.sources_of("shipment_count_distinct"))
+    return M.distinct_orders_approx(g.staged_of(WORKBOOK), g.contracts)
 
 
 # --- incremental ingest --------------------------------------------------------------------------
@@ -513,3 +566,14 @@ def redelivery_diff(spark, tables_dir):
     """Each corrected redelivery against the previous load of its unit and period, per source."""
     g = _gate(spark, tables_dir)
     return RP.redelivery_diff(g.staged, g.staging.files, g.landing.deliveries, g.contracts)
+
+
+def unreadable_file_report(spark, tables_dir):
+    """Delivered and re-sent files that could not be read at all, with the reason."""
+    return U.unreadable_files(_landing(spark, tables_dir))
+
+
+def field_profile(spark, tables_dir):
+    """Every contract field over all loads: missing and distinct values, and the spread of its numbers."""
+    g = _gate(spark, tables_dir)
+    return _field_profile(g.staged, g.contracts)

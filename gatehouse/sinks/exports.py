@@ -60,7 +60,22 @@ def write_lines_per_load(lines: DataFrame, path: str, order: str, extra_keys: tu
     )
 
 
-def mapped_csv_lines(typed: DataFrame, spec: SourceSpec, header: list[str]) -> DataFrame:
+def plain_text(value: Column, dtype: str) -> Column:
+    """A value as text; numbers are written without an exponent wherever a decimal can hold them."""
+    text = value.cast("string")
+    if dtype != "float":
+        return text
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(text.contains("E") & digits.isNotNull() & (digits.cast("double") == value), digits).otherwise(text)
+
+
+def with_header(rows: DataFrame, head_line: str, loads: DataFrame) -> DataFrame:
+    """Numbered lines under a header line for each of ``loads(load_id)``, also for those without rows."""
+    heads = loads.select("load_id", F.lit(0).cast("bigint").alias("line_no"), F.lit(head_line).alias("line"))
+    return heads.unionByName(rows)
+
+
+def mapped_csv_lines(typed: DataFrame, spec: SourceSpec, header: list[str], loads: DataFrame) -> DataFrame:
     """CSV lines under a requested header; names resolve by field name or alias, else empty."""
     by_name = {}
     for r in spec.fields:
@@ -73,25 +88,20 @@ def mapped_csv_lines(typed: DataFrame, spec: SourceSpec, header: list[str]) -> D
             cells.append(F.lit(""))
         else:
             v = F.col(f"`{r.name}`")
-            cells.append(csv_quote(v.cast("bigint").cast("string") if r.dtype == "int" else v.cast("string")))
+            cells.append(csv_quote(plain_text(v, r.dtype)))
     head_line = ",".join(
         ('"' + h.replace('"', '""') + '"') if any(ch in h for ch in ',"\r\n') else h for h in header
     )
     rows = typed.select("load_id", (F.col("row_idx") + 1).alias("line_no"), F.concat_ws(",", *cells).alias("line"))
-    heads = typed.select("load_id").distinct().select("load_id", F.lit(0).cast("bigint").alias("line_no"), F.lit(head_line).alias("line"))
-    return heads.unionByName(rows.select("load_id", F.col("line_no").cast("bigint"), "line"))
+    return with_header(rows, head_line, loads)
 
 
-def csv_extract_lines(typed: DataFrame, spec: SourceSpec) -> DataFrame:
+def csv_extract_lines(typed: DataFrame, spec: SourceSpec, loads: DataFrame) -> DataFrame:
     """SoR extract lines: the expected header, then one quoted-as-needed line per row."""
     head_line = ",".join(spec.expected_columns)
-    cells = []
-    for r in spec.fields:
-        v = F.col(f"`{r.name}`")
-        cells.append(csv_quote(v.cast("string")))
+    cells = [csv_quote(plain_text(F.col(f"`{r.name}`"), r.dtype)) for r in spec.fields]
     rows = typed.select("load_id", (F.col("row_idx") + 1).alias("line_no"), F.concat_ws(",", *cells).alias("line"))
-    heads = typed.select("load_id").distinct().select("load_id", F.lit(0).cast("bigint").alias("line_no"), F.lit(head_line).alias("line"))
-    return heads.unionByName(rows.select("load_id", F.col("line_no").cast("bigint"), "line"))
+    return with_header(rows, head_line, loads)
 
 
 def json_lines(typed: DataFrame, spec: SourceSpec) -> DataFrame:

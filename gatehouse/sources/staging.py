@@ -14,6 +14,7 @@ the row reaches row checks (its tab or file passed its header check).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -53,9 +54,9 @@ def chosen_files(landing: Landing) -> DataFrame:
 
 
 def loads(landing: Landing) -> DataFrame:
-    """One row per distinct load: ``load_id, unit_code, period``."""
+    """One row per distinct load: ``load_id, unit_code, period, n_sources``."""
     return landing.deliveries.groupBy("load_id").agg(
-        F.min("unit_code").alias("unit_code"), F.min("period").alias("period")
+        F.min("unit_code").alias("unit_code"), F.min("period").alias("period"), F.count_distinct("source").alias("n_sources")
     )
 
 
@@ -79,7 +80,7 @@ class Staging:
 
     By default one file is staged per load and source (``chosen_files``);
     with ``every_file=True`` every delivered file is read, as the scans and
-    file fingerprints need.
+    file fingerprints need. ``sources`` limits the files to some sources.
 
     With ``materialize=True`` each building block (files, tabs, rows, lines,
     pulls) is written once with a reliable ``checkpoint()`` into the session's
@@ -89,8 +90,9 @@ class Staging:
     executor never forces the readers to run again.
     """
 
-    def __init__(self, landing: Landing, every_file: bool = False, materialize: bool = False):
+    def __init__(self, landing: Landing, every_file: bool = False, materialize: bool = False, sources: Sequence[str] | None = None):
         self.landing = landing
+        self.sources = sources
         self.contracts: Contracts = landing.contracts
         self.every_file = every_file
         self.materialize = materialize
@@ -117,9 +119,8 @@ class Staging:
 
     @cached_property
     def files(self) -> DataFrame:
-        if self.every_file:
-            return self._keep(self.landing.files())
-        return self._keep(chosen_files(self.landing))
+        files = self.landing.files() if self.every_file else chosen_files(self.landing)
+        return self._keep(files if self.sources is None else files.filter(F.col("source").isin(*self.sources)))
 
     def _files_of(self, kinds: tuple[str, ...], formats: tuple[str, ...] | None = None) -> DataFrame:
         srcs = [s.source for s in self.contracts.of_kind(*kinds)]
@@ -130,12 +131,16 @@ class Staging:
 
     # --- workbooks -----------------------------------------------------------------------
 
+    @property
+    def _workbooks(self) -> Workbooks:
+        return Workbooks(self.landing, self._files_of((WORKBOOK,)), some=self.sources is not None or self.landing.manifest is not None)
+
     @cached_property
     def workbook_tabs(self) -> DataFrame:
         """Every tab of the staged workbooks with its header, whether it is
         expected, whether its header passed, and the contract-field positions."""
         c = self.contracts
-        tabs = Workbooks(self.landing, self._files_of((WORKBOOK,))).tabs()
+        tabs = self._workbooks.tabs()
         exp = expected_columns(c, (WORKBOOK,))
         return self._keep(tabs.select(
             *tabs.columns,
@@ -147,8 +152,7 @@ class Staging:
     @cached_property
     def workbook_rows(self) -> DataFrame:
         """Kept data rows of all tabs (expected or not) of the staged workbooks."""
-        wb = Workbooks(self.landing, self._files_of((WORKBOOK,)))
-        return self._keep(wb.rows(self.workbook_tabs))
+        return self._workbooks.rows(self.workbook_tabs)
 
     def workbook_staged(self) -> DataFrame:
         r = self.workbook_rows.filter("expected")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gatehouse.plans.contracts import Contracts, load_contracts
 
 LANDING_TABLES = (
-    "deliveries", "sheet_cells", "sheet_merges", "landed_lines", "api_pages", "mark_log", "seeded_loads",
+    "deliveries", "sheet_cells", "sheet_merges", "landed_lines", "api_pages", "mark_log", "seeded_loads", "resent_files",
     "source_specs", "field_rules", "unit_factors",
 )
 
@@ -66,6 +66,10 @@ class Landing:
     def seeded_loads(self) -> DataFrame:
         return self.read("seeded_loads")
 
+    @property
+    def resent_files(self) -> DataFrame:
+        return self.read("resent_files")
+
     @cached_property
     def contracts(self) -> Contracts:
         return load_contracts(self.read("source_specs"), self.read("field_rules"), self.read("unit_factors"))
@@ -73,6 +77,12 @@ class Landing:
     def with_manifest(self, manifest: DataFrame) -> Landing:
         return Landing(self.spark, self.tables_dir, manifest)
 
+    def with_contracts(self, contracts: Contracts) -> Landing:
+        """The same deliveries under other contracts."""
+        other = Landing(self.spark, self.tables_dir, self.manifest)
+        other.__dict__["contracts"] = contracts
+        return other
+
     def files(self, *formats: str) -> DataFrame:
         """Distinct delivered files of the given formats, with their load and source."""
         d = self.deliveries

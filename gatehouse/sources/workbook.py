@@ -59,18 +59,24 @@ class Workbooks:
     """Tabs and data rows of the given workbook files.
 
     ``files`` has one row per file with ``file_id, load_id, source`` (and may
-    carry more manifest columns); cells of other files are ignored.
+    carry more manifest columns); cells of other files are ignored, and with
+    ``some`` they are dropped before cells are grouped, which pays if ``files``
+    are only some of those delivered.
     """
 
-    def __init__(self, landing: Landing, files: DataFrame | None = None):
-        self.landing = landing
+    def __init__(self, landing: Landing, files: DataFrame | None = None, some: bool = False):
+        self.landing, self.some = landing, some
         self.files = (files if files is not None else landing.files("xlsx")).select(
             "file_id", "load_id", "unit_code", "period", "source"
         )
 
+    def _cells(self) -> DataFrame:
+        cells = self.landing.sheet_cells
+        return cells.join(self.files.select("file_id"), "file_id", "left_semi") if self.some else cells
+
     def tabs(self) -> DataFrame:
         """One row per file and tab with any cell: width ``w`` and ``header``."""
-        cells = self.landing.sheet_cells
+        cells = self._cells()
         entry = F.struct("col_num", "value")
         per_tab = cells.groupBy("file_id", "tab").agg(
             F.max("col_num").alias("w"),
@@ -101,7 +107,7 @@ class Workbooks:
         """
         tabs = tabs if tabs is not None else self.tabs()
         data = (
-            self.landing.sheet_cells.filter(F.col("row_num") >= DATA_START_ROW)
+            self._cells().filter(F.col("row_num") >= DATA_START_ROW)
             .withColumn(BLOCK_COL, block_of(F.col("row_num")))
             .repartition("file_id", "tab", BLOCK_COL)
             .groupBy("file_id", "tab", BLOCK_COL, F.col("row_num").alias("sheet_row"))

@@ -1,12 +1,11 @@
 """Incremental ingest against per-stream high-water marks, batch or streaming.
 
-``IngestLog`` keeps an append-only mark log under the warehouse folder: one
-state row per decided delivery, carrying the delivery's ``file_id``. A run
-decides only deliveries not yet in the log, starting from the mark that each
-stream has reached in this log, or else in the input mark log, and appends
-their rows. A rerun, or a restarted stream, therefore finds every
-delivery already decided and changes nothing; results are read back from the
-log.
+``IngestLog`` keeps an append-only mark log under the warehouse folder, with a
+row per decided delivery. Deliveries are decided in the order of their
+arrival. When one turns up after later ones of its stream were decided, those
+are decided again, and rows with a newer version are appended for the decisions
+that change. So batches in any order end in the same state, and a rerun or a
+restarted stream finds every delivery decided and changes nothing.
 """
 
 from __future__ import annotations
@@ -15,49 +14,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.operators import ingest as I
-from gatehouse.sinks.publish import read_or_empty
+from gatehouse.plans.warehouse import written
+from gatehouse.sinks.publish import new_version, read_or_empty
 from gatehouse.sources.staging import Staging
 from gatehouse.sources.tables import Landing
 
 LOG_SCHEMA = (
     "unit_code string, source string, watermark double, row_count bigint, content_hash string, result string, "
-    "recorded_at timestamp_ntz, file_id bigint, period bigint, arrived_at timestamp_ntz"
+    "recorded_at timestamp_ntz, file_id bigint, period bigint, arrived_at timestamp_ntz, staged_rows bigint, version bigint"
 )
-RESULT_COLS = ("file_id", "unit_code", "source", "period", "result", "rows_new", "mark_after", "content_hash")
+DECISION = ("result", "rows_new", "mark_after")
 
 
 class IngestLog:
     def __init__(self, spark: SparkSession, tables_dir: str, root: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
+        self.landing = Landing(spark, tables_dir)
         self.path = f"{root.rstrip('/')}/ingest/mark_log"
 
     def log(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, LOG_SCHEMA)
-
-    def state(self) -> DataFrame:
-        """The mark of every stream: the highest one this log has reached, else that of the input mark log.
-
-        Recording times are not compared between the two logs, as an input log may hold later ones.
-        """
-        stream = ["unit_code", "source"]
-        own = self.log().groupBy(*stream).agg(F.max("watermark").alias("mark"))
-        given = I.watermark_state(Landing(self.spark, self.tables_dir).mark_log).select(*stream, "mark")
-        return own.unionByName(given.join(own, stream, "left_anti"))
+        """The latest row of every delivery."""
+        rows = read_or_empty(self.landing.spark, self.path, LOG_SCHEMA)
+        latest = F.max_by(F.struct(*[c for c in rows.columns if c != "file_id"]), "version").alias("_r")
+        return rows.groupBy("file_id").agg(latest).select("file_id", "_r.*")
 
     def process(self, deliveries: DataFrame) -> None:
-        """Decide and log every delivery in ``deliveries`` that the log does not hold yet."""
-        new = deliveries.dropDuplicates().join(self.log().select("file_id"), "file_id", "left_anti")
-        st = Staging(Landing(self.spark, self.tables_dir, manifest=new), every_file=True)
-        decided = I.decide(
-            st.landing.deliveries, self.state(), st.file_row_counts(), st.content_fingerprint()
-        )
-        I.upsert_rows(decided, F.localtimestamp()).write.mode("append").parquet(self.path)
+        """Log every delivery in ``deliveries`` that the log does not hold yet, and decide its stream's later ones again."""
+        before = self.log()
+        new = written(deliveries.dropDuplicates().join(before.select("file_id"), "file_id", "left_anti"))
+        if new.isEmpty():
+            return
+        st = Staging(self.landing.with_manifest(new), every_file=True)
+        facts = ["file_id", "unit_code", "source", "period", "arrived_at", "staged_rows", "content_hash"]
+        read = new.join(st.file_row_counts(), "file_id", "left").join(st.content_fingerprint(), "file_id", "left").select(*facts)
+        streams = new.select("unit_code", "source").distinct()
+        known = before.join(streams, ["unit_code", "source"], "left_semi")
+        every = written(read.unionByName(known.select(*facts)))
+        decided = I.decide(every, I.watermark_state(self.landing.mark_log), every.select("file_id", "staged_rows"), every.select("file_id", "content_hash"))
+        old = known.select("file_id", *[F.col(c).alias(f"_{n}") for c, n in zip(("result", "row_count", "watermark"), DECISION)])
+        same = [F.col(n).eqNullSafe(F.col(f"_{n}")) for n in DECISION]
+        changed = decided.join(old, "file_id", "left").filter(F.col("_result").isNull() | ~(same[0] & same[1] & same[2]))
+        rows = I.upsert_rows(changed, F.localtimestamp()).join(every.select("file_id", "staged_rows"), "file_id").withColumn("version", F.lit(new_version()))
+        rows.write.mode("append").parquet(self.path)
 
     def results(self, deliveries: DataFrame) -> DataFrame:
-        """One row per delivered file: its logged decision."""
-        files = deliveries.select("file_id").distinct()
-        logged = self.log().dropDuplicates(["file_id"]).join(files, "file_id", "left_semi")
+        """One row per delivered file: its latest logged decision."""
+        logged = self.log().join(deliveries.select("file_id").distinct(), "file_id", "left_semi")
         return logged.select(
             "file_id", "unit_code", "source", "period", "result",
             F.col("row_count").alias("rows_new"), F.col("watermark").alias("mark_after"), "content_hash",

@@ -39,6 +39,10 @@ SCHEMAS = {
         ("content_hash", pa.string()), ("result", pa.string()), ("recorded_at", pa.timestamp("us")),
     ]),
     "seeded_loads": pa.schema([("load_id", pa.int64()), ("defect_type", pa.string())]),
+    "resent_files": pa.schema([
+        ("file_id", pa.int64()), ("load_id", pa.int64()), ("source", pa.string()), ("file_format", pa.string()),
+        ("path", pa.string()), ("resent_at", pa.timestamp("us")), ("content", pa.string()),
+    ]),
 }
 
 FORMATS = {
@@ -124,6 +128,12 @@ class LandingBuilder:
             result="ingested", recorded_at=recorded_at,
         ))
 
+    def resend(self, file_id: int, load_id: int, content: str | None, file_format: str = "json", at: dt.datetime = T0):
+        self.rows["resent_files"].append(dict(
+            file_id=file_id, load_id=load_id, source="vendor_rate_catalog", file_format=file_format, path=f"resent/{file_id}",
+            resent_at=at, content=content,
+        ))
+
     # --- output -----------------------------------------------------------------------------
 
     def write(self, folder: str) -> str:
