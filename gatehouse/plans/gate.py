@@ -5,8 +5,9 @@ loads at once. Every load is decided alone (all grouping is by ``load_id``),
 so the result does not depend on how many loads run together. The job count
 is fixed by the number of sources and tables, not by the number of loads.
 
-``Gate.run()`` writes three tables into the warehouse folder and reads them
-back, which cuts the lineage for every later step:
+``GateRun.run()`` writes three tables into the warehouse folder and reads them
+back, which cuts the lineage for every later step. Reports on the gate read the
+tables of the latest run over the same input.
 
 * ``staged``: the staged rows of all sources, partitioned by source;
 * ``violations``: one row per failing check, with a readable ``detail``;
@@ -15,6 +16,7 @@ back, which cuts the lineage for every later step:
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 from functools import cached_property
@@ -26,7 +28,9 @@ from gatehouse.operators import checks as C
 from gatehouse.operators import reconcile as R
 from gatehouse.plans.contracts import CSV, DRIFTING_CSV, FIXED_WIDTH, REST_API, WORKBOOK
 from gatehouse.sources.staging import STAGED_COLS, Staging, loads
-from gatehouse.sources.tables import Landing
+from gatehouse.sources.tables import Landing, read_or_empty
+
+FINISHED_SCHEMA = "inputs string, name string, at bigint"
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -210,25 +214,39 @@ class Gate:
 
 
 class GateRun:
-    """A gate run that writes ``staged``, ``violations`` and ``decisions`` under ``out_dir``, in a folder of its own."""
+    """A gate run and its tables ``staged``, ``violations`` and ``decisions``, in a folder of its own under ``out_dir``."""
 
-    def __init__(self, landing: Landing, out_dir: str):
+    def __init__(self, landing: Landing, out_dir: str, name: str | None = None):
         self.landing = landing
-        self.out_dir = f"{out_dir.rstrip('/')}/{uuid.uuid4().hex}"
+        self.out_dir = out_dir.rstrip("/")
+        self.name = name or uuid.uuid4().hex
         self.spark = landing.spark
 
-    def path(self, name: str) -> str:
-        return f"{self.out_dir}/{name}"
+    def path(self, table: str) -> str:
+        return f"{self.out_dir}/{self.name}/{table}"
 
     def run(self) -> GateRun:
+        inputs = self.landing.state()
         staging = Staging(self.landing, materialize=True)
         staging.staged().write.partitionBy("source").parquet(self.path("staged"))
-        self.gate = Gate(self.landing, staged=self.staged)
         self.gate.staging = staging
         self.gate.violations().write.parquet(self.path("violations"))
         self.gate.decisions(self.violations).write.parquet(self.path("decisions"))
+        done = self.spark.createDataFrame([(inputs, self.name, time.time_ns())], FINISHED_SCHEMA)
+        done.coalesce(1).write.mode("append").parquet(f"{self.out_dir}/finished")
         return self
 
+    @classmethod
+    def latest(cls, landing: Landing, out_dir: str) -> GateRun:
+        """The latest finished run over the tables as they are now, or a new one if there is none."""
+        finished = read_or_empty(landing.spark, f"{out_dir.rstrip('/')}/finished", FINISHED_SCHEMA)
+        last = finished.filter(F.col("inputs") == landing.state()).agg(F.max_by("name", "at")).first()[0]
+        return cls(landing, out_dir, last) if last else cls(landing, out_dir).run()
+
+    @cached_property
+    def gate(self) -> Gate:
+        return Gate(self.landing, staged=self.staged)
+
     @property
     def staged(self) -> DataFrame:
         return self.spark.read.parquet(self.path("staged")).select(*STAGED_COLS)

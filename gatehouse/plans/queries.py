@@ -52,8 +52,12 @@ def _staging(spark, tables_dir, *kinds: str) -> Staging:
 
 def run_gate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> GateRun:
     """Run the gate over all loads, writing staged rows, violations and decisions."""
-    root = warehouse_dir(spark, tables_dir, out_dir)
-    return GateRun(_landing(spark, tables_dir), f"{root}/gate").run()
+    return GateRun(_landing(spark, tables_dir), f"{warehouse_dir(spark, tables_dir, out_dir)}/gate").run()
+
+
+def latest_gate(spark: SparkSession, tables_dir: str) -> GateRun:
+    """The latest gate run over the tables as they are; the gate only runs if there is none."""
+    return GateRun.latest(_landing(spark, tables_dir), f"{warehouse_dir(spark, tables_dir)}/gate")
 
 
 # --- scans ---------------------------------------------------------------------------------------
@@ -272,30 +276,30 @@ def gate_decision(spark, tables_dir):
 
 def failing_check_list(spark, tables_dir):
     """For every held load: its failures as sorted check:source:detail strings, exactly counted."""
-    g = run_gate(spark, tables_dir)
+    g = latest_gate(spark, tables_dir)
     return _failing_check_list(g.violations, g.decisions)
 
 
 def violations_by_check(spark, tables_dir):
     """Violations counted by period, source and check over all loads."""
-    g = run_gate(spark, tables_dir)
+    g = latest_gate(spark, tables_dir)
     return RP.violations_by_check(g.violations, g.decisions)
 
 
 def hold_rate_by_unit(spark, tables_dir):
     """Per business unit: loads gated, loads held and the share held."""
-    return RP.hold_rate_by_unit(run_gate(spark, tables_dir).decisions)
+    return RP.hold_rate_by_unit(latest_gate(spark, tables_dir).decisions)
 
 
 def current_loads(spark, tables_dir):
     """Per unit and period: the published load readers should see, and the superseded ones."""
-    g = run_gate(spark, tables_dir)
+    g = latest_gate(spark, tables_dir)
     return RP.current_loads(g.decisions.filter("published"), _landing(spark, tables_dir).deliveries)
 
 
 def gate_scorecard(spark, tables_dir):
     """Per seeded defect type, and for clean loads: loads gated, held, and caught by the check of that name."""
-    g = run_gate(spark, tables_dir)
+    g = latest_gate(spark, tables_dir)
     return RP.gate_scorecard(g.decisions, g.violations, _landing(spark, tables_dir).seeded_loads)
 
 
@@ -306,8 +310,8 @@ def _publisher(spark, tables_dir) -> Publisher:
     return Publisher(spark, f"{warehouse_dir(spark, tables_dir)}/lake", _landing(spark, tables_dir).contracts)
 
 
-def _publish(spark, tables_dir) -> tuple[GateRun, Publisher]:
-    g = run_gate(spark, tables_dir)
+def _publish(spark, tables_dir, gate=latest_gate) -> tuple[GateRun, Publisher]:
+    g = gate(spark, tables_dir)
     pub = _publisher(spark, tables_dir)
     pub.publish(g.staged, g.decisions, g.violations)
     return g, pub
@@ -315,7 +319,7 @@ def _publish(spark, tables_dir) -> tuple[GateRun, Publisher]:
 
 def route_loads(spark, tables_dir):
     """Publish clean loads to per-source tables and ledger every load; a rerun is a no-op."""
-    g, _ = _publish(spark, tables_dir)
+    g, _ = _publish(spark, tables_dir, run_gate)
     return route_summary(g.staged, g.decisions)
 
 
@@ -354,7 +358,7 @@ def published_kpi_history(spark, tables_dir):
 def accept_resends(spark, tables_dir):
     """Loads gated anew with their latest readable re-sent rate catalog, and published if clean then."""
     pub = _publisher(spark, tables_dir)
-    return CH.accept_resends(run_gate(spark, tables_dir), pub, pub.contracts.of_kind(REST_API)[0])
+    return CH.accept_resends(latest_gate(spark, tables_dir), pub, pub.contracts.of_kind(REST_API)[0])
 
 
 # Looser reconciliation, and a cap on the length of a stop.
@@ -366,11 +370,11 @@ PLANNED_CHANGES = {
 
 def contract_change_impact(spark, tables_dir, changes: CH.Changes = PLANNED_CHANGES):
     """Which decisions would flip if the contracts changed; nothing is published."""
-    return CH.change_impact(run_gate(spark, tables_dir), CH.changed_contracts(_landing(spark, tables_dir), changes))
+    return CH.change_impact(latest_gate(spark, tables_dir), CH.changed_contracts(_landing(spark, tables_dir), changes))
 
 
 def _published_typed(spark, tables_dir, kind: str):
-    g = run_gate(spark, tables_dir)
+    g = latest_gate(spark, tables_dir)
     rows = g.staged.join(g.decisions.filter("published").select("load_id"), "load_id", "left_semi")
     return g, rows, g.gate.contracts.of_kind(kind)
 

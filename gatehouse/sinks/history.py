@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.measures import BY_NAME, REPORTS, RETURN_RATE
 from gatehouse.operators.reports import current_loads
-from gatehouse.sinks.publish import Publisher, read_or_empty
+from gatehouse.sinks.publish import Publisher
+from gatehouse.sources.tables import read_or_empty
 
 RETURNS, SHIPMENTS = "returns_this_period", "shipments_this_period"
 PARTS_SCHEMA = "load_id bigint, _version bigint, parts array<struct<measure:string,plant:string,value:double>>"

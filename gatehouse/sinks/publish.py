@@ -17,11 +17,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from gatehouse.functions.values import to_double
 from gatehouse.operators.reports import current_loads
 from gatehouse.plans.contracts import Contracts, SourceSpec
+from gatehouse.sources.tables import read_or_empty
 
 PUBLISHED_LEDGER = "published_loads"
 QUARANTINE_LEDGER = "quarantined_loads"
@@ -42,14 +42,6 @@ def table_path(root: str, source: str) -> str:
     return f"{root}/tables/{source}"
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one of ``schema`` if none was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def typed_rows(staged: DataFrame, spec: SourceSpec) -> DataFrame:
     """Staged rows of one source with each field cast to its contract dtype."""
     cols = []

@@ -7,11 +7,14 @@ so every job sees one row per delivered file.
 
 from __future__ import annotations
 
+import hashlib
+import time
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from gatehouse.plans.contracts import Contracts, load_contracts
 
@@ -21,6 +24,14 @@ LANDING_TABLES = (
 )
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one of ``schema`` if none was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 @dataclass
 class Landing:
     """Lazy access to the landing and contract tables of one folder.
@@ -74,6 +85,20 @@ class Landing:
     def contracts(self) -> Contracts:
         return load_contracts(self.read("source_specs"), self.read("field_rules"), self.read("unit_factors"))
 
+    def state(self) -> str:
+        """What the tables are like now: the files, bytes and time of change of each, as a digest.
+
+        A replaced manifest has a state of its own.
+        """
+        seen = [str(id(self.manifest)) + str(time.time_ns())] if self.manifest is not None else []
+        for name in LANDING_TABLES:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.tables_dir.rstrip('/')}/{name}.parquet")
+            store = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            if store.exists(path):
+                size = store.getContentSummary(path)
+                seen.append(f"{name} {size.getFileCount()} {size.getLength()} {store.getFileStatus(path).getModificationTime()}")
+        return hashlib.sha256("\n".join(seen).encode()).hexdigest()
+
     def with_manifest(self, manifest: DataFrame) -> Landing:
         return Landing(self.spark, self.tables_dir, manifest)
 

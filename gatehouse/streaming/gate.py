@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from gatehouse.plans.gate import GateRun
 from gatehouse.plans.warehouse import written
-from gatehouse.sinks.publish import REOPENED, Publisher, new_version, read_or_empty, route_summary
-from gatehouse.sources.tables import Landing
+from gatehouse.sinks.publish import REOPENED, Publisher, new_version, route_summary
+from gatehouse.sources.tables import Landing, read_or_empty
 from gatehouse.streaming.ingest import manifest_stream
 
 RESULT_SCHEMA = "load_id bigint, published boolean, rows_written bigint, sources_written bigint, n_files bigint, version bigint"

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators import ingest as I
 from gatehouse.plans.warehouse import written
-from gatehouse.sinks.publish import new_version, read_or_empty
+from gatehouse.sinks.publish import new_version
 from gatehouse.sources.staging import Staging
-from gatehouse.sources.tables import Landing
+from gatehouse.sources.tables import Landing, read_or_empty
 
 LOG_SCHEMA = (
     "unit_code string, source string, watermark double, row_count bigint, content_hash string, result string, "
