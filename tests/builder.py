@@ -83,6 +83,10 @@ class LandingBuilder:
         ))
         return fid
 
+    def undeliver(self, load_id: int, source: str) -> None:
+        """Take a file out of the manifest again, so that another can stand in its place."""
+        self.rows["deliveries"] = [d for d in self.rows["deliveries"] if (d["load_id"], d["source"]) != (load_id, source)]
+
     # --- file contents ----------------------------------------------------------------------
 
     def workbook(self, fid: int, tab: str, rows: list[list], header: tuple | None = None,

@@ -2,6 +2,7 @@
 
 from builder import LandingBuilder, clean_load
 
+from gatehouse.operators.reports import gate_scorecard
 from gatehouse.plans import queries as q
 
 
@@ -43,22 +44,17 @@ def test_gate_publishes_clean_loads_and_holds_the_rest(spark, data_dir, scratch_
         spark.conf.unset("gatehouse.warehouse.dir")
 
 
-def test_scorecard_counts_seeded_defects(spark, data_dir, scratch_dir):
-    b = LandingBuilder(data_dir)
-    clean_load(b, 1, period=0)
-    clean_load(b, 2, period=1, bad_quantity="N/A")
-    clean_load(b, 3, period=2, bad_quantity="N/A")
-    # Load 2 has two defects, load 3 is logged as clean, and load 9 was never delivered.
-    for load_id, defect in [(1, None), (1, None), (2, "type_mismatch"), (2, "type_mismatch"), (2, "missing_tab"), (3, None), (9, "missing_tab")]:
-        b.rows["seeded_loads"].append(dict(load_id=load_id, defect_type=defect))
-    folder = b.write(f"{scratch_dir}/landing")
-    spark.conf.set("gatehouse.warehouse.dir", f"{scratch_dir}/warehouse")
-    try:
-        card = q.gate_scorecard(spark, folder)
-        assert card.columns == ["defect_type", "n_loads", "n_held", "n_caught"]
-        assert {tuple(r) for r in card.collect()} == {("clean", 2, 1, 0), ("type_mismatch", 1, 1, 1), ("missing_tab", 1, 1, 0)}
-    finally:
-        spark.conf.unset("gatehouse.warehouse.dir")
+def test_scorecard_counts_seeded_defects(spark):
+    decisions = spark.createDataFrame([(1, True), (2, False), (3, False), (4, False)], "load_id long, published boolean")
+    violations = spark.createDataFrame([(2, "type_mismatch"), (2, "type_mismatch"), (3, "type_mismatch"), (4, "null")], "load_id long, check_name string")
+
+    def card(rows):
+        return {tuple(r) for r in gate_scorecard(decisions, violations, spark.createDataFrame(rows, "load_id long, defect_type string")).select("defect_type", "n_loads", "n_held", "n_caught").collect()}
+
+    # Load 2 has two defects, load 3 is logged as clean, load 4 with a defect and as clean, and load 9 was never delivered.
+    rows = [(1, None), (1, None), (2, "type_mismatch"), (2, "type_mismatch"), (2, "missing_tab"), (3, None), (4, None), (4, "type_mismatch"), (9, "missing_tab")]
+    assert card(rows) == {("clean", 2, 1, 0), ("type_mismatch", 2, 2, 1), ("missing_tab", 1, 1, 0)}
+    assert card([(2, "type_mismatch")]) == {("clean", 0, 0, 0), ("type_mismatch", 1, 1, 1)}
 
 
 def test_ingest_marks_follow_arrival_order(spark, data_dir, scratch_dir):
