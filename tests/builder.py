@@ -143,12 +143,18 @@ class LandingBuilder:
     def write(self, folder: str) -> str:
         os.makedirs(folder, exist_ok=True)
         for name, schema in SCHEMAS.items():
-            table = pa.Table.from_pylist(self.rows[name], schema=schema)
-            pq.write_table(table, f"{folder}/{name}.parquet")
+            os.makedirs(f"{folder}/{name}.parquet", exist_ok=True)
+            self.write_part(folder, name, self.rows[name])
         for name in CONTRACT_TABLES:
             pq.write_table(pq.read_table(f"{self.data_dir}/sf0.001/{name}.parquet"), f"{folder}/{name}.parquet")
         return folder
 
+    @staticmethod
+    def write_part(folder: str, name: str, rows: list[dict]) -> None:
+        """One more file of a table, which is a folder."""
+        parts = f"{folder}/{name}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, schema=SCHEMAS[name]), f"{parts}/part-{len(os.listdir(parts))}.parquet")
+
 
 def clean_load(b: LandingBuilder, load_id: int, period: int = 0, unit: str = "BU000100", bad_quantity: str | None = None,
                day: int = 0) -> None:

@@ -97,3 +97,23 @@ def test_later_times_in_the_given_mark_log_do_not_bring_back_old_marks(spark, da
         log.process(files.where(f"period = {cycle}"))
     got = {r.period: (r.result, r.mark_after) for r in log.results(files).collect()}
     assert got == {7: ("ingested", 7.0), 5: ("no-op", 7.0)}
+
+
+def test_an_early_arrival_that_comes_late_changes_later_decisions(spark, data_dir, scratch_dir):
+    import datetime as dt
+
+    from gatehouse.sources.tables import Landing
+    from gatehouse.streaming.ingest import IngestLog
+
+    b = LandingBuilder(data_dir)
+    for i, cycle in enumerate([7, 5, 8]):
+        fid = b.deliver(100 + i, "vendor_claims_extract", period=cycle, arrived=dt.datetime(2010, 6, 1 + i))
+        b.lines(fid, [f"CLM-00000{i}V00001IT0000012345AP{cycle:04d}"])
+    folder = b.write(f"{scratch_dir}/landing")
+    log = IngestLog(spark, folder, f"{scratch_dir}/warehouse")
+    files = Landing(spark, folder).deliveries
+    log.process(files.where("period <> 7"))
+    assert {r.period: (r.result, r.rows_new, r.mark_after) for r in log.results(files).collect()} == {5: ("ingested", 1, 5.0), 8: ("ingested", 1, 8.0)}
+    log.process(files)
+    assert {r.period: (r.result, r.rows_new, r.mark_after) for r in log.results(files).collect()} == {7: ("ingested", 1, 7.0), 5: ("no-op", 0, 7.0), 8: ("ingested", 1, 8.0)}
+    assert log.landing.spark.read.parquet(log.path).count() == 4

@@ -7,6 +7,7 @@ from builder import LandingBuilder, clean_load
 from gatehouse.plans import queries as q
 from gatehouse.plans.warehouse import warehouse_dir
 from gatehouse.sinks.publish import Publisher
+from gatehouse.sources.tables import Landing
 from gatehouse.streaming.ingest import manifest_stream
 
 
@@ -38,27 +39,46 @@ def test_manifest_is_a_file_or_a_folder(spark, scratch_dir):
     assert streamed(single) == list(range(11))
 
 
-def test_streams_match_batch_and_restart_cleanly(spark, data_dir, scratch_dir):
+INGESTED = ["file_id", "result", "rows_new", "mark_after", "content_hash"]
+ROUTED = ["load_id", "published", "rows_written", "sources_written"]
+
+
+def test_streams_end_like_the_batch_jobs(spark, data_dir, scratch_dir):
+    """Files come out of order, and the first run ends between two files of a load."""
     b = LandingBuilder(data_dir)
     clean_load(b, 1, period=0)
     clean_load(b, 2, period=1, bad_quantity="-999", day=31)
+    clean_load(b, 3, period=2, day=62)
+    files, b.rows["deliveries"] = b.rows["deliveries"], []
     folder = b.write(f"{scratch_dir}/landing")
-    spark.conf.set("gatehouse.warehouse.dir", f"{scratch_dir}/warehouse")
-    try:
-        cols = ["file_id", "result", "rows_new", "mark_after", "content_hash"]
-        first = _rows(q.ingest_stream(spark, folder), cols)
-        again = _rows(q.ingest_stream(spark, folder), cols)
-        batch = _rows(q.incremental_ingest(spark, folder), cols)
-        assert first == again == batch
-        assert len(first) == 18
-
-        route_cols = ["load_id", "published", "rows_written", "sources_written"]
-        streamed = _rows(q.gate_stream(spark, folder), route_cols)
-        assert streamed == [(1, True, 28, 9), (2, False, 0, 0)]
-        assert _rows(q.gate_stream(spark, folder), route_cols) == streamed
-        root = warehouse_dir(spark, folder)
-        pub = Publisher(spark, f"{root}/gate_stream/lake", None)
-        assert [r.load_id for r in pub.published_ledger().collect()] == [1]
-        assert [r.load_id for r in pub.quarantine_ledger().collect()] == [2]
-    finally:
-        spark.conf.unset("gatehouse.warehouse.dir")
+    later = [f for f in files if f["load_id"] == 2 or (f["load_id"] == 3 and f["source"] in ("shipment_log", "vendor_claims_extract"))]
+    early = [f for f in files if f not in later]
+
+    def run(job, cols, warehouse):
+        spark.conf.set("gatehouse.warehouse.dir", f"{scratch_dir}/{warehouse}")
+        try:
+            return _rows(job(spark, folder), cols)
+        finally:
+            spark.conf.unset("gatehouse.warehouse.dir")
+
+    b.write_part(folder, "deliveries", early[:7] + early[:2])
+    b.write_part(folder, "deliveries", early[7:])
+    assert [r[:2] for r in run(q.gate_stream, ROUTED, "stream")] == [(1, True), (3, False)]
+    assert {r[1] for r in run(q.ingest_stream, INGESTED, "stream")} == {"ingested"}
+    b.write_part(folder, "deliveries", later)
+    routed = run(q.gate_stream, ROUTED, "stream")
+    assert routed == run(q.route_loads, ROUTED, "batch") == [(1, True, 28, 9), (2, False, 0, 0), (3, True, 28, 9)]
+    assert run(q.gate_stream, ROUTED, "stream") == routed
+
+    lakes = []
+    for warehouse, lake in (("stream", "gate_stream/lake"), ("batch", "lake")):
+        spark.conf.set("gatehouse.warehouse.dir", f"{scratch_dir}/{warehouse}")
+        pub = Publisher(spark, f"{warehouse_dir(spark, folder)}/{lake}", Landing(spark, folder).contracts)
+        lakes.append([_rows(pub.table_counts(), ["source", "period", "load_id", "n_rows"]), _rows(pub.published_ledger(), ["load_id", "month", "n_sources"]),
+                      _rows(pub.quarantine_ledger(), ["load_id", "month", "checks", "failing_checks"])])
+    spark.conf.unset("gatehouse.warehouse.dir")
+    assert lakes[0] == lakes[1] and len(lakes[0][0]) == 18 and len(lakes[0][2]) == 1
+
+    streamed = run(q.ingest_stream, INGESTED, "stream")
+    assert streamed == run(q.incremental_ingest, INGESTED, "batch") and len(streamed) == 27
+    assert run(q.ingest_stream, INGESTED, "stream") == streamed
