@@ -7,60 +7,42 @@ from gatehouse.plans.gate import Gate
 from gatehouse.plans import queries as q
 from gatehouse.sources.tables import Landing
 
-BASE = [["A-1", "IT", "0", "10.0", "kg"], ["A-2", "IT", "0", "5.0", "lb"]]
+GOOD = [["S 1", "NL", "17", "0", "kg"], ["s 1", "NL", "17", "100000", "kg"]]
 
 
-def _gate(spark, data_dir, scratch_dir, rows, **kw):
+def _checks(spark, data_dir, scratch_dir, rows):
     b = LandingBuilder(data_dir)
-    fid = b.deliver(1, "shipment_log")
-    b.workbook(fid, "IT", rows, **kw)
-    folder = b.write(f"{scratch_dir}/landing")
-    return Gate(Landing(spark, folder)), folder
-
-
-def _checks(spark, data_dir, scratch_dir, rows, **kw):
-    g, _ = _gate(spark, data_dir, scratch_dir, rows, **kw)
-    got = g.validate_workbook().filter("check_name != 'missing_required_tab'").collect()
+    b.workbook(b.deliver(1, "shipment_log"), "IT", rows)
+    got = Gate(Landing(spark, b.write(f"{scratch_dir}/landing"))).validate_workbook().filter("check_name != 'missing_required_tab'").collect()
     return sorted((r.check_name, r.row_idx, r.field, r.value) for r in got)
 
 
-def test_clean_sheet_has_no_violations(spark, data_dir, scratch_dir):
-    assert _checks(spark, data_dir, scratch_dir, BASE) == []
-
-
-def test_swapped_header_is_one_violation(spark, data_dir, scratch_dir):
-    header = ("Order ID", "Plant", "Month", "Shipment", "Unit", "Quantity")
-    got = _checks(spark, data_dir, scratch_dir, BASE, header=header)
-    assert got == [(C.HEADER_MISALIGNED, None, None, None)]
-
-
-def test_null_plant(spark, data_dir, scratch_dir):
-    rows = [["A-1", None, "0", "10.0", "kg"], BASE[1]]
-    assert _checks(spark, data_dir, scratch_dir, rows) == [(C.NULL_REQUIRED, 0, "Plant", None)]
-
-
-def test_text_quantity_is_type_mismatch_only(spark, data_dir, scratch_dir):
-    rows = [["A-1", "IT", "0", "N/A", "kg"], BASE[1]]
-    assert _checks(spark, data_dir, scratch_dir, rows) == [(C.TYPE_MISMATCH, 0, "Shipment: Quantity", "N/A")]
-
-
-def test_negative_quantity_is_out_of_range(spark, data_dir, scratch_dir):
-    rows = [["A-1", "IT", "0", "-5", "kg"], BASE[1]]
-    assert _checks(spark, data_dir, scratch_dir, rows) == [(C.OUT_OF_RANGE, 0, "Shipment: Quantity", "-5")]
-
-
-def test_unknown_unit(spark, data_dir, scratch_dir):
-    rows = [["A-1", "IT", "0", "10.0", "grams"], BASE[1]]
-    assert _checks(spark, data_dir, scratch_dir, rows) == [(C.UNEXPECTED_UNIT, 0, "Shipment: Unit", "grams")]
-
-
-def test_duplicate_key_flags_both_rows(spark, data_dir, scratch_dir):
-    rows = [BASE[0], ["A-1", "IT", "0", "5.0", "lb"]]
-    assert _checks(spark, data_dir, scratch_dir, rows) == [(C.DUPLICATE_KEY, 0, None, None), (C.DUPLICATE_KEY, 1, None, None)]
+def test_every_check_on_one_workbook(spark, data_dir, scratch_dir):
+    b = LandingBuilder(data_dir)
+    fid = b.deliver(3, "returns_register")
+    volume, month = "Return: Volume", "Month"
+    b.workbook(fid, "IT", [
+        ["R1", "IT", "239", "50000000", "mL"],    # both at their upper bound
+        ["R1 ", "it", "0", "0", "L"],             # a trailing space makes another key, and any plant will do
+        ["R2", "\u00a0", "240", "50000001", "mL"],
+        ["R2", "NL", "-1", "12.5kg", "ML"],
+        [None, "IT", "1", "1", "L"],
+        [None, "IT", "1", "1", "L"],
+    ], source="returns_register")
+    b.workbook(fid, "NL", [["R1", None, "x", "y", "z"]], header=("Return ID", "Plant", "month", "Return", "Volume", "Unit"))
+    b.workbook(fid, "sg", [["R1", None, "x", "y", "z"]], source="returns_register")
+    got = Gate(Landing(spark, b.write(f"{scratch_dir}/landing"))).validate_workbook().collect()
+    assert sorted(((r.tab, r.row_idx, r.check_name, r.field, r.value) for r in got), key=str) == sorted([
+        ("IT", 2, C.NULL_REQUIRED, "Plant", None), ("IT", 2, C.OUT_OF_RANGE, month, "240"), ("IT", 2, C.OUT_OF_RANGE, volume, "50000001"),
+        ("IT", 3, C.OUT_OF_RANGE, month, "-1"), ("IT", 3, C.TYPE_MISMATCH, volume, "12.5kg"), ("IT", 3, C.UNEXPECTED_UNIT, "Return: Unit", "ML"),
+        ("IT", 4, C.NULL_REQUIRED, "Return ID", None), ("IT", 5, C.NULL_REQUIRED, "Return ID", None),
+        *[("IT", i, C.DUPLICATE_KEY, None, None) for i in (2, 3, 4, 5)],
+        ("NL", None, C.HEADER_MISALIGNED, None, None), ("SG", None, C.MISSING_REQUIRED_TAB, None, None),
+    ], key=str)
 
 
 def test_null_unit_fails_null_and_unit(spark, data_dir, scratch_dir):
-    rows = [["A-1", "IT", "0", "10.0", None], BASE[1]]
+    rows = [["S 0", "NL", "17", "3", None], *GOOD]
     assert _checks(spark, data_dir, scratch_dir, rows) == [
         (C.NULL_REQUIRED, 0, "Shipment: Unit", None), (C.UNEXPECTED_UNIT, 0, "Shipment: Unit", None)
     ]
@@ -92,11 +74,11 @@ def test_blank_rows_are_dropped_and_rows_renumbered(spark, data_dir, scratch_dir
     b = LandingBuilder(data_dir)
     fid = b.deliver(7, "shipment_log")
     # A spacer row of empty strings at sheet row 4, a gap at row 5, and a whitespace-only ID at row 7.
-    b.workbook(fid, "IT", [BASE[0], ["", "", "", "", ""], None, BASE[1], ["  ", "IT", "0", "1", "kg"]])
+    b.workbook(fid, "IT", [GOOD[0], ["", "", "", "", ""], None, GOOD[1], ["  ", "IT", "0", "1", "kg"]])
     b.workbook(fid, "NL", [], merges=((1, 1, 2, 1), (1, 2, 2, 2), (1, 3, 2, 3)))
     folder = b.write(f"{scratch_dir}/landing")
     rows = q.workbook_scan(spark, folder).orderBy("tab", "row_idx").collect()
-    assert [(r.tab, r.sheet_row, r.row_idx, r.cells[0]) for r in rows] == [("IT", 3, 0, "A-1"), ("IT", 6, 1, "A-2"), ("IT", 7, 2, "  ")]
+    assert [(r.tab, r.sheet_row, r.row_idx, r.cells[0]) for r in rows] == [("IT", 3, 0, "S 1"), ("IT", 6, 1, "s 1"), ("IT", 7, 2, "  ")]
     headers = {r.tab: r.header for r in q.merged_header(spark, folder).collect()}
     assert headers["IT"] == ["Order ID", "Plant", "Month", "Shipment: Quantity", "Shipment: Unit"]
     # Without the D1:E1 merge the sub-columns fall back to their own labels.
