@@ -12,8 +12,10 @@ full sets.
 
 No group of candidates is expanded into its pairs. The members of a band
 bucket are first compared with the bucket's hub, the member that agrees with
-most other texts. Only members that this leaves outside the hub's component
-are then compared with the rest of their bucket.
+most other texts. Members that this leaves outside the hub's component are
+compared with hubs of their own, round after round, which connects large
+families without their pairs. Only what stays apart is then compared with the
+rest of its bucket.
 
 With 40 bands of 5 samples, a pair at a similarity of 0.8 shares no band with
 a probability of 1.2e-7, and its sketches exceed the allowed difference with a
@@ -43,6 +45,7 @@ SET_SKETCH_WORDS = 32
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 WORDS_HELD = 500_000
 BLOCK = 4096
+LEAST_GAIN = 50  # rounds go on while they link one in so many of the texts left apart
 
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>, set_sketch array<long>"
 
@@ -176,6 +179,12 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
+def other_hubs(outside: DataFrame, others: DataFrame, nth: int) -> DataFrame:
+    """Each text of ``outside(bucket, a, a_label)`` with another hub for each of its buckets; every ``nth`` draws anew from ``others``."""
+    draw = F.max_by(F.struct("b", "b_label"), F.xxhash64("b", "bucket", F.lit(nth))).alias("hub")
+    return outside.join(others.groupBy("bucket").agg(draw), "bucket").where("a_label <> hub.b_label").select("a", F.col("hub.b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -214,30 +223,40 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     left, right = (
         sketches.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in ("n_shingles", "sketch", "set_sketch"))) for x in "ab"
     )
-    first_pairs = written(to_hub.join(left, "a").join(right, "b").where(close).select("a", "b"))
 
-    # Members outside their hub's component against the rest of the bucket.
     def set_table(pairs: DataFrame) -> DataFrame:
         ids = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
         return written(shingle_sets(texts.join(ids, "doc_id", "left_semi"), words).dropDuplicates(["doc_id"]))
 
-    first_links = written(confirmed(first_pairs, set_table(first_pairs), percent))
-    labels = written(connected(first_links))
-    labelled = (
-        members.select("bucket", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("label"))
-    )
-    hub_labels = hubs.select("bucket", F.col("hub.doc_id").alias("doc_id")).join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    hub_labels = hub_labels.select("bucket", F.coalesce("component", "doc_id").alias("hub_label"))
-    outside = written(labelled.join(hub_labels, "bucket").where("label <> hub_label").select("bucket", F.col("doc_id").alias("a"), F.col("label").alias("a_label")))
-    mixed = outside.select("bucket").distinct()
-    others = labelled.join(mixed, "bucket", "left_semi").select("bucket", F.col("doc_id").alias("b"), F.col("label").alias("b_label"))
-    second_pairs = written(
+    def confirmed_pairs(candidates: DataFrame) -> DataFrame:
+        pairs = written(candidates.join(left, "a").join(right, "b").where(close).select("a", "b"))
+        return written(confirmed(pairs, set_table(pairs), percent))
+
+    # Members that links don't connect with their bucket's hub are compared with another of them, in rounds. Each round
+    # takes one pair for each text and bucket, and lets those that it connects leave the comparisons to come.
+    links, nth = confirmed_pairs(to_hub), 0
+    while True:
+        labels = written(connected(links))
+        labelled = (
+            members.select("bucket", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("label"))
+        )
+        hub_labels = hubs.select("bucket", F.col("hub.doc_id").alias("doc_id")).join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        hub_labels = hub_labels.select("bucket", F.coalesce("component", "doc_id").alias("hub_label"))
+        outside = written(labelled.join(hub_labels, "bucket").where("label <> hub_label").select("bucket", F.col("doc_id").alias("a"), F.col("label").alias("a_label")))
+        others = labelled.join(outside.select("bucket").distinct(), "bucket", "left_semi").select("bucket", F.col("doc_id").alias("b"), F.col("label").alias("b_label"))
+        new = confirmed_pairs(other_hubs(outside, others, nth))
+        if new.select("a").distinct().count() * LEAST_GAIN <= outside.select("a").distinct().count():
+            break
+        links, nth = written(links.union(new)), nth + 1
+
+    # What is left apart is compared with the rest of its buckets.
+    last_pairs = written(
         outside.join(left, "a").join(others.join(right, "b"), "bucket")
         .where((F.col("a_label") != F.col("b_label")) & close)
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
-    links = first_links.union(confirmed(second_pairs, set_table(second_pairs), percent))
+    links = links.union(new).union(confirmed(last_pairs, set_table(last_pairs), percent))
     components = written(connected(written(links)))
 
     copied = firsts.join(components, firsts["first_id"] == components["node"], "left")
