@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gatehouse.operators import checks as C
 from gatehouse.operators import ingest as I
 from gatehouse.operators import measures as M
+from gatehouse.operators import published as PB
 from gatehouse.operators import reports as RP
 from gatehouse.operators import unreadable as U
 from gatehouse.operators.profile import field_profile as _field_profile
@@ -23,9 +24,9 @@ from gatehouse.operators.reconcile import unit_normalize as _unit_normalize
 from gatehouse.plans import changes as CH
 from gatehouse.plans.contracts import CSV, DRIFTING_CSV, FIXED_WIDTH, REST_API, WORKBOOK
 from gatehouse.plans.gate import Gate, GateRun
-from gatehouse.plans.warehouse import warehouse_dir
+from gatehouse.plans.warehouse import warehouse_dir, written
 from gatehouse.sinks import exports as X
-from gatehouse.sinks.history import MeasureHistory
+from gatehouse.sinks.history import MeasureHistory, period_restatement as _period_restatement
 from gatehouse.sinks.publish import Publisher, failing_check_list as _failing_check_list, route_summary, typed_rows
 from gatehouse.sources import rest as rest_source
 from gatehouse.sources import text as text_source
@@ -306,13 +307,13 @@ def gate_scorecard(spark, tables_dir):
 # --- publishing ----------------------------------------------------------------------------------
 
 
-def _publisher(spark, tables_dir) -> Publisher:
-    return Publisher(spark, f"{warehouse_dir(spark, tables_dir)}/lake", _landing(spark, tables_dir).contracts)
+def _publisher(spark, tables_dir, lake: str = "lake") -> Publisher:
+    return Publisher(spark, f"{warehouse_dir(spark, tables_dir)}/{lake}", _landing(spark, tables_dir).contracts)
 
 
-def _publish(spark, tables_dir, gate=latest_gate) -> tuple[GateRun, Publisher]:
+def _publish(spark, tables_dir, gate=latest_gate, lake: str = "lake") -> tuple[GateRun, Publisher]:
     g = gate(spark, tables_dir)
-    pub = _publisher(spark, tables_dir)
+    pub = _publisher(spark, tables_dir, lake)
     pub.publish(g.staged, g.decisions, g.violations)
     return g, pub
 
@@ -355,10 +356,57 @@ def published_kpi_history(spark, tables_dir):
     return history.measures(_landing(spark, tables_dir).deliveries)
 
 
-def accept_resends(spark, tables_dir):
-    """Loads gated anew with their latest readable re-sent rate catalog, and published if clean then."""
-    pub = _publisher(spark, tables_dir)
-    return CH.accept_resends(latest_gate(spark, tables_dir), pub, pub.contracts.of_kind(REST_API)[0])
+def accept_resends(spark, tables_dir, lake: str = "lake_with_resends"):
+    """Loads gated anew with their latest readable re-sent rate catalog, and published if clean then.
+
+    By default they go to published tables of their own, beside those that hold the loads as delivered.
+    """
+    g, pub = _publish(spark, tables_dir, lake=lake)
+    return CH.accept_resends(g, pub, pub.contracts.of_kind(REST_API)[0])
+
+
+def withdraw_loads(spark, tables_dir, lake: str = "lake_without_seeded"):
+    """Published loads that the log of seeded defects names, taken back; by default in published tables of their own."""
+    _, pub = _publish(spark, tables_dir, lake=lake)
+    landing = _landing(spark, tables_dir)
+    return pub.withdraw(landing.seeded_loads.filter(F.col("defect_type").isNotNull()).select("load_id").distinct(), landing.deliveries)
+
+
+def publish_due_loads(spark, tables_dir, lake: str = "lake_of_due_loads"):
+    """The recurring run: loads with new periods are gated and published or held, and marks rise for what was published."""
+    g, landing = latest_gate(spark, tables_dir), _landing(spark, tables_dir)
+    due = written(PB.due_loads(landing.deliveries, g.decisions, I.watermark_state(landing.mark_log)))
+    taken = g.decisions.join(due.filter(F.col("outcome") != "skipped").select("load_id"), "load_id", "left_semi")
+    pub = _publisher(spark, tables_dir, lake)
+    pub.publish(g.staged, taken, g.violations)
+    pub.raise_marks(landing.deliveries.join(due.filter(F.col("outcome") == "published").select("load_id"), "load_id", "left_semi"))
+    return due
+
+
+def _current(spark, tables_dir):
+    return current_loads(spark, tables_dir).select("load_id", "unit_code", "period")
+
+
+def published_gaps(spark, tables_dir):
+    """Stretches of periods for which readers have no data of a unit, and whether loads were held or never came."""
+    return PB.published_gaps(_landing(spark, tables_dir).deliveries, _current(spark, tables_dir))
+
+
+def unusual_measures(spark, tables_dir):
+    """Plant measures of current loads that are far from the unit's own past."""
+    return PB.unusual_measures(render_reports(spark, tables_dir), _current(spark, tables_dir))
+
+
+def period_restatement(spark, tables_dir):
+    """How each month's plant figures grew through rows that only later loads brought."""
+    _, pub = _publish(spark, tables_dir)
+    return _period_restatement(pub, _current(spark, tables_dir))
+
+
+def vendor_history(spark, tables_dir):
+    """One history per vendor: which status applied from which period to which."""
+    _, pub = _publish(spark, tables_dir)
+    return PB.vendor_history(pub.read_table(pub.contracts.of_kind(DRIFTING_CSV)[0].source), _current(spark, tables_dir))
 
 
 # Looser reconciliation, and a cap on the length of a stop.

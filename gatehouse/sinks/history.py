@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.operators.measures import BY_NAME, REPORTS, RETURN_RATE
+from gatehouse.operators.published import with_shares
 from gatehouse.operators.reports import current_loads
+from gatehouse.plans.contracts import SourceSpec
 from gatehouse.sinks.publish import Publisher
 from gatehouse.sources.tables import read_or_empty
 
@@ -24,6 +26,31 @@ PARTS_SCHEMA = "load_id bigint, _version bigint, parts array<struct<measure:stri
 SUMMED = {label: BY_NAME[name] for _, label, name in REPORTS if name in BY_NAME and BY_NAME[name].reducer != "count_distinct"}
 
 
+def summed(rows: DataFrame, spec: SourceSpec, *keys: Column) -> DataFrame:
+    """``measure, plant, value`` for each of ``keys``, from published rows of one workbook source."""
+    amount = F.lit(None).cast("double")
+    if spec.value_field:
+        factor = F.create_map(*[F.lit(x) for unit in spec.units.items() for x in unit])
+        amount = F.col(f"`{spec.value_field}`") * F.try_element_at(factor, F.col(f"`{spec.unit_field}`"))
+    sums = rows.groupBy(*keys, F.col("tab").alias("plant")).agg(
+        F.coalesce(F.sum(amount), F.lit(0.0)).alias("sum_canonical"), F.count("*").cast("double").alias("count_rows")
+    )
+    names = [c for c in sums.columns if c not in ("plant", "sum_canonical", "count_rows")]
+    values = [F.struct(F.lit(label).alias("measure"), "plant", F.col(m.reducer).alias("value")) for label, m in SUMMED.items() if m.source == spec.source]
+    return sums.select(*names, F.inline(F.array(*values)))
+
+
+def period_restatement(publisher: Publisher, current: DataFrame) -> DataFrame:
+    """How much of each month's measures came with which delay: a row's own month against the period of its load."""
+    loads = publisher.readable_loads().join(current.select("load_id"), "load_id", "left_semi")
+    parts = []
+    for source in sorted({m.source for m in SUMMED.values()}):
+        spec = publisher.contracts[source]
+        month = F.col(f"`{spec.watermark_column}`").cast("bigint")
+        parts.append(summed(publisher.read_table(source, loads=loads), spec, month.alias("month"), (F.col("period") - month).alias("lag")))
+    return with_shares(reduce(DataFrame.unionByName, parts).select("measure", "plant", "month", "lag", "value"))
+
+
 class MeasureHistory:
     def __init__(self, publisher: Publisher):
         self.publisher, self.path = publisher, f"{publisher.root}/measure_parts"
@@ -33,16 +60,7 @@ class MeasureHistory:
 
     def _source_parts(self, source: str, loads: DataFrame) -> DataFrame:
         """``load_id, measure, plant, value`` for the loads' published rows of one source."""
-        spec = self.publisher.contracts[source]
-        amount = F.lit(None).cast("double")
-        if spec.value_field:
-            factor = F.create_map(*[F.lit(x) for unit in spec.units.items() for x in unit])
-            amount = F.col(f"`{spec.value_field}`") * F.try_element_at(factor, F.col(f"`{spec.unit_field}`"))
-        sums = self.publisher.read_table(source, loads=loads).groupBy("load_id", F.col("tab").alias("plant")).agg(
-            F.coalesce(F.sum(amount), F.lit(0.0)).alias("sum_canonical"), F.count("*").cast("double").alias("count_rows")
-        )
-        values = [F.struct(F.lit(label).alias("measure"), "plant", F.col(m.reducer).alias("value")) for label, m in SUMMED.items() if m.source == source]
-        return sums.select("load_id", F.inline(F.array(*values)))
+        return summed(self.publisher.read_table(source, loads=loads), self.publisher.contracts[source], F.col("load_id"))
 
     def refresh(self) -> None:
         """Keep the sums of readable loads that have none yet."""

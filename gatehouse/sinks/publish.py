@@ -26,6 +26,7 @@ from gatehouse.sources.tables import read_or_empty
 PUBLISHED_LEDGER = "published_loads"
 QUARANTINE_LEDGER = "quarantined_loads"
 VERSIONS = "versions"
+MARKS = "marks"
 
 PUBLISHED_COLS = ("load_id", "month", "n_sources", "published_at")
 QUARANTINE_COLS = ("load_id", "month", "checks", "failing_checks", "quarantined_at")
@@ -187,6 +188,40 @@ class Publisher:
             self._append(name, loads.select("load_id"), version, state)
         self._finish(version)
 
+    def withdraw(self, loads: DataFrame, deliveries: DataFrame) -> DataFrame:
+        """Take the published loads in ``loads(load_id)`` back for good; others in it change nothing.
+
+        One row per load withdrawn now or before: its rows, whether it was the
+        current one of its unit and period before any withdrawal, and the
+        current one now. The ledger keeps the time in its version.
+        """
+        self.take_back(self.readable_loads().join(loads, "load_id", "left_semi"), WITHDRAWN)
+        finished = read_or_empty(self.spark, self.ledger_path(VERSIONS), "version bigint")
+        log = read_or_empty(self.spark, self.ledger_path(PUBLISHED_LEDGER), LEDGER_SCHEMAS[PUBLISHED_LEDGER]).join(finished, "version", "left_semi")
+        published = log.filter(F.col("state") == DECIDED).groupBy("load_id").agg(F.max("version").alias("_version"))
+        gone = self._entries(PUBLISHED_LEDGER).filter(F.col("state") == WITHDRAWN).select("load_id").distinct().join(loads, "load_id", "left_semi")
+        versions = published.join(gone, "load_id", "left_semi")
+        rows = union_all([self.read_table(s, loads=versions).select("load_id") for s in self.contracts.sources]).groupBy("load_id").agg(F.count("*").alias("n"))
+        first = current_loads(published, deliveries).select("load_id", F.lit(True).alias("_current"))
+        now = current_loads(self.readable_loads(), deliveries).select("unit_code", "period", F.col("load_id").alias("current_load_id"))
+        where = deliveries.groupBy("load_id").agg(F.min("unit_code").alias("unit_code"), F.min("period").alias("period"))
+        return gone.join(where, "load_id").join(rows, "load_id", "left").join(first, "load_id", "left").join(now, ["unit_code", "period"], "left").select(
+            "load_id", "unit_code", "period", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_withdrawn"), F.coalesce("_current", F.lit(False)).alias("was_current"), "current_load_id"
+        )
+
+    def raise_marks(self, deliveries: DataFrame) -> None:
+        """Append the highest published period of every stream to the mark log, where it is above the last one there."""
+        new = deliveries.groupBy("unit_code", "source").agg(F.max("period").cast("double").alias("watermark"))
+        old = self.marks().select("unit_code", "source", F.col("watermark").alias("_old"))
+        new = new.join(old, ["unit_code", "source"], "left").filter(F.col("_old").isNull() | (F.col("watermark") > F.col("_old")))
+        if not new.isEmpty():
+            new.select("unit_code", "source", "watermark", F.localtimestamp().alias("recorded_at")).write.mode("append").parquet(self.ledger_path(MARKS))
+
+    def marks(self) -> DataFrame:
+        """The mark that published loads have left on every stream."""
+        log = read_or_empty(self.spark, self.ledger_path(MARKS), "unit_code string, source string, watermark double, recorded_at timestamp_ntz")
+        return log.groupBy("unit_code", "source").agg(F.max("watermark").alias("watermark"))
+
     # --- reading ---------------------------------------------------------------------------
 
     def read_table(self, source: str, periods: Sequence[int] | None = None, loads: DataFrame | None = None) -> DataFrame:

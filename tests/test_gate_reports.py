@@ -64,6 +64,7 @@ def folder(spark, data_dir, tmp_path_factory):
     b.resend(904, 1, json.dumps([record(1, 60.25)]), "json", days(0))
     b.resend(905, 99, "[]", "json", days(0))
     b.resend(906, 2, None, "jsonl", days(3))
+    b.rows["seeded_loads"] = [dict(load_id=i, defect_type=d) for i, d in ((7, "type_mismatch"), (7, "null"), (2, "type_mismatch"), (1, None), (99, "null"))]
     path = b.write(str(tmp_path_factory.mktemp("landing")))
     spark.conf.set("gatehouse.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
     yield path, broken
@@ -129,12 +130,12 @@ def test_publishing_and_resends(spark, folder, monkeypatch, scratch_dir):
 
     accepted = {1: (904, 1, 0, 0, True), 4: (900, 2, 1, 0, True), 5: (903, 1, 1, 1, False)}
     cols = ("file_id", "n_records", "n_before", "n_after", "accepted")
-    assert by_load(q.accept_resends(spark, path), *cols) == accepted
+    assert by_load(q.accept_resends(spark, path, "lake"), *cols) == accepted
     rates = pub.read_table("vendor_rate_catalog").groupBy("load_id").agg(F.sort_array(F.collect_list("hourly_rate_usd")).alias("rates"))
     expected = {1: ([60.25],), 3: ([50.5],), 4: ([50.5, 50.5],), 7: ([50.5],)}
     assert by_load(rates, "rates") == expected
     versions = spark.read.parquet(pub.ledger_path("versions")).count()
-    assert by_load(q.accept_resends(spark, path), *cols) == accepted
+    assert by_load(q.accept_resends(spark, path, "lake"), *cols) == accepted
     q.published_ledger(spark, path)
     assert spark.read.parquet(pub.ledger_path("versions")).count() == versions
     after = by_load(pub.published_ledger(), "month", "n_sources", "published_at")
@@ -150,6 +151,23 @@ def test_publishing_and_resends(spark, folder, monkeypatch, scratch_dir):
     assert results[0] == results[1] and len(results[0]) == 8 * 3 * 4
 
 
+def test_withdrawn_loads(spark, folder):
+    path, _ = folder
+    cols = ("unit_code", "period", "rows_withdrawn", "was_current", "current_load_id")
+    assert by_load(q.withdraw_loads(spark, path), *cols) == {7: (B, 4, 28, True, None)}
+    assert by_load(q.withdraw_loads(spark, path), *cols) == {7: (B, 4, 28, True, None)}
+    left = q._publisher(spark, path, "lake_without_seeded")
+    assert {r.load_id for r in left.table_counts().collect()} == {1, 3}
+
+
+def test_months_add_up(spark, folder):
+    path, _ = folder
+    rows = q.period_restatement(spark, path).collect()
+    assert {(r.lag, r.share_pct) for r in rows if r.value} == {(0, 100.0)}
+    shipped = sum(r.value for r in rows if r.measure == "shipped_kg_total" and r.plant == "IT" and r.month != 2)
+    assert abs(shipped - 3 * 11.814368) < 1e-9
+
+
 def test_measures_that_disagree(spark, folder):
     path, _ = folder
     got = {(r.load_id, r.plant): (r.measure_a, r.value_a, r.value_b, r.gap) for r in q.compare_measures(spark, path).collect()}
