@@ -11,11 +11,14 @@ the tables and ledgers of earlier runs.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "gatehouse.warehouse.dir"
 
+_intermediate: list[str] = []  # folders made by this process
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     d = spark.conf.get("spark.checkpoint.dir", None)
@@ -44,9 +47,23 @@ def warehouse_dir(spark: SparkSession, tables_dir: str, explicit: str | None = N
 
 def scratch_table_dir(spark: SparkSession) -> str:
     """A fresh folder for intermediate tables of one job, under the shared checkpoint folder."""
-    import uuid
+    path = f"{shared_base(spark).rstrip('/')}/gatehouse-stage/{uuid.uuid4().hex}"
+    _intermediate.append(path)
+    return path
+
 
-    return f"{shared_base(spark).rstrip('/')}/gatehouse-stage/{uuid.uuid4().hex}"
+def remove_intermediate_tables(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process has made so far, and tell how many.
+
+    Results that were not written or collected yet may still need them, so call
+    this once a job's results are stored. Published tables, ledgers and the
+    tables of gate runs stay.
+    """
+    removed = 0
+    while _intermediate:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_intermediate.pop())
+        removed += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return removed
 
 
 def written(df: DataFrame) -> DataFrame:

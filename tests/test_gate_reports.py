@@ -12,6 +12,7 @@ from gatehouse.operators.measures import compare_measures
 from gatehouse.operators.profile import field_profile
 from gatehouse.operators.reconcile import compare_totals, total_of
 from gatehouse.plans import queries as q
+from gatehouse.plans.warehouse import remove_intermediate_tables
 from gatehouse.sinks import exports
 from gatehouse.sinks.history import MeasureHistory
 from gatehouse.sinks.publish import WITHDRAWN, Publisher, typed_rows
@@ -228,3 +229,36 @@ def test_exports_read_back(spark, folder):
     typed = typed_rows(gate.staged.where("load_id = 1"), spec)
     written = exports.json_lines(typed, spec).select(F.lit(5).cast("long").alias("file_id"), F.lit("jsonl").alias("file_format"), F.col("line_no").alias("row_idx"), "line")
     assert [r["values"] for r in read_elements(written, spec.expected_columns)[0].collect()] == [["RT-1", "V1", "Welding", "50.5", "0", "2010-01-01T00:00:00"]]
+
+
+def test_reports_on_the_gate(spark, folder):
+    path, _ = folder
+    assert {tuple(r)[:4] for r in q.hold_rate_by_unit(spark, path).collect()} == {(A, 4, 2, 50.0), (B, 4, 3, 75.0), (C, 1, 1, 100.0)}
+    assert {tuple(r) for r in q.violations_by_check(spark, path).collect()} == {
+        (0, "complaint_tracker", "missing_required_tab", 3, 1), (1, "shipment_log", "type_mismatch", 1, 1), (2, "vendor_rate_catalog", "unreadable_file", 1, 1),
+        (2, "shipment_log", "reconciliation_mismatch", 1, 1), (3, "vendor_directory_feed", "unreadable_file", 1, 1), (5, "shipment_log", "reconciliation_mismatch", 1, 1),
+    }
+    gate = q.latest_gate(spark, path).gate
+    assert {(r.load_id, r.check_name, r.source) for r in gate.validate_flat().collect()} == {(4, "unreadable_file", "vendor_rate_catalog")}
+    assert {(r.load_id, r.source) for r in gate.reconcile_eligible().where("not eligible").collect()} == {(2, "shipment_log")}
+    failed = {(r.load_id, r.plant): r.pct_diff for r in gate.reconcile_totals().collect()}
+    assert set(failed) == {(5, "IT"), (8, "IT")} and abs(failed[8, "IT"] - 100 * (13 - 11.814368) / 13) < 1e-9
+    totals = {(r.source, r.plant): (round(r.total, 6), r.n_summed) for r in gate.canonical_totals().where("load_id = 1").collect()}
+    assert totals == {("shipment_log", t): (11.814368, 2) for t in TABS} | {("returns_register", t): (2.5, 2) for t in TABS}
+
+
+def test_reports_on_staged_rows(spark, folder):
+    path, _ = folder
+    assert q.union_tabs(spark, path).count() == 8 * 18 + 15
+    missing = {(r.load_id, r.source, r.field): (r.n_rows, r.n_missing) for r in q.missing_values(spark, path).collect()}
+    assert len(missing) == 9 * 44 and missing[1, "vendor_directory_feed", "region"] == (1, 1) and missing[6, "vendor_directory_feed", "region"] == (0, 0)
+    hours = q.unit_normalize(spark, path).where("load_id = 1 and source = 'downtime_log'").collect()
+    assert [(r.canonical_value, r.canonical_unit) for r in hours] == [(1.5, "hours")] * 3
+    changed = {r.source: tuple(r)[3:] for r in q.redelivery_diff(spark, path).collect()}
+    assert len(changed) == 9 and changed["shipment_log"] == (3, 2, 0, 0, 1, 6) and changed["vendor_claims_extract"] == (3, 2, 0, 0, 0, 2)
+    headers = {(r.source, r.n_files, r.accepted) for r in q.header_drift_profile(spark, path).collect()}
+    assert {("shipment_log", 9, True), ("vendor_directory_feed", 8, True), ("complaint_tracker", 8, True)} <= headers
+    orders = {(r.unit_code, r.plant): r.estimate for r in q.distinct_orders_approx(spark, path).collect()}
+    assert orders == {(u, t): 2.0 for u in (A, B, C) for t in TABS}
+    assert remove_intermediate_tables(spark) > 0 and remove_intermediate_tables(spark) == 0
+    assert q.hold_rate_by_unit(spark, path).count() == 3
