@@ -9,6 +9,8 @@ is shuffled.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -22,6 +24,7 @@ MAX_REPEAT_PERCENT = 50
 MAX_REMOVED_PERCENT = 50
 MAX_SYMBOL_PERCENT = 10
 NAVIGATION_CHARS = 120
+FRAGMENT_CHARS = 40  # longer lines of one or two words are text in a script without spaces
 BOILERPLATE_CHARS = 200  # a line fails with a phrase for every so many characters; an article may mention one
 
 CLOSING = r"[.!?:;,\x{2026}\x{3002}\x{FF01}\x{FF1F}][\p{Pe}\p{Pf}\x{22}']*\s*$"
@@ -55,20 +58,24 @@ def repeated_words(words: Column) -> Column:
     return bind(words, lambda w: bind(keys(w), counted))
 
 
-def line_fails(line: Column) -> Column:
-    """Whether a line with words breaks one of the line rules."""
+def line_fails(line: Column, phrases: Sequence[str] = BOILERPLATE) -> Column:
+    """Whether a line with words breaks one of the line rules; ``phrases`` are those of site boilerplate, in lower case."""
+    if not phrases:
+        boilerplate = F.lit(False)
+    else:
+        boilerplate = bind(F.lower(line), lambda low: reduce(or_, (F.contains(low, F.lit(p)) for p in phrases)) & (
+            (F.length(low) <= BOILERPLATE_CHARS) | (BOILERPLATE_CHARS * F.regexp_count(low, F.lit("|".join(map(re.escape, phrases)))) >= F.length(low))
+        ))
     return (
         (100 * F.length(F.regexp_replace(line, SYMBOLS, "")) > MAX_SYMBOL_PERCENT * F.length(line))
         | ((F.length(line) <= NAVIGATION_CHARS) & line.rlike(NAVIGATION) & ~line.rlike(CLOSING))
-        | (line.rlike(FRAGMENT) & ~line.rlike(CLOSING))
-        | bind(F.lower(line), lambda low: reduce(or_, (F.contains(low, F.lit(p)) for p in BOILERPLATE)) & (
-            (F.length(low) <= BOILERPLATE_CHARS) | (BOILERPLATE_CHARS * F.regexp_count(low, F.lit("|".join(BOILERPLATE))) >= F.length(low))
-        ))
+        | ((F.length(line) <= FRAGMENT_CHARS) & line.rlike(FRAGMENT) & ~line.rlike(CLOSING))
+        | boilerplate
     )
 
 
-def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` plus ``quality``, a struct of measures, the cleaned text and the verdict.
+def clean_lines(docs: DataFrame, text_col: str = "text", phrases: Sequence[str] = BOILERPLATE, out: str = "quality") -> DataFrame:
+    """``docs`` plus ``out``, a struct of measures, the cleaned text and the verdict.
 
     Its fields are ``n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, removed_words, clean_text, kept``. Words are
@@ -78,7 +85,7 @@ def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     lines hold over half of their words. ``clean_text`` equals the text if no
     line fails. A null or empty text has no words and fails. Each row is
     judged alone, so repeated rows get the same verdict; an empty table gives
-    no rows.
+    no rows. ``phrases`` are those of boilerplate in the corpus's languages.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
 
@@ -93,13 +100,13 @@ def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 repeated_words(words).cast("long").alias("n_repeat_words"),
                 removed.alias("removed_words"),
                 F.when(F.size(failing) == 0, t)
-                .otherwise(F.array_join(F.filter(F.split(t, "\n"), lambda x: ~line_fails(x)), "\n")).alias("clean_text"),
+                .otherwise(F.array_join(F.filter(F.split(t, "\n"), lambda x: ~line_fails(x, phrases)), "\n")).alias("clean_text"),
             )
 
         lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
         return bind(
             text_words(t),
-            lambda words: bind(lines, lambda x: bind(F.filter(x, line_fails), lambda failing: measured(words, x, failing))),
+            lambda words: bind(lines, lambda x: bind(F.filter(x, lambda y: line_fails(y, phrases)), lambda failing: measured(words, x, failing))),
         )
 
     def decided(q: Column) -> Column:
@@ -107,15 +114,19 @@ def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         kept = ~base_failed & (100 * q["removed_words"] <= MAX_REMOVED_PERCENT * q["n_words"])
         return q.withField("base_failed", base_failed).withField("kept", kept)
 
-    return docs.withColumn("quality", bind(bind(text, judged), decided))
+    return docs.withColumn(out, bind(bind(text, judged), decided))
 
 
-def drop_poor_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, without their failing lines and with ``n_chars`` to match, in the columns of ``docs``."""
-    kept = clean_lines(docs).where("quality.kept")
-    changed = {"text": F.col("quality.clean_text")}
+def drop_poor_documents(docs: DataFrame, phrases: Sequence[str] = BOILERPLATE) -> DataFrame:
+    """The documents that pass, without their failing lines and with ``n_chars`` to match, in the columns of ``docs``.
+
+    Null and empty texts fail. Repeated rows stay or go together; an empty table gives no rows.
+    """
+    judged = "_" * (1 + max(map(len, docs.columns)))  # longer than any name that docs has
+    kept = clean_lines(docs, phrases=phrases, out=judged).where(F.col(judged)["kept"])
+    changed = {"text": F.col(judged)["clean_text"]}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("quality.removed_words") == 0, F.col("n_chars")).otherwise(F.length("quality.clean_text"))
+        changed["n_chars"] = F.when(F.col(judged)["removed_words"] == 0, F.col("n_chars")).otherwise(F.length(F.col(judged)["clean_text"]))
     return kept.withColumns(changed).select(docs.columns)
 
 
