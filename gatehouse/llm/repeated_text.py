@@ -5,9 +5,10 @@ strings in it. Equal windows have equal keys, so only stretches whose key
 occurs at least twice are looked at, and each set of keys on its own. There the
 stretches are cut into shards, the suffixes of every shard are sorted, and the
 shards' transforms are merged: each round of refinement interleaves all shards
-by eight more characters, without comparing suffixes again, and lets go of
-those that have no equal left. The suffixes that remain after 200 characters
-are the repeated windows.
+by more characters, without comparing suffixes again, and lets go of those that
+have no equal left. The transforms' letters stand for eight characters at first
+and for twice as many after each widening, so few rounds are needed. The
+suffixes that remain after 200 characters are the repeated windows.
 """
 
 from __future__ import annotations
@@ -35,9 +36,10 @@ def window_keys(text: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.
     """The anchor hashes of ``text``, an array of bytes, and the smallest of them in every window."""
     if len(text) < window:
         return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    h = (text.astype(np.uint64) + np.uint64(1)) * FACTOR
-    for step in range(ANCHOR_STEPS):
-        h = (h[:-(1 << step)] * FACTOR) ^ (h[1 << step:] + (h[1 << step:] >> np.uint64(29)))
+    h = np.ndarray(len(text) - 7, "<u8", text, strides=(1,)) * FACTOR  # eight bytes from every place
+    h ^= h >> np.uint64(32)
+    for step in range(3, ANCHOR_STEPS):
+        h = h[:-(1 << step)] * (FACTOR ^ np.uint64(2 << step)) + h[1 << step:]
     h = (h ^ (h >> np.uint64(32))) * FACTOR
     anchors, width, every = window - (1 << ANCHOR_STEPS) + 1, 1, h
     while 2 * width <= anchors:
@@ -61,16 +63,27 @@ def _anchors(text: bytes) -> np.ndarray:
     return np.r_[keys, keys[np.isin(keys, again.view(np.int64))]] if len(again) else keys
 
 
+def _ordered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys``, none negative, and for each place in it whether a new key starts there."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits < 64:  # a plain sort of keys with their places is several times faster
+        keys = np.sort(keys.astype(np.int64) << bits | np.arange(len(keys)))
+        order, keys = keys & ((1 << bits) - 1), keys >> bits
+    else:
+        order = np.argsort(keys)
+        keys = keys[order]
+    return order, np.r_[True, keys[1:] != keys[:-1]][:len(keys)]
+
+
 def sorted_suffixes(codes: np.ndarray, length: int) -> np.ndarray:
     """The suffixes of ``codes`` in order of their first ``length`` characters or more, by doubling the compared length."""
     n, padded = len(codes), np.r_[codes, np.zeros(8, np.uint8)]
     key = np.lib.stride_tricks.sliding_window_view(padded, 8)[:n].copy().view(">u8").ravel().astype(np.uint64)
     step = 8
     while True:
-        order = np.argsort(key)
-        ordered = key[order]
+        order, fresh = _ordered(key)
         rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.r_[True, ordered[1:] != ordered[:-1]])
+        rank[order] = np.cumsum(fresh)
         if step >= length or rank[order[-1]] == n:
             return order
         key = rank * (n + 1)
@@ -78,6 +91,16 @@ def sorted_suffixes(codes: np.ndarray, length: int) -> np.ndarray:
         step *= 2
 
 
+def _widened(transform: np.ndarray, link: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The transform with letters of twice as many characters, and the links that go with it."""
+    before = transform[link]
+    whole = (before > 0) & (transform > 0)
+    order, fresh = _ordered(before * (transform.max(initial=0) + 1) + transform)
+    wide = np.empty(len(order), np.int64)
+    wide[order] = np.cumsum(fresh)
+    return wide * whole, link[link]
+
+
 def repeated_windows(stretches: list[bytes], window: int = WINDOW, shard_bytes: int = SHARD_BYTES) -> list[np.ndarray]:
     """For each stretch, the offsets whose ``window`` bytes start anywhere else in the stretches too."""
     shards, size = [[]], 0
@@ -106,25 +129,25 @@ def repeated_windows(stretches: list[bytes], window: int = WINDOW, shard_bytes:
         links.append(row_of[order - step] + base)
         places.append(order + base)
         base += len(codes)
-    letters, transform = np.unique(np.concatenate([*transforms, np.zeros(1, np.uint64)]), return_inverse=True)
-    link, place = np.concatenate(links), np.concatenate(places)
+    _, transform = np.unique(np.concatenate([*transforms, np.zeros(1, np.uint64)]), return_inverse=True)
+    transform, link, place = transform[:-1], np.concatenate(links), np.concatenate(places)
 
     # Round n holds, interleaved in order, the suffixes whose first n letters occur twice. A suffix that differs from
     # its neighbours by then leaves with all that lie before it, as their common prefixes are no longer than n.
     row, block = np.arange(len(link)), np.zeros(len(link), np.int64)
-    for _ in range(window // step):
+    for power in range((window // step).bit_length()):
+        if power:
+            transform, link = _widened(transform, link)
+        if not window // step >> power & 1:
+            continue
         letter = transform[row]
         row, letter, block = (x[letter > 0] for x in (row, letter, block))
         if not len(row):
             break
-        rank = letter * (block[-1] + 1) + block
-        order = np.argsort(rank)
-        rank = rank[order]
-        fresh = np.ones(len(order) + 1, bool)
-        fresh[1:-1] = rank[1:] != rank[:-1]
-        shared = ~(fresh[:-1] & fresh[1:])
+        order, fresh = _ordered(letter * (block[-1] + 1) + block)
+        shared = ~(fresh & np.r_[fresh[1:], True])
         row = link[row[order[shared]]]
-        block = np.cumsum(fresh[:-1][shared])
+        block = np.cumsum(fresh[shared])
     found = np.sort(place[row])
     starts = np.cumsum([0] + [len(s) + 1 for s in stretches])
     cuts = np.searchsorted(found, starts)
