@@ -3,7 +3,8 @@
 An ARC file starts with a ``filedesc`` record that names its version, and the
 version decides which fields the header line of every record has. Contents are
 cut by their declared lengths. WARC identifiers are derived from archive and
-offset, so a second conversion gives the same ones.
+offset, so a second conversion gives the same ones. Damaged records don't stop
+a conversion: their bytes are kept, with a word on what is wrong.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
 import pyarrow as pa
@@ -22,17 +25,19 @@ from pyspark.sql import functions as F
 
 from gatehouse.llm.storage import written
 
-# Fields of a record's header line after the URL, by ARC version; the last is the declared length.
-ARC_FIELDS = {
-    b"1": ["ip", "date", "mime", "length"],
-    b"2": ["ip", "date", "mime", "status", "checksum", "location", "offset", "file", "length"],
+# The header line of a record, by ARC version. URLs and MIME types may hold spaces; the last field is the declared length.
+ARC_HEADERS = {
+    b"1": re.compile(rb"(?P<url>\S.*?) (?P<ip>\S+) (?P<date>\d+) (?P<mime>\S.*?) (?P<length>\d+)\s*"),
+    b"2": re.compile(rb"(?P<url>\S.*?) (?P<ip>\S+) (?P<date>\d+) (?P<mime>\S.*?) (?:\d+|-) \S+ \S+ (?:\d+|-) \S+ (?P<length>\d+)\s*"),
 }
+MAX_HEADER_BYTES = 20_000
+NO_DATE = "1970-01-01T00:00:00Z"
 MIN_REVISIT_BYTES = 1000
 RECORDS_PER_FILE = 5000
 BATCH_BYTES = 8_000_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-ARC_SCHEMA = "record_id string, record_type string, url string, ip string, date string, mime string, head string, payload binary, payload_bytes long, digest string"
+ARC_SCHEMA = "record_id string, record_type string, url string, ip string, date string, mime string, head string, payload binary, payload_bytes long, digest string, problem string"
 WARC_SCHEMA = "record_id string, record_type string, url string, date string, refers_to string, head string, payload_bytes long, payload_digest string"
 
 
@@ -64,37 +69,79 @@ def _http_parts(block: bytes) -> tuple[bytes, bytes]:
     return head + end, payload
 
 
+def _header(line: bytes, version: bytes) -> re.Match | None:
+    if len(line) > MAX_HEADER_BYTES:
+        return None
+    if line.startswith(b"filedesc://"):  # comes before its version is known
+        return ARC_HEADERS[b"2"].fullmatch(line) or ARC_HEADERS[b"1"].fullmatch(line)
+    return ARC_HEADERS[version].fullmatch(line)
+
+
+def _warc_date(digits: str) -> str | None:
+    """A date of 14 digits or fewer, down to the day, as WARC writes it; None if there is no such date."""
+    try:
+        return datetime.strptime(digits.ljust(14, "0"), "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ") if len(digits) >= 8 else None
+    except ValueError:
+        return None
+
+
 def arc_records(path: str, content: bytes) -> Iterator[dict]:
-    file, fields, at = _opened(content), ARC_FIELDS[b"1"], 0
-    while line := file.readline():
+    file, version, at, archive_date, unpacked = _opened(content), b"1", 0, NO_DATE, True
+
+    def take(read: Callable[..., bytes], *size: int) -> bytes:
+        nonlocal unpacked
+        try:
+            return read(*size) if unpacked else b""
+        except (EOFError, OSError, zlib.error):  # the compressed data are damaged from here on
+            unpacked = False
+            return b""
+
+    def record(kind: str, url: str | None, ip: str | None, date: str, mime: str, block: bytes, problems: list[str]) -> dict:
+        head, payload = _http_parts(block)
+        name = uuid.uuid5(uuid.NAMESPACE_URL, f"{path}#{at}").urn
+        return {
+            "record_id": name, "record_type": kind, "url": url or name, "ip": ip, "date": date, "mime": mime, "head": head.decode("latin-1"), "payload": payload,
+            "payload_bytes": len(payload), "digest": base64.b32encode(hashlib.sha1(payload).digest()).decode(), "problem": ", ".join(problems) or None,
+        }
+
+    line = take(file.readline)
+    while line:
         if not line.strip():
             at += len(line)
+            line = take(file.readline)
             continue
-        if line.startswith(b"filedesc://"):
-            names = ARC_FIELDS[b"1"] if line.count(b" ") == 4 else ARC_FIELDS[b"2"]
-        else:
-            names = fields
-        url, *values = line.rstrip(b"\r\n").decode("utf-8", "replace").rsplit(" ", len(names))
-        record = dict(zip(names, values))
-        block = file.read(int(record["length"]))
+        header = _header(line, version)
+        if not header:
+            lost = []
+            while line and not _header(line, version):
+                lost.append(line)
+                line = take(file.readline)
+            yield record("resource", None, None, archive_date, "application/octet-stream", b"".join(lost), ["no header"])
+            at += sum(map(len, lost))
+            continue
+        url, ip, digits, mime = (header[k].decode("utf-8", "replace") for k in ("url", "ip", "date", "mime"))
+        length, date = int(header["length"]), _warc_date(digits)
+        block = take(file.read, length)
+        problems = ["no date"] * (date is None) + ["cut short"] * (len(block) < length)
         if url.startswith("filedesc://"):
-            fields, kind = ARC_FIELDS[block[:1]], "warcinfo"
+            version, kind, archive_date = block[:1] if block[:1] in ARC_HEADERS else b"1", "warcinfo", date or archive_date
         else:
             kind = "response" if block.startswith(b"HTTP/") else "resource"
-        head, payload = _http_parts(block)
-        yield {
-            "record_id": uuid.uuid5(uuid.NAMESPACE_URL, f"{path}#{at}").urn, "record_type": kind, "url": url, "ip": record["ip"],
-            "date": datetime.strptime(record["date"], "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ"), "mime": record["mime"],
-            "head": head.decode("latin-1"), "payload": payload, "payload_bytes": len(payload),
-            "digest": base64.b32encode(hashlib.sha1(payload).digest()).decode(),
-        }
+        yield record(kind, url, ip, date or archive_date, mime, block, problems)
         at += len(line) + len(block)
+        line = take(file.readline)
+    if not unpacked:
+        yield record("resource", None, None, archive_date, "application/octet-stream", b"", ["can't be unpacked further"])
 
 
 def read_arc(archives: DataFrame) -> DataFrame:
     """The records of ``archives(path, content)``, such as Spark's ``binaryFile`` source gives, plain or gzipped.
 
-    Null or empty contents have no records.
+    Null or empty contents have no records. ``problem`` is null for sound
+    records. "no header": bytes up to the next header line, as a record of their
+    own. "no date": the archive's date stands in for a missing or impossible
+    one. "cut short": the archive ends before the declared length. "can't be
+    unpacked further": an empty record, where the compressed data are damaged.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
