@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.llm.exact_dedup import CELLS_PER_ROW, MAX_CELL_BITS, SEGMENT_BITS, holds_repeated, repeated_cells
@@ -27,8 +28,9 @@ from gatehouse.llm.storage import written
 
 WINDOW = 200
 ANCHOR_STEPS = 7  # anchors have 2**7 bytes
-SHARD_BYTES = 500_000
-BUCKET_BYTES = 1_000_000
+SHARD_BYTES = 250_000
+BUCKET_BYTES = 500_000
+ROWS_AT_ONCE = 200
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -159,6 +161,30 @@ def _runs(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return offsets[np.r_[0, breaks + 1]], offsets[np.r_[breaks, len(offsets) - 1]]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` in pieces of few texts, so that a worker never holds copies of a whole batch."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
+def _filter_bits(rows: int) -> int:
+    return min(MAX_CELL_BITS, max(SEGMENT_BITS + 6, (CELLS_PER_ROW * max(1, rows) - 1).bit_length()))
+
+
+def _may_be_in(rows: DataFrame) -> Callable[[Column], Column]:
+    """A test for values of ``rows(row)``: true for all of them, and seldom for others, which then don't need a join."""
+    hashes = rows.select(F.xxhash64("row").alias("hash"))
+    bits = _filter_bits(rows.count())
+    cells = rows.sparkSession.sparkContext.broadcast(repeated_cells(hashes.union(hashes), bits))
+
+    @F.pandas_udf("boolean")
+    def probe(found: pd.Series) -> pd.Series:
+        return pd.Series(holds_repeated(cells.value, found.to_numpy(), bits))
+
+    return lambda row: probe(F.xxhash64(row))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept``.
 
@@ -166,34 +192,39 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     anywhere else, in the same text or another, is removed; all copies go.
     ``kept`` is what remains, as bytes. A null text is empty; shorter texts
     than 200 bytes lose nothing. Repeated rows are texts of their own, so they
-    remove each other. An empty table gives no rows.
+    remove each other. An empty table gives no rows. ``docs`` is read several
+    times, so it should be a table or a written result.
     """
     spark = docs.sparkSession
-    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
-    texts = written(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"), text))
+    # Rows are told apart by id and text, which stay the same however the table is read. Rows equal in both lose the same.
+    text, doc_id = F.coalesce(F.col(text_col), F.lit("")).cast("binary"), F.col(id_col).cast("long")
+    row = F.unhex(F.md5(F.concat(F.coalesce(doc_id.cast("string"), F.lit("-")).cast("binary"), F.lit(b" "), text)))
+    texts = docs.select(row.alias("row"), doc_id.alias("doc_id"), text.alias("text"))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for t in batch.column("text").to_pylist():
-                yield pa.RecordBatch.from_arrays([pa.array(_anchors(t))], ["hash"])
+        for batch in _slices(batches):
+            found = np.concatenate([_anchors(t) for t in batch.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], ["hash"])
 
-    hashes = written(texts.select("text").mapInArrow(keys, "hash long"))
-    bits = min(MAX_CELL_BITS, max(SEGMENT_BITS + 6, (CELLS_PER_ROW * max(1, hashes.count()) - 1).bit_length()))
-    cells = spark.sparkContext.broadcast(repeated_cells(hashes, bits))
+    # Among k random numbers in a row the smallest changes about every k / 2 places.
+    n_stretches = 2 * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (WINDOW - (1 << ANCHOR_STEPS))
+    bits = _filter_bits(n_stretches)
+    cells = spark.sparkContext.broadcast(repeated_cells(texts.select("text").mapInArrow(keys, "hash long"), bits))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             for row, t in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist()):
                 found, starts, ends = _stretches(window_keys(np.frombuffer(t, np.uint8))[1])
                 again = holds_repeated(cells.value, found, bits)
                 starts, ends = starts[again], ends[again] + WINDOW - 1
                 digests = [hashlib.md5(t[a:b]).digest() for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(starts), row)), pa.array(found[again]), pa.array(starts), pa.array(ends), pa.array(digests, pa.binary())],
+                    [pa.array([row] * len(starts), pa.binary()), pa.array(found[again]), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(digests, pa.binary())],
                     ["row", "key", "start", "end", "digest"],
                 )
 
-    parts = written(texts.select("row", "text").mapInArrow(cut, "row long, key long, start long, end long, digest binary"))
+    parts = written(texts.select("row", "text").mapInArrow(cut, "row binary, key long, start int, end int, digest binary"))
+    cells.unpersist()
     # Equal stretches are compared once; a stretch with a copy is repeated as a whole.
     distinct = written(
         parts.groupBy("key", "digest")
@@ -205,7 +236,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     buckets = (compared.agg(F.sum("length")).first()[0] or 0) // BUCKET_BYTES + 1
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             for t, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([w["bucket"] for w in wanted], pa.int64()), pa.array([w["digest"] for w in wanted], pa.binary()),
@@ -216,7 +247,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     wanted = compared.groupBy("row").agg(
         F.collect_list(F.struct(F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"), "start", "length", "digest")).alias("wanted")
     )
-    stretches = texts.select("row", "text").join(wanted, "row").select("text", "wanted").mapInArrow(look_up, "bucket long, digest binary, part binary")
+    holds_wanted = _may_be_in(compared.select("row").distinct())
+    stretches = texts.select("row", "text").where(holds_wanted("row")).join(wanted, "row").select("text", "wanted").mapInArrow(look_up, "bucket long, digest binary, part binary")
 
     def merge(table: pa.Table) -> pa.Table:
         stretches, digests, firsts, lasts = table.column("part").to_pylist(), [], [], []
@@ -226,17 +258,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 digests += [digest] * len(a)
                 firsts += a.tolist()
                 lasts += b.tolist()
-        return pa.table({"digest": pa.array(digests, pa.binary()), "first": pa.array(firsts, pa.int64()), "last": pa.array(lasts, pa.int64())})
+        return pa.table({"digest": pa.array(digests, pa.binary()), "first": pa.array(firsts, pa.int32()), "last": pa.array(lasts, pa.int32())})
 
-    merged = stretches.groupBy("bucket").applyInArrow(merge, "digest binary, first long, last long")
-    copied = distinct.where("copies > 1").select("digest", F.lit(0).cast("long").alias("first"), (F.col("length") - WINDOW).alias("last"))
+    merged = stretches.groupBy("bucket").applyInArrow(merge, "digest binary, first int, last int")
+    copied = distinct.where("copies > 1").select("digest", F.lit(0).alias("first"), (F.col("length") - WINDOW).alias("last"))
     windows = written(merged.union(copied))
-    spans = parts.select("row", "start", "digest").join(windows, "digest").groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + WINDOW).alias("end")))).alias("spans")
-    )
+    spans = written(parts.select("row", "start", "digest").join(windows, "digest").groupBy("row").agg(
+        F.sort_array(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + WINDOW).alias("end")))).alias("spans")
+    ))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for doc_id, t, found in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
                 kept, at, n_spans = [], 0, 0
@@ -250,7 +282,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             kinds = [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary())]
             yield pa.RecordBatch.from_pylist([dict(zip((k for k, _ in kinds), r)) for r in rows], pa.schema(kinds))
 
-    return texts.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
+    texts = texts.withColumn("repeats", _may_be_in(spans)("row"))
+    whole = texts.where("not repeats").select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    return texts.where("repeats").join(spans, "row", "left").select("doc_id", "text", "spans").union(whole).mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
 
