@@ -2,7 +2,8 @@
 
 Every window of 200 bytes is filed under the smallest hash of the 128-byte
 strings in it. Equal windows have equal keys, so only stretches whose key
-occurs at least twice are looked at, and each set of keys on its own. There the
+occurs at least twice are looked at, and each set of keys on its own; where too
+many stretches share a key, they are first parted by longer strings. There the
 stretches are cut into shards, the suffixes of every shard are sorted, and the
 shards' transforms are merged: each round of refinement interleaves all shards
 by more characters, without comparing suffixes again, and lets go of those that
@@ -32,6 +33,7 @@ SHARD_BYTES = 250_000
 BUCKET_BYTES = 500_000
 ROWS_AT_ONCE = 200
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+Keys = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def window_keys(text: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -56,9 +58,20 @@ def _stretches(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys[starts].view(np.int64), starts, np.r_[starts[1:], len(keys)][:len(starts)]
 
 
-def _anchors(text: bytes) -> np.ndarray:
+def long_window_keys(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``window_keys``, but with anchors of one byte less than a window, so windows with one key hardly differ."""
+    halves, _ = window_keys(text)
+    if not len(halves):
+        return halves, halves
+    apart = WINDOW - 1 - (1 << ANCHOR_STEPS)
+    every = halves[:-apart] * FACTOR + halves[apart:]
+    every = (every ^ (every >> np.uint64(32))) * FACTOR
+    return every, np.minimum(every[:-1], every[1:])
+
+
+def _anchors(text: bytes, keys_of: Keys) -> np.ndarray:
     """The key of every stretch, twice if its anchor occurs again: a text may repeat itself within a stretch."""
-    every, smallest = window_keys(np.frombuffer(text, np.uint8))
+    every, smallest = keys_of(np.frombuffer(text, np.uint8))
     keys, _, _ = _stretches(smallest)
     every = np.sort(every)
     again = every[1:][every[1:] == every[:-1]]
@@ -185,36 +198,45 @@ def _may_be_in(rows: DataFrame) -> Callable[[Column], Column]:
     return lambda row: probe(F.xxhash64(row))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept``.
-
-    Texts are UTF-8 bytes. Every byte in a 200-byte string that also starts
-    anywhere else, in the same text or another, is removed; all copies go.
-    ``kept`` is what remains, as bytes. A null text is empty; shorter texts
-    than 200 bytes lose nothing. Repeated rows are texts of their own, so they
-    remove each other. An empty table gives no rows. ``docs`` is read several
-    times, so it should be a table or a written result.
+def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted ``runs`` of windows, with those that touch made one."""
+    for batch in batches:
+        digests, firsts, lasts = [], [], []
+        for digest, runs in zip(batch.column("row").to_pylist(), batch.column("runs").to_pylist()):
+            for i, run in enumerate(runs):
+                if i and run["first"] <= lasts[-1] + 1:
+                    lasts[-1] = max(lasts[-1], run["last"])
+                else:
+                    digests.append(digest)
+                    firsts.append(run["first"])
+                    lasts.append(run["last"])
+        yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())], ["digest", "first", "last"])
+
+
+def _repeats(texts: DataFrame, keys_of: Keys = window_keys, anchors: int = WINDOW - (1 << ANCHOR_STEPS) + 1) -> DataFrame:
+    """``row, first, last``: the runs of windows of ``texts(row, text)`` that occur anywhere else too.
+
+    ``keys_of`` gives the smallest of a window's ``anchors`` anchor hashes. The
+    edge of a frequent passage has an anchor that very many different stretches
+    share. Where those are more than one worker should compare, they are filed
+    anew by ``long_window_keys``, which part them by what is around the anchor.
     """
-    spark = docs.sparkSession
-    # Rows are told apart by id and text, which stay the same however the table is read. Rows equal in both lose the same.
-    text, doc_id = F.coalesce(F.col(text_col), F.lit("")).cast("binary"), F.col(id_col).cast("long")
-    row = F.unhex(F.md5(F.concat(F.coalesce(doc_id.cast("string"), F.lit("-")).cast("binary"), F.lit(b" "), text)))
-    texts = docs.select(row.alias("row"), doc_id.alias("doc_id"), text.alias("text"))
+    spark = texts.sparkSession
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            found = np.concatenate([_anchors(t) for t in batch.column("text").to_pylist()])
+            found = np.concatenate([_anchors(t, keys_of) for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], ["hash"])
 
-    # Among k random numbers in a row the smallest changes about every k / 2 places.
-    n_stretches = 2 * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (WINDOW - (1 << ANCHOR_STEPS))
-    bits = _filter_bits(n_stretches)
+    # Among k random numbers in a row the smallest changes about every (k + 1) / 2 places.
+    n_windows = texts.agg(F.sum(F.greatest(F.octet_length("text") - WINDOW + 1, F.lit(0)))).first()[0] or 0
+    bits = _filter_bits(2 * n_windows // (anchors + 1))
     cells = spark.sparkContext.broadcast(repeated_cells(texts.select("text").mapInArrow(keys, "hash long"), bits))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             for row, t in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist()):
-                found, starts, ends = _stretches(window_keys(np.frombuffer(t, np.uint8))[1])
+                found, starts, ends = _stretches(keys_of(np.frombuffer(t, np.uint8))[1])
                 again = holds_repeated(cells.value, found, bits)
                 starts, ends = starts[again], ends[again] + WINDOW - 1
                 digests = [hashlib.md5(t[a:b]).digest() for a, b in zip(starts.tolist(), ends.tolist())]
@@ -233,7 +255,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # A key whose stretches are all equal needs no comparison, so the bytes of the others only are looked up.
     settled = written(distinct.groupBy("key").agg(F.count("*").alias("n"), F.max("copies").alias("copies")).where("n = 1 and copies > 1").select("key"))
     compared = written(distinct.join(settled, "key", "left_anti").select("row", "key", "start", "length", "digest"))
+    crowded = written(compared.groupBy("key").agg(F.sum("length").alias("size")).where(F.col("size") > BUCKET_BYTES)) if keys_of is window_keys else None
+    any_crowded = crowded is not None and not crowded.isEmpty()
     buckets = (compared.agg(F.sum("length")).first()[0] or 0) // BUCKET_BYTES + 1
+    bucket = F.pmod(F.xxhash64("key"), F.lit(buckets))
+    if any_crowded:  # at most one key for every BUCKET_BYTES
+        compared = compared.join(F.broadcast(crowded), "key", "left")
+        bucket = F.when(F.col("size").isNull(), bucket).otherwise(-1)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
@@ -244,9 +272,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     ["bucket", "digest", "part"],
                 )
 
-    wanted = compared.groupBy("row").agg(
-        F.collect_list(F.struct(F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"), "start", "length", "digest")).alias("wanted")
-    )
+    wanted = compared.groupBy("row").agg(F.collect_list(F.struct(bucket.alias("bucket"), "start", "length", "digest")).alias("wanted"))
     holds_wanted = _may_be_in(compared.select("row").distinct())
     stretches = texts.select("row", "text").where(holds_wanted("row")).join(wanted, "row").select("text", "wanted").mapInArrow(look_up, "bucket long, digest binary, part binary")
 
@@ -260,11 +286,37 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 lasts += b.tolist()
         return pa.table({"digest": pa.array(digests, pa.binary()), "first": pa.array(firsts, pa.int32()), "last": pa.array(lasts, pa.int32())})
 
-    merged = stretches.groupBy("bucket").applyInArrow(merge, "digest binary, first int, last int")
-    copied = distinct.where("copies > 1").select("digest", F.lit(0).alias("first"), (F.col("length") - WINDOW).alias("last"))
-    windows = written(merged.union(copied))
-    spans = written(parts.select("row", "start", "digest").join(windows, "digest").groupBy("row").agg(
-        F.sort_array(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + WINDOW).alias("end")))).alias("spans")
+    windows = distinct.where("copies > 1").select("digest", F.lit(0).alias("first"), (F.col("length") - WINDOW).alias("last"))
+    if any_crowded:
+        stretches = written(stretches)
+        runs = _repeats(stretches.where("bucket = -1").select(F.col("digest").alias("row"), F.col("part").alias("text")), long_window_keys, 2)
+        windows = windows.union(
+            runs.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("runs")).mapInArrow(_joined_runs, "digest binary, first int, last int")
+        )
+        stretches = stretches.where("bucket >= 0")
+    # A bucket takes long for its few bytes, so each gets a task of its own; joined by size they would be few long tasks.
+    windows = written(windows.union(stretches.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(merge, "digest binary, first int, last int")))
+    return parts.select("row", "start", "digest").join(windows, "digest").select(
+        "row", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last")
+    )
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept``.
+
+    Texts are UTF-8 bytes. Every byte in a 200-byte string that also starts
+    anywhere else, in the same text or another, is removed; all copies go.
+    ``kept`` is what remains, as bytes. A null text is empty; shorter texts
+    than 200 bytes lose nothing. Repeated rows are texts of their own, so they
+    remove each other. An empty table gives no rows. ``docs`` is read several
+    times, so it should be a table or a written result.
+    """
+    # Rows are told apart by id and text, which stay the same however the table is read. Rows equal in both lose the same.
+    text, doc_id = F.coalesce(F.col(text_col), F.lit("")).cast("binary"), F.col(id_col).cast("long")
+    row = F.unhex(F.md5(F.concat(F.coalesce(doc_id.cast("string"), F.lit("-")).cast("binary"), F.lit(b" "), text)))
+    texts = docs.select(row.alias("row"), doc_id.alias("doc_id"), text.alias("text"))
+    spans = written(_repeats(texts).groupBy("row").agg(
+        F.sort_array(F.collect_set(F.struct("first", (F.col("last") + WINDOW).alias("end")))).alias("spans")
     ))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
