@@ -2,7 +2,9 @@
 
 import json
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from gatehouse.sources import json_text as jt
@@ -65,3 +67,14 @@ def test_numbers_keep_their_text(spark):
     frame = spark.createDataFrame([(1, "json", 0, lines[0])], "file_id long, file_format string, row_idx long, line string")
     got = jt.read_elements(frame, COLUMNS)[0].orderBy("row_idx").collect()
     assert [g["values"] for g in got] == [["50.50", "1e3"], ["-0", "123456789012345678901234567890.10"], ['{"x":[1.0,"1",null,true]}', None]]
+
+
+def test_memory_does_not_grow_with_the_pages_of_a_batch():
+    page = json.dumps({"records": [{"a": f"text {i}", "b": i} for i in range(100)]})
+    pages = pa.array([page] * 1000 + [None, "[]"])
+    tracemalloc.start()
+    found = jt.read_pages(pages, COLUMNS)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[999].as_py()[99] == ["text 99", "99"] and found[1000:].to_pylist() == [None, None]
+    assert peak < 5_000_000
