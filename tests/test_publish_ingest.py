@@ -4,6 +4,8 @@ from builder import LandingBuilder, clean_load
 
 from gatehouse.operators.reports import gate_scorecard
 from gatehouse.plans import queries as q
+from gatehouse.sources.staging import Staging
+from gatehouse.sources.tables import Landing
 
 
 def _folder(data_dir, scratch_dir):
@@ -117,3 +119,9 @@ def test_an_early_arrival_that_comes_late_changes_later_decisions(spark, data_di
     log.process(files)
     assert {r.period: (r.result, r.rows_new, r.mark_after) for r in log.results(files).collect()} == {7: ("ingested", 1, 7.0), 5: ("no-op", 0, 7.0), 8: ("ingested", 1, 8.0)}
     assert log.landing.spark.read.parquet(log.path).count() == 4
+
+
+def test_header_checks_do_not_read_the_records(spark, data_dir, scratch_dir):
+    staging = Staging(Landing(spark, _folder(data_dir, scratch_dir)), materialize=True)
+    for headers in (staging.csv_headers, staging.drifting_headers):
+        assert headers.count() > 0 and not set(headers.inputFiles()) & set(staging.text_lines.inputFiles())
