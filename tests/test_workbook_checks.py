@@ -108,3 +108,20 @@ def test_measures_on_hand_built_sheets(spark, data_dir, scratch_dir):
     reports = q.render_reports(spark, folder).collect()
     assert {(r.report, r.measure) for r in reports} >= {("shipment_performance", "shipments_this_period"),
                                                         ("returns_and_quality", "shipments_this_period")}
+
+
+def test_keys_are_compared_only_where_their_hashes_repeat(spark, data_dir, monkeypatch):
+    repeated = []
+
+    def recorded(df):
+        repeated.append(df.count())
+        return df
+
+    monkeypatch.setattr(C, "written", recorded)
+    contracts = Landing(spark, f"{data_dir}/sf0.001").contracts
+    keys = ["A-1", "A-2", "A-1", None, "", "A-3", None]
+    rows = [(1, "shipment_log", "IT", n, [k, "IT", "0", "1", "kg"], True) for n, k in enumerate(keys)] + [(1, "shipment_log", "NL", 0, ["A-2", "NL", "0", "1", "kg"], True)]
+    staged = spark.createDataFrame(rows, "load_id long, source string, tab string, row_idx long, vals array<string>, checked boolean")
+    found = C.duplicate_keys(staged, contracts, [contracts["shipment_log"]]).collect()
+    assert sorted((r.tab, r.row_idx) for r in found) == [("IT", 0), ("IT", 2), ("IT", 3), ("IT", 6)]
+    assert repeated == [2]
