@@ -78,3 +78,17 @@ def test_memory_does_not_grow_with_the_pages_of_a_batch():
     tracemalloc.stop()
     assert found[999].as_py()[99] == ["text 99", "99"] and found[1000:].to_pylist() == [None, None]
     assert peak < 5_000_000
+
+
+def test_text_is_put_together_once(spark, monkeypatch):
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return written(df)
+
+    written = jt.written
+    monkeypatch.setattr(jt, "written", recorded)
+    lines = spark.createDataFrame([(1, "json", 0, '[{"a": 1},'), (1, "json", 1, "{}]")], "file_id long, file_format string, row_idx long, line string")
+    assert jt.read_elements(lines, COLUMNS)[0].count() == 2
+    assert plans[0].count("collect_list(") == 1
