@@ -43,7 +43,7 @@ class IngestLog:
         new = written(deliveries.dropDuplicates().join(before.select("file_id"), "file_id", "left_anti"))
         if new.isEmpty():
             return
-        st = Staging(self.landing.with_manifest(new), every_file=True)
+        st = Staging(self.landing.with_manifest(new), every_file=True, materialize=True)
         facts = ["file_id", "unit_code", "source", "period", "arrived_at", "staged_rows", "content_hash"]
         read = new.join(st.file_row_counts(), "file_id", "left").join(st.content_fingerprint(), "file_id", "left").select(*facts)
         streams = new.select("unit_code", "source").distinct()

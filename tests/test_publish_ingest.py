@@ -6,6 +6,7 @@ from gatehouse.operators.reports import gate_scorecard
 from gatehouse.plans import queries as q
 from gatehouse.sources.staging import Staging
 from gatehouse.sources.tables import Landing
+from gatehouse.streaming import ingest
 
 
 def _folder(data_dir, scratch_dir):
@@ -121,6 +122,21 @@ def test_an_early_arrival_that_comes_late_changes_later_decisions(spark, data_di
     assert log.landing.spark.read.parquet(log.path).count() == 4
 
 
+def test_ingest_numbers_the_landed_lines_once(spark, data_dir, scratch_dir, monkeypatch):
+    used = []
+
+    class Recorded(ingest.Staging):
+        def __init__(self, *args, **kwargs):
+            super().__init__(*args, **kwargs)
+            used.append(self)
+
+    monkeypatch.setattr(ingest, "Staging", Recorded)
+    landing = Landing(spark, _folder(data_dir, scratch_dir))
+    ingest.IngestLog(spark, landing.tables_dir, f"{scratch_dir}/warehouse").process(landing.deliveries)
+    # The readers start from the table of numbered lines, not each from all landed lines.
+    assert len(used) == 1 and not any("landed_lines" in f for f in used[0].csv_records.inputFiles())
+
+
 def test_header_checks_do_not_read_the_records(spark, data_dir, scratch_dir):
     staging = Staging(Landing(spark, _folder(data_dir, scratch_dir)), materialize=True)
     for headers in (staging.csv_headers, staging.drifting_headers):
