@@ -47,8 +47,9 @@ def change_impact(run: GateRun, contracts: Contracts) -> DataFrame:
     """Per load: violations under the rules of ``run`` and under ``contracts``, and whether its decision would flip.
 
     Only sources whose rules differ are checked again, on the rows that the
-    run staged unless the change affects how files are read. Reconciliation is
-    repeated, as it depends on all of them. Nothing is published or ledgered.
+    run staged unless the change affects how files are read; files of other
+    kinds of sources are not opened. Reconciliation is repeated, as it depends
+    on all of them. Nothing is published or ledgered.
     """
     old = run.gate.contracts
     changed = [s for s in contracts.sources if s not in old.specs or contracts[s] != old[s]]
@@ -59,10 +60,14 @@ def change_impact(run: GateRun, contracts: Contracts) -> DataFrame:
         gate.staging = run.gate.staging
     found = run.violations.filter(~F.col("check_name").isin(C.RECONCILIATION_MISMATCH, C.MISSING_SOURCE)).select(*C.VIOLATION_COLS)
     if changed or gone:
-        again = gate.source_violations().filter(F.col("source").isin(*changed))
-        found = gate.staging._keep(found.filter(~F.col("source").isin(*changed, *gone)).unionByName(again))
+        found = found.filter(~F.col("source").isin(*changed, *gone))
+        if changed:
+            again = gate.source_violations({contracts[s].kind for s in changed})
+            found = found.unionByName(again.filter(F.col("source").isin(*changed)))
+        found = gate.staging._keep(found)
     recon = gate.reconcile_totals(gate.reconcile_eligible(found))
-    failures = found.select("load_id").unionByName(recon.select("load_id")).unionByName(gate.missing_sources().select("load_id"))
+    absent = run.violations.filter(F.col("check_name") == C.MISSING_SOURCE) if same_layout else gate.missing_sources()
+    failures = found.select("load_id").unionByName(recon.select("load_id")).unionByName(absent.select("load_id"))
     after = failures.groupBy("load_id").agg(F.count("*").alias("n"))
     n_after = F.coalesce("n", F.lit(0)).cast("bigint")
     outcome = F.when((F.col("n_violations") > 0) & (n_after == 0), "released").when((F.col("n_violations") == 0) & (n_after > 0), "newly_held").otherwise("same")

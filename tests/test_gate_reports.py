@@ -16,6 +16,7 @@ from gatehouse.plans.warehouse import remove_intermediate_tables
 from gatehouse.sinks import exports
 from gatehouse.sinks.history import MeasureHistory
 from gatehouse.sinks.publish import WITHDRAWN, Publisher, typed_rows
+from gatehouse.sources import staging
 from gatehouse.sources.json_text import read_elements
 from gatehouse.sources.tables import Landing
 
@@ -101,6 +102,17 @@ def test_changed_contract(spark, folder):
         q.contract_change_impact(spark, path, {"field_rules": [({"source": "no such"}, {"nullable": True})]})
 
 
+def test_changed_workbook_rules_read_no_text_files(spark, folder, monkeypatch):
+    path, _ = folder
+    q.latest_gate(spark, path)
+
+    def read(*args):
+        raise AssertionError("text files are read again")
+
+    monkeypatch.setattr(staging, "text_lines", read)
+    assert by_load(q.contract_change_impact(spark, path), "outcome")[7] == ("newly_held",)
+
+
 def test_publishing_and_resends(spark, folder, monkeypatch, scratch_dir):
     path, _ = folder
     gate = q.latest_gate(spark, path)
