@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gatehouse.operators.measures import compare_measures
 from gatehouse.operators.profile import field_profile
 from gatehouse.operators.reconcile import compare_totals, total_of
+from gatehouse.plans import gate
 from gatehouse.plans import queries as q
 from gatehouse.plans.warehouse import remove_intermediate_tables
 from gatehouse.sinks import exports
@@ -113,6 +114,20 @@ def test_changed_workbook_rules_read_no_text_files(spark, folder, monkeypatch):
     assert by_load(q.contract_change_impact(spark, path), "outcome")[7] == ("newly_held",)
 
 
+def test_reports_read_only_the_files_they_compare(spark, folder, monkeypatch):
+    path, _ = folder
+    used = []
+
+    class Recorded(gate.Staging):
+        def __init__(self, *args, **kwargs):
+            super().__init__(*args, **kwargs)
+            used.append(self)
+
+    monkeypatch.setattr(gate, "Staging", Recorded)
+    assert {(r.load_id, r.outcome) for r in q.reconciliation_report(spark, path).collect()} >= {(1, "pass"), (5, "fail"), (8, "fail")}
+    assert {r.source for r in used.pop().files.collect()} == {"shipment_log", "returns_register", "wms_shipment_extract", "erp_order_extract"}
+
+
 def test_publishing_and_resends(spark, folder, monkeypatch, scratch_dir):
     path, _ = folder
     gate = q.latest_gate(spark, path)
