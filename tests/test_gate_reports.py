@@ -124,6 +124,8 @@ def test_reports_read_only_the_files_they_compare(spark, folder, monkeypatch):
             used.append(self)
 
     monkeypatch.setattr(gate, "Staging", Recorded)
+    assert q.redelivery_diff(spark, path).count() == 9
+    assert {r.load_id for r in used.pop().files.collect()} == {2, 3}
     assert {(r.load_id, r.outcome) for r in q.reconciliation_report(spark, path).collect()} >= {(1, "pass"), (5, "fail"), (8, "fail")}
     assert {r.source for r in used.pop().files.collect()} == {"shipment_log", "returns_register", "wms_shipment_extract", "erp_order_extract"}
 
