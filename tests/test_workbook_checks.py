@@ -6,6 +6,7 @@ from gatehouse.operators import checks as C
 from gatehouse.plans.gate import Gate
 from gatehouse.plans import queries as q
 from gatehouse.sources.tables import Landing
+from gatehouse.sources.workbook import Workbooks
 
 GOOD = [["S 1", "NL", "17", "0", "kg"], ["s 1", "NL", "17", "100000", "kg"]]
 
@@ -125,3 +126,14 @@ def test_keys_are_compared_only_where_their_hashes_repeat(spark, data_dir, monke
     found = C.duplicate_keys(staged, contracts, [contracts["shipment_log"]]).collect()
     assert sorted((r.tab, r.row_idx) for r in found) == [("IT", 0), ("IT", 2), ("IT", 3), ("IT", 6)]
     assert repeated == [2]
+
+
+def test_values_are_shuffled_once_to_number_rows(spark, data_dir, scratch_dir):
+    b = LandingBuilder(data_dir)
+    rows = [[f"S{i}", "NL", "17", "1", "kg"] for i in range(5000)]
+    rows[10], rows[20] = ["", None, "", "", ""], ["", "NL", "", "", ""]
+    b.workbook(b.deliver(1, "shipment_log"), "IT", rows)
+    found = Workbooks(Landing(spark, b.write(f"{scratch_dir}/landing"))).rows()
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 1
+    got = {r.sheet_row: r.row_idx for r in found.select("sheet_row", "row_idx").collect()}
+    assert got == {3 + i: i - (i > 10) for i in range(5000) if i != 10}
